@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessflow.functions import keys
+from accessflow.operators.positions import positions_within
 from accessflow.schemas import ACCESS_LOG_COLUMNS, BUCKET
 
 DAY = ["year", "month", "day"]
@@ -112,19 +113,12 @@ def hour_scan(log: DataFrame, year: int, month: int, day: int, hour: int) -> Dat
 
 
 def newest_first(log: DataFrame) -> DataFrame:
-    """Position of each row within its hour: newest time first, then trace id, nulls last.
-
-    A window per hour sorts that hour's rows; an hour is the natural unit of the
-    stored order, and the sort spills to disk if an hour outgrows memory."""
-    order = Window.partitionBy(*BUCKET).orderBy(
-        F.col("time").desc_nulls_last(), F.col("trace_id").asc_nulls_last()
-    )
-    return log.select(
-        *BUCKET,
-        "time",
-        "trace_id",
-        (F.row_number().over(order) - F.lit(1)).cast("bigint").alias("position"),
-    )
+    """Position of each row within its hour: newest time first, then trace id, nulls
+    last.  Positions are computed without sorting a whole hour in one task, so an hour
+    holding a large share of all requests still spreads over the cluster."""
+    order = [F.col("time").desc_nulls_last(), F.col("trace_id").asc_nulls_last()]
+    rows = log.select(*BUCKET, "time", "trace_id")
+    return positions_within(rows, BUCKET, order).select(*BUCKET, "time", "trace_id", "position")
 
 
 def to_json_rows(log: DataFrame) -> DataFrame:

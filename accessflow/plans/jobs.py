@@ -54,7 +54,7 @@ def _access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gateway_log(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(_prepared(spark), folder, T.GATEWAY_LOG)
+    return T.spread_for_cpu(T.read_table(_prepared(spark), folder, T.GATEWAY_LOG))
 
 
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:

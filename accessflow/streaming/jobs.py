@@ -29,7 +29,7 @@ from accessflow.schemas import (
     STREAM_REJECTS,
     USER_AGENT_HOURLY,
 )
-from accessflow.streaming.sinks import upsert_sink
+from accessflow.streaming.sinks import changelog_sink, latest_values, upsert_sink
 
 BATCH_INTERVAL = "2 seconds"
 DEFAULT_TRIGGER = {"processingTime": BATCH_INTERVAL}
@@ -44,9 +44,11 @@ WORDS = T.StructType(
         T.StructField("batch_start", T.TimestampType()),
         T.StructField("word", T.StringType()),
         T.StructField("count", T.LongType()),
-        T.StructField("batch_date", T.DateType()),
+        T.StructField("batch_minute", T.TimestampType()),
     ]
 )
+"""Per-batch word counts, partitioned by the minute of the batch: a micro-batch
+rewrites only the minutes whose 2-second batches it updated."""
 TOPIC_WORDS = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -58,17 +60,14 @@ TOTAL_WORDS = T.StructType(
     [
         T.StructField("word", T.StringType()),
         T.StructField("count", T.LongType()),
-        T.StructField("word_group", T.IntegerType()),
     ]
 )
-WORD_GROUPS = 64
-"""Hash groups the running word totals are partitioned into."""
 WINDOW_WORDS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
         T.StructField("word", T.StringType()),
         T.StructField("count", T.LongType()),
-        T.StructField("window_date", T.DateType()),
+        T.StructField("window_hour", T.TimestampType()),
     ]
 )
 SUBSTRINGS = T.StructType(
@@ -103,19 +102,17 @@ def batch_start(ts: F.Column) -> F.Column:
     return F.window(ts, BATCH_INTERVAL).start
 
 
-def _dated(source: str, name: str):
-    """Adds a date partition column derived from a timestamp column."""
+def _dated(source: str, name: str, unit: str = "day"):
+    """Adds a partition column: the timestamp ``source`` truncated to ``unit``."""
 
     def shape(df: DataFrame) -> DataFrame:
-        return df.withColumn(name, F.to_date(source))
+        if unit == "day":
+            return df.withColumn(name, F.to_date(source))
+        return df.withColumn(name, F.date_trunc(unit, F.col(source)))
 
     return shape
 
 
-def _word_grouped(df: DataFrame) -> DataFrame:
-    return df.withColumn("word_group", F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)).cast("int"))
-
-
 # ---- records ------------------------------------------------------------------------
 
 
@@ -147,7 +144,8 @@ def start_batch_word_counts(
         .groupBy(batch_start(F.col("timestamp")).alias("batch_start"), "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    sink = upsert_sink(path, WORDS, ["batch_start", "word"], ["batch_date"], _dated("batch_start", "batch_date"))
+    shape = _dated("batch_start", "batch_minute", "minute")
+    sink = upsert_sink(path, WORDS, ["batch_start", "word"], ["batch_minute"], shape)
     return _start(counts, checkpoint, sink, trigger)
 
 
@@ -165,18 +163,28 @@ def latest_word_counts(batch_counts: DataFrame) -> DataFrame:
 def start_total_word_counts(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running total per word over all batches (state store keyed by word)."""
+    """Running total per word over all batches.
+
+    The state store keeps the totals; each batch logs the totals it changed (see
+    ``changelog_sink``) and ``total_word_counts`` reads the current value per word."""
     totals = words_of(records).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    sink = upsert_sink(path, TOTAL_WORDS, ["word"], ["word_group"], _word_grouped)
-    return _start(totals, checkpoint, sink, trigger)
+    return _start(totals, checkpoint, changelog_sink(path, TOTAL_WORDS), trigger)
+
+
+def total_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    return latest_values(spark, path, TOTAL_WORDS, ["word"])
 
 
 def start_topic_word_counts(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Running total per topic and word, logged like ``start_total_word_counts``."""
     totals = words_of(records, "topic").groupBy("topic", "word").agg(F.count(F.lit(1)).alias("count"))
-    sink = upsert_sink(path, TOPIC_WORDS, ["topic", "word"], ["topic"])
-    return _start(totals, checkpoint, sink, trigger)
+    return _start(totals, checkpoint, changelog_sink(path, TOPIC_WORDS), trigger)
+
+
+def topic_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    return latest_values(spark, path, TOPIC_WORDS, ["topic", "word"])
 
 
 def start_windowed_word_counts(
@@ -197,9 +205,8 @@ def start_windowed_word_counts(
     counts = words.groupBy(F.window("timestamp", window).start.alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    sink = upsert_sink(
-        path, WINDOW_WORDS, ["window_start", "word"], ["window_date"], _dated("window_start", "window_date")
-    )
+    shape = _dated("window_start", "window_hour", "hour")
+    sink = upsert_sink(path, WINDOW_WORDS, ["window_start", "word"], ["window_hour"], shape)
     return _start(counts, checkpoint, sink, trigger)
 
 
@@ -240,6 +247,13 @@ def loaded_records(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
     return ingest_ops.accepted(decoded_records(records, topic))
 
 
+LOAD_BATCH = "load_batch"
+STREAM_ACCESS_LOG = T.StructType(ACCESS_LOG.fields + [T.StructField(LOAD_BATCH, T.LongType())])
+"""The streamed access log: the stored columns, partitioned by hour bucket and, under
+each hour, by the micro-batch that loaded the rows."""
+STREAM_QUARANTINE = T.StructType(STREAM_REJECTS.fields + [T.StructField(LOAD_BATCH, T.LongType())])
+
+
 def start_access_log_ingest(
     records: DataFrame,
     table: str,
@@ -249,23 +263,29 @@ def start_access_log_ingest(
     topic: str = ACCESS_TOPIC,
 ) -> StreamingQuery:
     """Load log lines from the topic into the hour-partitioned access log; rejects go
-    to the quarantine keyed by (topic, partition, offset)."""
+    to the quarantine with their record coordinates and reason.
+
+    Each micro-batch writes its rows under ``load_batch=<id>`` inside each hour it
+    touches, replacing only those partitions: a batch costs its own size however big
+    the hour has grown, and a replayed batch rewrites exactly what it wrote before.
+    The trace key comes from (topic, partition, offset), so it is stable on replay."""
     decoded = decoded_records(records, topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            storage.upsert(spark, ingest_ops.accepted(kept), table, ACCESS_LOG, ACCESS_LOG_KEY, BUCKET)
+            stamp = F.lit(int(batch_id)).cast("bigint").alias(LOAD_BATCH)
+            rows = ingest_ops.accepted(kept).select("*", stamp)
+            storage.overwrite_partitions(rows, table, BUCKET + [LOAD_BATCH])
             rejects = kept.where(F.col("reason").isNotNull()).select(
-                F.col("record_topic").alias("topic"), "partition", "offset", "value", "reason"
+                F.col("record_topic").alias("topic"), "partition", "offset", "value", "reason", stamp
             )
-            storage.upsert(spark, rejects, quarantine, STREAM_REJECTS, list(RECORD_IDENTITY), ["reason"])
+            storage.overwrite_partitions(rejects, quarantine, [LOAD_BATCH])
         finally:
             kept.unpersist()
 
-    storage.create_if_absent(records.sparkSession, table, ACCESS_LOG, BUCKET)
-    storage.create_if_absent(records.sparkSession, quarantine, STREAM_REJECTS, ["reason"])
+    storage.create_if_absent(records.sparkSession, table, STREAM_ACCESS_LOG, BUCKET + [LOAD_BATCH])
+    storage.create_if_absent(records.sparkSession, quarantine, STREAM_QUARANTINE, [LOAD_BATCH])
     return _start(decoded, checkpoint, write, trigger, mode="append")
 
 

@@ -62,13 +62,13 @@ def stream_total_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_total_word_counts")
     records = messages.subscribe(_records(spark, folder), jobs.ACCESS_TOPIC)
     _run(jobs.start_total_word_counts(records, f"{run}/totals", f"{ckpt}/totals", AVAILABLE_NOW))
-    return storage.read(spark, f"{run}/totals", jobs.TOTAL_WORDS).select("word", "count")
+    return jobs.total_word_counts(spark, f"{run}/totals")
 
 
 def stream_topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_topic_word_counts")
     _run(jobs.start_topic_word_counts(_records(spark, folder), f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW))
-    return storage.read(spark, f"{run}/words", jobs.TOPIC_WORDS)
+    return jobs.topic_word_counts(spark, f"{run}/words")
 
 
 def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +93,12 @@ def _ingest(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 
 def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     table, _ = _ingest(spark, folder, "stream_access_log_ingest")
-    return storage.read(spark, table, ACCESS_LOG)
+    return storage.read(spark, table, jobs.STREAM_ACCESS_LOG).select(*ACCESS_LOG.fieldNames())
 
 
 def stream_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     _, quarantine = _ingest(spark, folder, "stream_log_rejects")
-    return storage.read(spark, quarantine, STREAM_REJECTS)
+    return storage.read(spark, quarantine, jobs.STREAM_QUARANTINE).select(*STREAM_REJECTS.fieldNames())
 
 
 def stream_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:

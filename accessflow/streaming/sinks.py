@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accessflow.plans import storage
@@ -31,3 +32,35 @@ def upsert_sink(
             rows.unpersist()
 
     return write
+
+
+BATCH_COLUMN = "batch_id"
+
+
+def changelog_sink(
+    path: str,
+    schema: T.StructType,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that records each batch's updated rows (absolute values
+    from the state store) in that batch's own partition.
+
+    Writing costs only the batch's rows, however large the table grows, and a replayed
+    batch overwrites its own partition.  ``schema`` excludes the batch column; read the
+    current values with ``latest_values``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = (shape(batch) if shape else batch).select(*schema.fieldNames())
+        stamped = rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
+        storage.overwrite_partitions(stamped, path, [BATCH_COLUMN])
+
+    return write
+
+
+def latest_values(spark, path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+    """Current value of every key in a changelog: its row from the latest batch."""
+    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    log = storage.read(spark, path, with_batch)
+    values = [c for c in schema.fieldNames() if c not in key]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
+    return log.groupBy(*key).agg(latest).select(*key, *[F.col("_v")[c].alias(c) for c in values])

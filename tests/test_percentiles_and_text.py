@@ -95,3 +95,24 @@ def test_word_counts_keep_case_and_empty_token(spark):
     lines = spark.createDataFrame([("f", 1, "Order order  x")], "file_name string, line_no bigint, value string")
     got = {r["word"]: r["count"] for r in text.word_counts(lines).collect()}
     assert got == {"Order": 1, "order": 1, "": 1, "x": 1}
+
+
+def test_positions_within_split_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from accessflow.operators.positions import positions_within
+
+    rows = [("hot", i * 7 % 1001, f"t{i:05d}") for i in range(3000)] + [("cold", i, f"c{i}") for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, v int, t string").repartition(12)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out = positions_within(df, ["g"], [F.col("v").desc(), F.col("t")]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    got = {(r["g"], r["v"], r["t"]): r["position"] for r in out}
+    expected = {}
+    for g in ("hot", "cold"):
+        ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
+        expected.update({r: i for i, r in enumerate(ordered)})
+    assert got == expected

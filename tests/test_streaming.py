@@ -100,9 +100,7 @@ def test_total_word_counts_equal_sum_of_batches(spark, scratch):
     source, out, ckpt = f"{scratch}/records", f"{scratch}/totals", f"{scratch}/ckpt"
     record_files(spark, source, BATCHES)
     run(jobs.start_total_word_counts(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
-    from accessflow.plans import storage
-
-    got = {r["word"]: r["count"] for r in storage.read(spark, out, jobs.TOTAL_WORDS).collect()}
+    got = {r["word"]: r["count"] for r in jobs.total_word_counts(spark, out).collect()}
     expected = collections.Counter()
     for (_, word), n in expected_counts(BATCHES).items():
         expected[word] += n
