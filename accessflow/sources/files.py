@@ -8,9 +8,14 @@ before the newline stays part of the line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOCAL_SCHEME = "^file:(//)?"
+"""Local paths are reported as file: URIs; names are given without the scheme."""
+
 
 def text_file_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Lines of every file under ``path``; ``file_name`` is relative to ``base`` if given."""
@@ -20,11 +25,10 @@ def text_file_lines(spark: SparkSession, path: str, base: str | None = None) ->
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )
-    name = F.col("file_path")
+    name = F.regexp_replace(F.col("file_path"), LOCAL_SCHEME, "")
     if base is not None:
-        prefix = base.rstrip("/") + "/"
-        name = F.when(name.startswith(prefix), F.expr(f"substring(file_path, {len(prefix) + 1})")).otherwise(name)
-        name = F.regexp_replace(name, "^file:", "")
+        prefix = re.sub(LOCAL_SCHEME, "", base.rstrip("/")) + "/"
+        name = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
     lines = files.where(F.length("value") > 0).select(
         name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")
     )
