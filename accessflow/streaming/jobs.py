@@ -31,6 +31,7 @@ from accessflow.schemas import (
 )
 from accessflow.streaming.sinks import changelog_sink, latest_values, upsert_sink
 
+DAY = ["year", "month", "day"]
 BATCH_INTERVAL = "2 seconds"
 DEFAULT_TRIGGER = {"processingTime": BATCH_INTERVAL}
 ACCESS_TOPIC = "accesslog"
@@ -44,11 +45,9 @@ WORDS = T.StructType(
         T.StructField("batch_start", T.TimestampType()),
         T.StructField("word", T.StringType()),
         T.StructField("count", T.LongType()),
-        T.StructField("batch_minute", T.TimestampType()),
     ]
 )
-"""Per-batch word counts, partitioned by the minute of the batch: a micro-batch
-rewrites only the minutes whose 2-second batches it updated."""
+"""Per-batch word counts (the words table), kept as a changelog of updated counts."""
 TOPIC_WORDS = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -67,7 +66,6 @@ WINDOW_WORDS = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("word", T.StringType()),
         T.StructField("count", T.LongType()),
-        T.StructField("window_hour", T.TimestampType()),
     ]
 )
 SUBSTRINGS = T.StructType(
@@ -76,7 +74,6 @@ SUBSTRINGS = T.StructType(
         T.StructField("messages", T.LongType()),
         T.StructField("with_a", T.LongType()),
         T.StructField("with_b", T.LongType()),
-        T.StructField("batch_date", T.DateType()),
     ]
 )
 HOURLY_COUNTS = T.StructType(
@@ -102,17 +99,6 @@ def batch_start(ts: F.Column) -> F.Column:
     return F.window(ts, BATCH_INTERVAL).start
 
 
-def _dated(source: str, name: str, unit: str = "day"):
-    """Adds a partition column: the timestamp ``source`` truncated to ``unit``."""
-
-    def shape(df: DataFrame) -> DataFrame:
-        if unit == "day":
-            return df.withColumn(name, F.to_date(source))
-        return df.withColumn(name, F.date_trunc(unit, F.col(source)))
-
-    return shape
-
-
 # ---- records ------------------------------------------------------------------------
 
 
@@ -144,13 +130,12 @@ def start_batch_word_counts(
         .groupBy(batch_start(F.col("timestamp")).alias("batch_start"), "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    shape = _dated("batch_start", "batch_minute", "minute")
-    sink = upsert_sink(path, WORDS, ["batch_start", "word"], ["batch_minute"], shape)
-    return _start(counts, checkpoint, sink, trigger)
+    return _start(counts, checkpoint, changelog_sink(path, WORDS), trigger)
 
 
 def batch_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    return storage.read(spark, path, WORDS).select("batch_start", "word", "count")
+    """The words table: each (batch, word) with its count in that batch."""
+    return latest_values(spark, path, WORDS, ["batch_start", "word"])
 
 
 def latest_word_counts(batch_counts: DataFrame) -> DataFrame:
@@ -205,9 +190,11 @@ def start_windowed_word_counts(
     counts = words.groupBy(F.window("timestamp", window).start.alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    shape = _dated("window_start", "window_hour", "hour")
-    sink = upsert_sink(path, WINDOW_WORDS, ["window_start", "word"], ["window_hour"], shape)
-    return _start(counts, checkpoint, sink, trigger)
+    return _start(counts, checkpoint, changelog_sink(path, WINDOW_WORDS), trigger)
+
+
+def windowed_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    return latest_values(spark, path, WINDOW_WORDS, ["window_start", "word"])
 
 
 def start_batch_substring_counts(
@@ -227,8 +214,11 @@ def start_batch_substring_counts(
             F.count_if(F.col("value").contains(b)).alias("with_b"),
         )
     )
-    sink = upsert_sink(path, SUBSTRINGS, ["batch_start"], ["batch_date"], _dated("batch_start", "batch_date"))
-    return _start(counts, checkpoint, sink, trigger)
+    return _start(counts, checkpoint, changelog_sink(path, SUBSTRINGS), trigger)
+
+
+def batch_substring_counts(spark: SparkSession, path: str) -> DataFrame:
+    return latest_values(spark, path, SUBSTRINGS, ["batch_start"])
 
 
 # ---- access log ----------------------------------------------------------------------
@@ -307,20 +297,23 @@ def start_hourly_latency_percentiles(
     """Exact hourly percentiles, maintained incrementally.
 
     The state store keeps a running count per (hour, latency).  Each batch upserts the
-    updated counts into a histogram table, then recomputes the percentiles of only the
-    hours it touched from their histograms and upserts those rows."""
+    updated counts into a day-partitioned histogram table, then recomputes the
+    percentiles of only the hours it touched (reading just their days) and upserts those
+    rows into the month-partitioned percentile table.  A batch's cost is bounded by the
+    histograms of the days it touched, not by the history."""
     hist = loaded_records(records).groupBy(*BUCKET, "latency").agg(F.count(F.lit(1)).alias("c"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updated = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            storage.upsert(spark, updated, counts_path, LATENCY_COUNTS, BUCKET + ["latency"], MONTH)
+            storage.upsert(spark, updated, counts_path, LATENCY_COUNTS, BUCKET + ["latency"], DAY)
             hours = storage.touched_partitions(updated, BUCKET)
             if not hours:
                 return
+            days = sorted({h[:3] for h in hours})
             touched = storage.read(spark, counts_path, LATENCY_COUNTS).where(
-                storage.partition_filter(hours, BUCKET)
+                storage.partition_filter(days, DAY) & storage.partition_filter(hours, BUCKET)
             )
             rows = latency.lower_percentiles_from_counts(touched, BUCKET)
             storage.upsert(spark, rows, percentiles_path, HOURLY_PERCENTILES, BUCKET, MONTH)

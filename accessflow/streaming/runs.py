@@ -75,13 +75,13 @@ def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_windowed_word_counts")
     records = messages.subscribe(_records(spark, folder), jobs.FEEDBACK_TOPIC)
     _run(jobs.start_windowed_word_counts(records, f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW))
-    return storage.read(spark, f"{run}/words", jobs.WINDOW_WORDS).select("window_start", "word", "count")
+    return jobs.windowed_word_counts(spark, f"{run}/words")
 
 
 def stream_batch_substring_counts(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_batch_substring_counts")
     _run(jobs.start_batch_substring_counts(_records(spark, folder), f"{run}/counts", f"{ckpt}/counts", AVAILABLE_NOW))
-    return storage.read(spark, f"{run}/counts", jobs.SUBSTRINGS).drop("batch_date")
+    return jobs.batch_substring_counts(spark, f"{run}/counts")
 
 
 def _ingest(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
