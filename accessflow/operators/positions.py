@@ -25,11 +25,15 @@ def positions_within(
 ) -> DataFrame:
     """Adds ``name``: the row's zero-based place in its group under ``order``.
 
-    ``order`` must make the order total within a group (ties would be numbered in an
-    arbitrary but consistent way).  The spans table has at most one row per partition
-    plus one per group, so it is broadcast."""
+    ``order`` must make the order total within a group.  The input is read twice (once
+    for the spans, once for the rows), so both reads must cut and number the rows
+    identically: the range partitioning gets an explicit partition count, which adaptive
+    execution never coalesces, its bounds come from a deterministic sample, and the
+    total order fixes the order inside each partition.  The spans table has at most one
+    row per partition plus one per group, so it is broadcast."""
     keys = [F.col(c) for c in group]
-    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
     tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_row_id"), PARTITION_BITS)
     )

@@ -118,3 +118,49 @@ def test_latest_word_counts(spark, scratch):
 def test_topic_list_is_deduplicated_and_exact():
     assert messages.topic_list("accesslog,alerts,accesslog") == ["accesslog", "alerts"]
     assert messages.topic_list("a,,A") == ["a", "A"]
+
+
+LOG_LINE = (
+    '{{"type":"webaccess","time":"2026-03-01T0{h}:00:0{s}Z","latency":{lat},"trace_id":null,'
+    '"method":"GET","user_agent":"Mozilla/5.0 Chrome/1 Safari/2"}}'
+)
+
+
+def test_stream_ingest_restart_and_replay_add_no_rows(spark, scratch):
+    from accessflow.plans import storage
+    from accessflow.schemas import ACCESS_LOG
+
+    source, table, quarantine, ckpt = (f"{scratch}/{n}" for n in ("records", "log", "rejects", "ckpt"))
+    first = [(0, LOG_LINE.format(h=1, s=1, lat=5)), (1, LOG_LINE.format(h=1, s=1, lat=5)), (2, "webaccess {broken")]
+    second = [(3, LOG_LINE.format(h=2, s=3, lat=7)), (4, None), (5, LOG_LINE.format(h=1, s=4, lat='"x"'))]
+    record_files(spark, source, [first])
+
+    def start():
+        records = stream_of(spark, source)
+        run(jobs.start_access_log_ingest(records, table, quarantine, ckpt, AVAILABLE_NOW))
+
+    start()
+    record_files(spark, source, [second], first_offset=10, prefix="more")
+    start()
+
+    def stored():
+        log = storage.read(spark, table, jobs.STREAM_ACCESS_LOG).select(*ACCESS_LOG.fieldNames())
+        return sorted(tuple(r) for r in log.collect())
+
+    def rejects():
+        rows = storage.read(spark, quarantine, jobs.STREAM_QUARANTINE).select("offset", "reason").collect()
+        return sorted(tuple(r) for r in rows)
+
+    rows = stored()
+    assert [(r[3], r[8]) for r in rows] == [(1, 5), (1, 5), (2, 7)]
+    assert len({r[-1] for r in rows}) == 3
+    assert rejects() == [(2, "malformed_json"), (12, "bad_number")]
+
+    commits = f"{ckpt}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    start()
+    assert stored() == rows
+    assert rejects() == [(2, "malformed_json"), (12, "bad_number")]
