@@ -38,3 +38,25 @@ def test_json_rows_round_trip(spark, data_dir):
     assert sorted(map(tuple, parsed.collect()), key=repr) == sorted(map(tuple, log.collect()), key=repr)
     sample = json.loads(rendered.where(F.col("json").contains('"app_type":null')).first()["json"])
     assert set(sample) == set(ACCESS_LOG_COLUMNS) and sample["app_type"] is None
+
+
+def test_text_file_lines_across_many_splits(spark, scratch):
+    import os
+
+    folder = f"{scratch}/big"
+    os.makedirs(folder)
+    expected = []
+    for f in range(3):
+        lines = [f"file {f} line {i} " + "x" * (i % 17) for i in range(1, 4001)]
+        with open(f"{folder}/{f}.log", "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(lines) + "\n")
+        expected += [(f"{f}.log", i + 1, v) for i, v in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = files.text_file_lines(spark, f"{folder}/*.log", base=folder)
+        assert lines.rdd.getNumPartitions() > 3
+        got = sorted((r["file_name"], r["line_no"], r["value"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(expected)
