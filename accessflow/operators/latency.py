@@ -150,3 +150,15 @@ def sorted_positions(log: DataFrame, chunk: int = POSITION_CHUNK) -> DataFrame:
         F.explode(F.sequence(F.col("start"), last)).alias("position"),
         "latency",
     )
+
+
+def hourly_histograms(log: DataFrame) -> DataFrame:
+    """(hour bucket, latency, c): the mergeable summary behind every rollup.  Small:
+    one row per distinct latency per hour."""
+    return value_counts(log, BUCKET)
+
+
+def percentiles_from_histograms(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact percentiles of coarser groups (days, months) by adding hourly histograms."""
+    merged = hist.groupBy(*keys, "latency").agg(F.sum("c").alias("c"))
+    return lower_percentiles_from_counts(merged, keys)

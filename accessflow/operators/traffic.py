@@ -40,6 +40,20 @@ def status_hourly_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def hourly_error_rates(log: DataFrame) -> DataFrame:
+    """Per hour and path: requests, client errors (4xx), server errors (5xx) and the
+    share of requests that failed on the server side."""
+    status = F.col("status")
+    counts = log.groupBy(*BUCKET, "path").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if((status >= 400) & (status < 500)).alias("client_errors"),
+        F.count_if((status >= 500) & (status < 600)).alias("server_errors"),
+    )
+    return counts.withColumn(
+        "server_error_share", F.col("server_errors").cast("double") / F.col("requests").cast("double")
+    )
+
+
 def host_hourly_traffic(log: DataFrame) -> DataFrame:
     return log.groupBy(*BUCKET, "host").agg(
         F.count(F.lit(1)).alias("requests"),

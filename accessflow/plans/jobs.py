@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accessflow import session
 from accessflow.operators import agents, ingest, jsoncols, latency, text, traffic
@@ -24,7 +25,7 @@ from accessflow.schemas import (
     RESPONSE_TIME_PERCENTILE,
     USER_AGENT_HOURLY,
 )
-from accessflow.sources import tables as T
+from accessflow.sources import tables
 
 SCAN_HOUR = (2026, 2, 20, 14)
 """The hour the single-hour jobs read."""
@@ -50,15 +51,15 @@ def _prepared(spark: SparkSession) -> SparkSession:
 
 
 def _access_log(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(_prepared(spark), folder, T.ACCESS_LOG)
+    return tables.read_table(_prepared(spark), folder, tables.ACCESS_LOG)
 
 
 def _gateway_log(spark: SparkSession, folder: str) -> DataFrame:
-    return T.spread_for_cpu(T.read_table(_prepared(spark), folder, T.GATEWAY_LOG))
+    return tables.spread_for_cpu(tables.read_table(_prepared(spark), folder, tables.GATEWAY_LOG))
 
 
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(_prepared(spark), folder, T.TEXT_LINES)
+    return tables.read_table(_prepared(spark), folder, tables.TEXT_LINES)
 
 
 def _loaded(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +119,7 @@ def access_log_ingest_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the loaded gateway rows into a working copy of the stored access log."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "access_log_ingest_merge")
-    table = warehouse.working_copy(spark, folder, T.ACCESS_LOG, BUCKET, run)
+    table = warehouse.working_copy(spark, folder, tables.ACCESS_LOG, BUCKET, run)
     ingest_job.load_lines(spark, _gateway_log(spark, folder), table, f"{run}/access_log_rejects")
     return storage.read(spark, table, ACCESS_LOG)
 
@@ -127,7 +128,7 @@ def access_log_hour_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Replace 1-2 March 2026 of a working copy of the access log with reloaded rows."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "access_log_hour_backfill")
-    table = warehouse.working_copy(spark, folder, T.ACCESS_LOG, BUCKET, run)
+    table = warehouse.working_copy(spark, folder, tables.ACCESS_LOG, BUCKET, run)
     ingest_job.backfill_hours(spark, _gateway_log(spark, folder), table, BACKFILL_HOURS)
     return storage.read(spark, table, ACCESS_LOG)
 
@@ -147,6 +148,10 @@ def status_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.status_hourly_counts(_access_log(spark, folder))
 
 
+def hourly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.hourly_error_rates(_access_log(spark, folder))
+
+
 def host_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.host_hourly_traffic(_access_log(spark, folder))
 
@@ -170,7 +175,7 @@ def approx_distinct_users_per_hour(spark: SparkSession, folder: str) -> DataFram
 def access_log_hour_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One hour of the hour-partitioned access log; the scan reads one partition."""
     spark = _prepared(spark)
-    log = warehouse.read_import(spark, folder, T.ACCESS_LOG, BUCKET)
+    log = warehouse.read_import(spark, folder, tables.ACCESS_LOG, BUCKET)
     return traffic.hour_scan(log, *SCAN_HOUR)
 
 
@@ -187,7 +192,7 @@ def access_log_reload_dedup(spark: SparkSession, folder: str) -> DataFrame:
     hours that hold copies."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "access_log_reload_dedup")
-    table = warehouse.working_copy(spark, folder, T.ACCESS_LOG, BUCKET, run)
+    table = warehouse.working_copy(spark, folder, tables.ACCESS_LOG, BUCKET, run)
     stored = storage.read(spark, table, ACCESS_LOG)
     grouped = traffic.reload_copies_removed(stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -223,6 +228,28 @@ def custom_level_latency_percentiles(spark: SparkSession, folder: str) -> DataFr
     return latency.custom_level_percentiles(_access_log(spark, folder), CUSTOM_LEVELS)
 
 
+HISTOGRAM_SCHEMA = T.StructType(
+    [T.StructField(c, T.IntegerType()) for c in BUCKET]
+    + [T.StructField("latency", T.IntegerType()), T.StructField("c", T.LongType())]
+)
+DAY = ["year", "month", "day"]
+
+
+def daily_percentiles_from_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Store hourly latency histograms (partitioned by day, keyed by hour and latency),
+    then answer daily percentiles from the stored histograms alone.  A month or a year
+    of percentiles then costs a scan of small histograms, not of the log."""
+    spark = _prepared(spark)
+    run = session.new_run_dir(spark, "daily_percentiles_from_histograms")
+    path = f"{run}/latency_histograms"
+    hist = latency.hourly_histograms(_access_log(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.upsert(spark, hist, path, HISTOGRAM_SCHEMA, BUCKET + ["latency"], DAY)
+    finally:
+        hist.unpersist()
+    return latency.percentiles_from_histograms(storage.read(spark, path, HISTOGRAM_SCHEMA), DAY)
+
+
 def approx_hourly_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly percentiles for whole-history rollups.  Computed from per-hour latency
     histograms, which are as cheap as a sketch for integer millisecond latencies and
@@ -241,11 +268,11 @@ def hourly_latency_rollup(spark: SparkSession, folder: str) -> DataFrame:
     month and only that month is rewritten.  Returns the computed row."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "hourly_latency_rollup")
-    log = warehouse.read_import(spark, folder, T.ACCESS_LOG, BUCKET)
+    log = warehouse.read_import(spark, folder, tables.ACCESS_LOG, BUCKET)
     hour = log.where(storage.partition_filter([SCAN_HOUR], BUCKET))
     row = latency.hourly_percentiles(hour, ROLLUP_LABEL).persist()
     try:
-        rollup = warehouse.working_copy(spark, folder, T.RESPONSE_TIME_PERCENTILE, MONTH, run)
+        rollup = warehouse.working_copy(spark, folder, tables.RESPONSE_TIME_PERCENTILE, MONTH, run)
         storage.upsert(spark, row, rollup, RESPONSE_TIME_PERCENTILE, PERCENTILE_KEY, MONTH)
         stored = storage.read(spark, rollup, RESPONSE_TIME_PERCENTILE)
         key = storage.partition_filter([SCAN_HOUR + (ROLLUP_LABEL,)], PERCENTILE_KEY)
@@ -259,7 +286,7 @@ def percentile_rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge per-method hourly percentiles into a working copy of the stored rollup."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "percentile_rollup_upsert")
-    rollup = warehouse.working_copy(spark, folder, T.RESPONSE_TIME_PERCENTILE, MONTH, run)
+    rollup = warehouse.working_copy(spark, folder, tables.RESPONSE_TIME_PERCENTILE, MONTH, run)
     fresh = latency.method_percentiles(_access_log(spark, folder)).where(F.col("method").isNotNull())
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -274,7 +301,7 @@ def rollup_month_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import Window
 
     spark = _prepared(spark)
-    stored = warehouse.read_import(spark, folder, T.RESPONSE_TIME_PERCENTILE, MONTH)
+    stored = warehouse.read_import(spark, folder, tables.RESPONSE_TIME_PERCENTILE, MONTH)
     month = stored.where(storage.partition_filter([ROLLUP_MONTH], MONTH))
     order = Window.partitionBy(*MONTH).orderBy(F.desc("day"), F.desc("hour"), F.asc("method"))
     return month.select(
@@ -295,12 +322,12 @@ def user_agent_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_agent_ranks_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return agents.map_entries(T.read_table(_prepared(spark), folder, T.USER_AGENT_HOURLY))
+    return agents.map_entries(tables.read_table(_prepared(spark), folder, tables.USER_AGENT_HOURLY))
 
 
 def user_agent_month_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     spark = _prepared(spark)
-    stored = warehouse.read_import(spark, folder, T.USER_AGENT_HOURLY, MONTH)
+    stored = warehouse.read_import(spark, folder, tables.USER_AGENT_HOURLY, MONTH)
     month = stored.where(storage.partition_filter([ROLLUP_MONTH], MONTH))
     return agents.month_newest_first(month, *ROLLUP_MONTH)
 
@@ -310,7 +337,7 @@ def user_agent_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     stored hourly table (each computed hour's map replaces the stored one whole)."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "user_agent_hourly_rollup")
-    stored = warehouse.working_copy(spark, folder, T.USER_AGENT_HOURLY, MONTH, run)
+    stored = warehouse.working_copy(spark, folder, tables.USER_AGENT_HOURLY, MONTH, run)
     maps = agents.hourly_family_maps(_access_log(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         storage.upsert(spark, maps, stored, USER_AGENT_HOURLY, BUCKET, MONTH)
@@ -322,7 +349,7 @@ def user_agent_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def user_agent_literal_upsert(spark: SparkSession, folder: str) -> DataFrame:
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "user_agent_literal_upsert")
-    stored = warehouse.working_copy(spark, folder, T.USER_AGENT_HOURLY, MONTH, run)
+    stored = warehouse.working_copy(spark, folder, tables.USER_AGENT_HOURLY, MONTH, run)
     storage.upsert(spark, agents.literal_maps(spark, LITERAL_MAPS), stored, USER_AGENT_HOURLY, BUCKET, MONTH)
     return agents.map_entries(storage.read(spark, stored, USER_AGENT_HOURLY))
 
@@ -352,8 +379,3 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return text.approx_distinct_words(_text_lines(spark, folder))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "StorageLevel", "annotations",
-}]

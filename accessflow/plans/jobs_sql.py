@@ -51,6 +51,8 @@ FROM (SELECT year, month, day, list_sort(list(latency)) AS l
       FROM access_log WHERE latency IS NOT NULL GROUP BY ALL)
 """
 
+DAILY_PERCENTILES_FROM_HISTOGRAMS = DAILY_LATENCY_PERCENTILES
+
 CUSTOM_LEVEL_LATENCY_PERCENTILES = """
 SELECT year, month, day, hour, lvl AS level,
        l[floor(lvl * (len(l) - 1) / 100.0::double)::bigint + 1]::int AS latency
@@ -89,6 +91,14 @@ SELECT year, month, day, hour, status, requests,
 FROM (SELECT year, month, day, hour, status, count(*)::bigint AS requests FROM access_log GROUP BY ALL)
 """
 
+HOURLY_ERROR_RATES = """
+SELECT year, month, day, hour, path, count(*)::bigint AS requests,
+       count(*) FILTER (WHERE status >= 400 AND status < 500)::bigint AS client_errors,
+       count(*) FILTER (WHERE status >= 500 AND status < 600)::bigint AS server_errors,
+       (count(*) FILTER (WHERE status >= 500 AND status < 600))::double / count(*)::double AS server_error_share
+FROM access_log GROUP BY ALL
+"""
+
 HOST_HOURLY_TRAFFIC = """
 SELECT year, month, day, hour, host, count(*)::bigint AS requests,
        sum(bytes_in)::bigint AS bytes_in, sum(bytes_out)::bigint AS bytes_out
