@@ -35,8 +35,9 @@ def decode(
 ) -> DataFrame:
     """Decode log lines.
 
-    Returns the input columns plus ``marked``, the 22 access log columns, ``time_text``
-    and ``reason`` (null for a loadable line).  With ``only_marked`` unmarked lines are
+    Returns the input columns plus ``marked``, the 22 access log columns, ``time_text``,
+    ``source_trace_id``, ``reason`` (null for a loadable line) and ``numbers_ok`` (a
+    marked, well-formed line whose numeric fields all convert, whatever its time).  With ``only_marked`` unmarked lines are
     dropped before parsing; otherwise they are kept, unparsed, with ``marked`` false.
     ``suffix`` is ``identity`` (deterministic, from the identity columns) or ``random``.
     """
@@ -82,6 +83,7 @@ def decode(
         raw,
         *[F.col(name) for name in converted],
         reason.alias("reason"),
+        (F.col("marked") & single & ~F.coalesce(bad_number, F.lit(False))).alias("numbers_ok"),
         local.alias(LOCAL),
         instant.alias(INSTANT),
     )
@@ -114,6 +116,7 @@ def decode(
         time_text.alias("time_text"),
         F.col(RAW)["trace_id"].alias("source_trace_id"),
         F.col("reason"),
+        F.col("numbers_ok"),
     )
 
 
@@ -129,9 +132,7 @@ def rejected(decoded: DataFrame, keep: Sequence[str] = ("file_name", "line_no",
 
 def parse_fields(decoded: DataFrame) -> DataFrame:
     """Typed input fields of marked, well-formed lines whose numbers convert (any time)."""
-    ok = F.col("marked") & (
-        F.col("reason").isNull() | F.col("reason").isin("missing_time", "empty_time")
-    )
+    ok = F.col("numbers_ok")
     cols = (
         ["file_name", "line_no", "app_type", "bytes_in", "bytes_out", "host", "latency"]
         + ["method", "path", "referer", "remote_ip", "response_code", "status", "time_text"]

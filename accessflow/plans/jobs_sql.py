@@ -315,7 +315,8 @@ SELECT s.* EXCLUDE (_identity),
   CASE WHEN NOT p._object THEN 'malformed_json'
        WHEN p.time_text IS NULL THEN 'missing_time'
        WHEN p.time_text = '' THEN 'empty_time'
-       WHEN {bad_any.replace('_n IS NULL', '_n IS NULL')} THEN 'bad_number' END AS reason,
+       WHEN {bad_any} THEN 'bad_number' END AS reason,
+  coalesce(p._object AND NOT ({bad_any}), false) AS numbers_ok,
   p.time_text,
   CASE WHEN t._instant_naive IS NULL THEN 0 ELSE year(t._local)::int END AS year,
   CASE WHEN t._instant_naive IS NULL THEN 0 ELSE month(t._local)::int END AS month,
@@ -361,7 +362,7 @@ LOG_PARSE_FIELDS = f"""
 SELECT file_name, line_no, app_type, bytes_in, bytes_out, host, latency, method, path, referer, remote_ip,
        response_code, status, time_text, topic, source_trace_id AS trace_id, type, uri, user_agent, user_id
 FROM ({DECODED_GATEWAY_LOG})
-WHERE reason IS NULL OR reason IN ('missing_time', 'empty_time')
+WHERE numbers_ok
 """
 
 LOG_TIME_BUCKETS = f"""

@@ -153,3 +153,10 @@ def test_key_values_view(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
     out = {(r["line_no"], r["key"]): r["value"] for r in jsoncols.key_values(lines).collect()}
     assert out == {(1, "a"): "last", (1, "b"): '{"c":2}', (1, "d"): None, (1, "e"): "0.010", (1, "f"): "xé"}
+
+
+def test_parse_fields_keep_any_time_but_need_numbers(spark):
+    values = [line(time=None), line(time=""), line(time=None, latency="abc"), line(latency="abc"), line()]
+    rows = ingest.parse_fields(decode(spark, values)).collect()
+    assert sorted(r["line_no"] for r in rows) == [1, 2, 5]
+    assert {r["line_no"]: r["time_text"] for r in rows} == {1: None, 2: "", 5: "2024-03-01T05:41:05Z"}
