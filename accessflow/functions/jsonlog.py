@@ -75,10 +75,11 @@ def is_single_object(value: Column, corrupt: Column) -> Column:
 
 def lenient_number(text: Column, target: str) -> Column:
     """Text to ``int`` or ``bigint``: null gives 0, fractions truncate toward zero,
-    quoted numbers parse; anything else (or an overflow) gives null."""
-    as_decimal = text.try_cast(T.DecimalType(38, 18))
-    converted = as_decimal.try_cast(target)
-    return F.when(text.isNull(), F.lit(0).cast(target)).otherwise(converted)
+    quoted numbers parse; anything else (or an overflow) gives null.  Plain integers,
+    by far the most common, take a direct cast; only the rest go through a decimal."""
+    whole = text.try_cast(target)
+    exact = text.try_cast(T.DecimalType(38, 18)).try_cast(target)
+    return F.when(text.isNull(), F.lit(0).cast(target)).otherwise(F.coalesce(whole, exact))
 
 
 def number_is_bad(text: Column, converted: Column) -> Column:

@@ -16,19 +16,21 @@ ISO_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2}|[+-
 so the text is gated by this pattern before casting."""
 
 
-def written_local_time(text: Column) -> Column:
-    """The written date and time as a zone-less timestamp, or null."""
-    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
+def iso_text(text: Column) -> Column:
+    """The text if it is one of the accepted spellings, else null."""
+    return F.when(text.rlike(ISO_TIME), text)
 
 
-def utc_instant(text: Column) -> Column:
-    """The instant in UTC truncated to milliseconds; no zone means UTC.
+def written_local_time(iso: Column) -> Column:
+    """The written date and time of an accepted text as a zone-less timestamp, or null
+    when it names no real date and time."""
+    return iso.try_cast("timestamp_ntz")
 
-    Relies on the session time zone being UTC (see ``accessflow.session``)."""
-    return F.when(
-        text.rlike(ISO_TIME),
-        F.date_trunc("millisecond", text.try_cast("timestamp")),
-    )
+
+def utc_instant(iso: Column) -> Column:
+    """The instant of an accepted text in UTC, truncated to milliseconds; no zone means
+    UTC.  Relies on the session time zone being UTC (see ``accessflow.session``)."""
+    return F.date_trunc("millisecond", iso.try_cast("timestamp"))
 
 
 def bucket_columns(local: Column, instant: Column) -> list[Column]:

@@ -19,6 +19,7 @@ from accessflow.schemas import ACCESS_LOG_COLUMNS, BUCKET
 RAW = "_raw"
 LOCAL = "_local_time"
 INSTANT = "_instant"
+ISO = "_iso_time"
 
 
 def marked_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -60,6 +61,7 @@ def decode(
         F.col("marked"),
         raw,
         *[expr.alias(name) for name, expr in converted.items()],
+        times.iso_text(raw[jsonlog.TIME_FIELD]).alias(ISO),
     )
 
     single = jsonlog.is_single_object(val, raw[jsonlog.CORRUPT])
@@ -75,8 +77,8 @@ def decode(
         .when(time_text == "", F.lit("empty_time"))
         .when(bad_number, F.lit("bad_number"))
     )
-    local = times.written_local_time(time_text)
-    instant = times.utc_instant(time_text)
+    local = times.written_local_time(F.col(ISO))
+    instant = times.utc_instant(F.col(ISO))
     staged = typed.select(
         *passthrough,
         F.col("marked"),

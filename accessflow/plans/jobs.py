@@ -71,38 +71,52 @@ def _loaded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_marker_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw gateway lines that contain the ``webaccess`` marker anywhere (case-sensitive)."""
     return ingest.marked_lines(_gateway_log(spark, folder))
 
 
 def log_parse_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed input fields of every marked, well-formed line whose numbers convert, with the
+    raw time text; lines of any time are kept, so a load's field values can be inspected."""
     return ingest.parse_fields(ingest.decode(_gateway_log(spark, folder)))
 
 
 def log_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour bucket and UTC instant of every marked, well-formed line with a time, with the
+    raw time text; unreadable times show as bucket 0, 0, 0, 0 with a null instant."""
     return ingest.time_buckets(ingest.decode(_gateway_log(spark, folder)))
 
 
 def log_trace_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The trace key each loadable line gets: source id (or ``null``), ``_``, and a
+    suffix derived from file and line, so reloads hit the same keys."""
     return ingest.trace_keys(ingest.decode(_gateway_log(spark, folder)))
 
 
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Marked lines that cannot be loaded, with the raw text and the first failing reason."""
     return ingest.rejected(ingest.decode(_gateway_log(spark, folder)))
 
 
 def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load quality per log file: lines, marked lines, loaded rows, rows with an unreadable
+    time, and rejects by reason.  One aggregation over all lines."""
     return ingest.reject_summary(ingest.decode(_gateway_log(spark, folder), only_marked=False))
 
 
 def log_line_key_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that is one JSON object as (key, value text) rows, keys as written."""
     return jsoncols.key_values(_gateway_log(spark, folder))
 
 
 def raw_log_hourly_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly latency percentiles straight from raw lines: decode and roll up every hour,
+    all methods pooled under the label, without storing the log first."""
     return latency.hourly_percentiles(_loaded(spark, folder), ROLLUP_LABEL)
 
 
 def raw_log_user_agent_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly browser-family counts straight from raw lines, with an ``All`` total."""
     return agents.hourly_family_counts(_loaded(spark, folder))
 
 
@@ -137,38 +151,47 @@ def access_log_hour_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per hour bucket of the stored log, the zero bucket included."""
     return traffic.hourly_request_counts(_access_log(spark, folder))
 
 
 def method_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per hour bucket and HTTP method (null method its own group)."""
     return traffic.method_hourly_request_counts(_access_log(spark, folder))
 
 
 def status_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per hour bucket and HTTP status, with each status's share of the hour."""
     return traffic.status_hourly_counts(_access_log(spark, folder))
 
 
 def hourly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and path: requests, 4xx and 5xx counts, and the 5xx share."""
     return traffic.hourly_error_rates(_access_log(spark, folder))
 
 
 def host_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour bucket and gateway host: requests and total bytes in and out."""
     return traffic.host_hourly_traffic(_access_log(spark, folder))
 
 
 def user_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user (0 for anonymous): requests and first and last request time."""
     return traffic.user_request_counts(_access_log(spark, folder))
 
 
 def top_paths_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested paths of every hour, ties by path."""
     return traffic.top_paths_per_hour(_access_log(spark, folder), TOP_PATHS)
 
 
 def approx_top_paths_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested paths of every day, robust to the hot polling path."""
     return traffic.approx_top_paths_per_day(_access_log(spark, folder), TOP_PATHS)
 
 
 def approx_distinct_users_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct known users per hour (HLL sketch; exact for small counts)."""
     return traffic.approx_distinct_users_per_hour(_access_log(spark, folder))
 
 
@@ -180,10 +203,12 @@ def access_log_hour_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_log_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored request's position in its hour: newest first, then by trace id."""
     return traffic.newest_first(_access_log(spark, folder))
 
 
 def access_log_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored row as one JSON object with all 22 columns, nulls written out."""
     return traffic.to_json_rows(_access_log(spark, folder))
 
 
@@ -209,22 +234,28 @@ def access_log_reload_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower latency percentiles of every hour bucket, all methods pooled and
+    labelled ``GET``: the rollup the stored percentile table holds."""
     return latency.hourly_percentiles(_access_log(spark, folder), ROLLUP_LABEL)
 
 
 def method_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower latency percentiles per hour bucket and real request method."""
     return latency.method_percentiles(_access_log(spark, folder))
 
 
 def path_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower latency percentiles and request counts per hour bucket and path."""
     return latency.path_percentiles(_access_log(spark, folder))
 
 
 def daily_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower latency percentiles per calendar day bucket, hours pooled."""
     return latency.daily_percentiles(_access_log(spark, folder))
 
 
 def custom_level_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower latency percentiles per hour for caller-chosen levels, one row per level."""
     return latency.custom_level_percentiles(_access_log(spark, folder), CUSTOM_LEVELS)
 
 
@@ -258,6 +289,7 @@ def approx_hourly_latency_percentiles(spark: SparkSession, folder: str) -> DataF
 
 
 def latency_sorted_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored request's zero-based position in its hour by ascending latency."""
     return latency.sorted_positions(_access_log(spark, folder))
 
 
@@ -314,18 +346,23 @@ def rollup_month_newest_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_agent_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per hour bucket and browser family, with an ``All`` total."""
     return agents.hourly_family_counts(_access_log(spark, folder))
 
 
 def user_agent_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per day and browser family, with an ``All`` total."""
     return agents.daily_family_counts(_access_log(spark, folder))
 
 
 def user_agent_ranks_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored hourly browser maps as one row per bucket and map entry."""
     return agents.map_entries(tables.read_table(_prepared(spark), folder, tables.USER_AGENT_HOURLY))
 
 
 def user_agent_month_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """One month of stored browser maps as entries, each hour's place newest first
+    (reads one month partition)."""
     spark = _prepared(spark)
     stored = warehouse.read_import(spark, folder, tables.USER_AGENT_HOURLY, MONTH)
     month = stored.where(storage.partition_filter([ROLLUP_MONTH], MONTH))
@@ -347,6 +384,8 @@ def user_agent_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_agent_literal_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert hand-written hourly browser maps into a working copy of the stored table;
+    each written hour's map replaces the stored one whole."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "user_agent_literal_upsert")
     stored = warehouse.working_copy(spark, folder, tables.USER_AGENT_HOURLY, MONTH, run)
@@ -358,24 +397,30 @@ def user_agent_literal_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all text files, and how many contain ``a`` and ``b`` (literal, case-sensitive)."""
     return text.substring_line_counts(_text_lines(spark, folder))
 
 
 def file_substring_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text file: lines, and how many contain ``a`` and ``b``."""
     return text.file_substring_line_counts(_text_lines(spark, folder))
 
 
 def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every space-separated token of every text line with its position in the line."""
     return text.tokens(_text_lines(spark, folder))
 
 
 def text_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every space-separated word across all text lines."""
     return text.word_counts(_text_lines(spark, folder))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent words across all text lines, ties by word."""
     return text.top_words(_text_lines(spark, folder), TOP_WORDS)
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct words across all text lines (HLL sketch)."""
     return text.approx_distinct_words(_text_lines(spark, folder))

@@ -37,6 +37,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_topic_subscription(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the records of a de-duplicated topic list, each exactly once, from the start."""
     run, ckpt = _dirs(spark, "stream_topic_subscription")
     records = messages.subscribe(_records(spark, folder), SUBSCRIBED_TOPICS)
     _run(jobs.start_subscription(records, f"{run}/records", f"{ckpt}/records", AVAILABLE_NOW))
@@ -51,14 +52,17 @@ def _batch_words(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the ``accesslog`` topic per 2-second batch of append time."""
     return _batch_words(spark, folder, "stream_batch_word_counts")
 
 
 def stream_latest_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's count in the latest 2-second batch that contained it."""
     return jobs.latest_word_counts(_batch_words(spark, folder, "stream_latest_word_counts"))
 
 
 def stream_total_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's count over the whole ``accesslog`` stream (running totals)."""
     run, ckpt = _dirs(spark, "stream_total_word_counts")
     records = messages.subscribe(_records(spark, folder), jobs.ACCESS_TOPIC)
     _run(jobs.start_total_word_counts(records, f"{run}/totals", f"{ckpt}/totals", AVAILABLE_NOW))
@@ -66,12 +70,14 @@ def stream_total_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts per topic over all topics."""
     run, ckpt = _dirs(spark, "stream_topic_word_counts")
     _run(jobs.start_topic_word_counts(_records(spark, folder), f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW))
     return jobs.topic_word_counts(spark, f"{run}/words")
 
 
 def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the ``feedback`` topic per one-minute window of append time."""
     run, ckpt = _dirs(spark, "stream_windowed_word_counts")
     records = messages.subscribe(_records(spark, folder), jobs.FEEDBACK_TOPIC)
     _run(jobs.start_windowed_word_counts(records, f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW))
@@ -79,6 +85,7 @@ def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_batch_substring_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 2-second batch of all topics: messages, and those containing ``a`` and ``b``."""
     run, ckpt = _dirs(spark, "stream_batch_substring_counts")
     _run(jobs.start_batch_substring_counts(_records(spark, folder), f"{run}/counts", f"{ckpt}/counts", AVAILABLE_NOW))
     return jobs.batch_substring_counts(spark, f"{run}/counts")
@@ -92,16 +99,20 @@ def _ingest(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 
 
 def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ``accesslog`` topic into the hour-partitioned access log as a stream."""
     table, _ = _ingest(spark, folder, "stream_access_log_ingest")
     return storage.read(spark, table, jobs.STREAM_ACCESS_LOG).select(*ACCESS_LOG.fieldNames())
 
 
 def stream_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the streaming load: records that cannot be loaded, with reasons."""
     _, quarantine = _ingest(spark, folder, "stream_log_rejects")
     return storage.read(spark, quarantine, jobs.STREAM_QUARANTINE).select(*STREAM_REJECTS.fieldNames())
 
 
 def stream_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running requests per hour bucket over the loaded stream; late records count in
+    their own hour."""
     run, ckpt = _dirs(spark, "stream_hourly_request_counts")
     _run(jobs.start_hourly_request_counts(_records(spark, folder), f"{run}/counts", f"{ckpt}/counts", AVAILABLE_NOW))
     return storage.read(spark, f"{run}/counts", jobs.HOURLY_COUNTS)
@@ -117,6 +128,7 @@ def _percentiles(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_hourly_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact hourly latency percentiles maintained over the loaded stream."""
     return _percentiles(spark, folder, "stream_hourly_latency_percentiles")
 
 
@@ -126,12 +138,15 @@ def stream_approx_hourly_percentiles(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_user_agent_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Running hourly browser-family maps over the loaded stream, upserted per hour."""
     run, ckpt = _dirs(spark, "stream_user_agent_hourly")
     _run(jobs.start_user_agent_hourly(_records(spark, folder), f"{run}/user_agents", f"{ckpt}/ua", AVAILABLE_NOW))
     return agents.map_entries(storage.read(spark, f"{run}/user_agents", USER_AGENT_HOURLY))
 
 
 def stream_late_window_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute request counts by request time; records more than 30 minutes behind
+    the newest time seen are dropped as late."""
     run, ckpt = _dirs(spark, "stream_late_window_request_counts")
     _run(jobs.start_late_window_request_counts(_records(spark, folder), f"{run}/windows", f"{ckpt}/windows", AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/windows").select("window_start", "window_end", "requests")
