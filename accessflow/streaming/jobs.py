@@ -354,9 +354,13 @@ def start_late_window_request_counts(
     window: str = "10 minutes",
     watermark: str = "30 minutes",
 ) -> StreamingQuery:
-    """Event-time request counts per window of the request time; a record whose time
-    is older than the watermark (latest time seen minus ``watermark``) is dropped, and
-    each window is written once, when the watermark passes its end (append mode)."""
+    """Event-time request counts per window of the request time (append mode).
+
+    The watermark trails the latest request time seen by ``watermark``.  Each window is
+    written once, when the watermark passes its end.  A record whose window ended
+    before the watermark of the previous batch is dropped as late; Spark judges late
+    records by the previous batch's watermark, so a record is dropped once the
+    watermark has stood past it for a whole batch."""
     rows = loaded_records(records).where(F.col("time").isNotNull())
     counts = (
         rows.withWatermark("time", watermark)

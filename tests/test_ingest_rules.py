@@ -6,6 +6,8 @@ import datetime
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from accessflow.operators import ingest, jsoncols
 from accessflow.schemas import ACCESS_LOG_COLUMNS
@@ -160,3 +162,44 @@ def test_parse_fields_keep_any_time_but_need_numbers(spark):
     rows = ingest.parse_fields(decode(spark, values)).collect()
     assert sorted(r["line_no"] for r in rows) == [1, 2, 5]
     assert {r["line_no"]: r["time_text"] for r in rows} == {1: None, 2: "", 5: "2024-03-01T05:41:05Z"}
+
+
+def expected_latency(raw):
+    """The number rules restated in plain Python: (value, rejected)."""
+    from decimal import Decimal, InvalidOperation
+
+    if raw is None:
+        return 0, False
+    if isinstance(raw, bool) or not isinstance(raw, (int, float, str)):
+        return None, True
+    try:
+        number = Decimal(raw.strip()) if isinstance(raw, str) else Decimal(repr(raw) if isinstance(raw, float) else raw)
+    except InvalidOperation:
+        return None, True
+    if not number.is_finite():
+        return None, True
+    whole = int(number)
+    if not -(2**31) <= whole < 2**31:
+        return None, True
+    return whole, False
+
+
+NUMBER_TEXT = st.one_of(
+    st.integers(min_value=-(2**33), max_value=2**33),
+    st.floats(min_value=-3e9, max_value=3e9, allow_nan=False, allow_infinity=False),
+    st.integers(min_value=-(2**33), max_value=2**33).map(str),
+    st.decimals(min_value=-3000000000, max_value=3000000000, places=3, allow_nan=False).map(str),
+    st.sampled_from(["abc", "", "1e3", "-0", "0.0", "12 ", "--1", "1,5", "0x10", None]),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=25))
+def test_lenient_numbers_match_plain_rules(spark, raws):
+    rows = decode(spark, [line(latency=r) for r in raws]).orderBy("line_no").collect()
+    for raw, row in zip(raws, rows):
+        value, rejected = expected_latency(raw)
+        if rejected:
+            assert row["reason"] == "bad_number", raw
+        else:
+            assert row["reason"] is None and row["latency"] == value, raw

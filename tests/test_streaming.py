@@ -21,10 +21,16 @@ ARROW_SCHEMA = pa.schema(
 
 
 def write_records(folder, name, rows):
+    """One Parquet file of records; each new file is dated a second after the last, so
+    the file source replays them in writing order."""
     os.makedirs(folder, exist_ok=True)
     columns = list(zip(*rows)) if rows else [[] for _ in ARROW_SCHEMA]
     table = pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
-    pq.write_table(table, f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(table, path)
+    existing = [os.stat(os.path.join(folder, n)).st_mtime for n in os.listdir(folder) if n.endswith(".parquet")]
+    stamp = max(existing + [1_700_000_000.0]) + 1
+    os.utime(path, (stamp, stamp))
 
 
 def record_files(spark, folder, batches, first_offset=0, prefix="part"):
@@ -164,3 +170,28 @@ def test_stream_ingest_restart_and_replay_add_no_rows(spark, scratch):
     start()
     assert stored() == rows
     assert rejects() == [(2, "malformed_json"), (12, "bad_number")]
+
+
+def timed_line(hhmm: str) -> str:
+    return LOG_LINE.replace("0{h}:00:0{s}", hhmm + ":00").format(lat=1)
+
+
+def test_late_records_are_dropped_and_windows_are_exact(spark, scratch):
+    from pyspark.sql import functions as F
+
+    source, out, ckpt = f"{scratch}/records", f"{scratch}/windows", f"{scratch}/ckpt"
+    batches = [["10:00", "10:05", "10:12", "10:31", "10:55"], ["11:30"], ["09:00", "11:31"]]
+    offset = 0
+    for n, batch in enumerate(batches):
+        record_files(spark, source, [[(offset + i, timed_line(t)) for i, t in enumerate(batch)]],
+                     first_offset=offset, prefix=f"b{n}")
+        offset += len(batch)
+    run(jobs.start_late_window_request_counts(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
+
+    got = {r["window_start"].strftime("%H:%M"): r["requests"] for r in spark.read.parquet(out).collect()}
+    kept = [t for batch in batches for t in batch if t != "09:00"]
+    expected = collections.Counter(f"{t[:3]}{int(t[3:]) // 10 * 10:02d}" for t in kept)
+    assert "09:00" not in got
+    assert all(got[w] == expected[w] for w in got)
+    assert {"10:00", "10:10", "10:30", "10:50"} <= set(got)
+    assert spark.read.parquet(out).where(F.col("window_end") > F.col("window_start")).count() == len(got)
