@@ -59,15 +59,9 @@ def working_copy(
 ) -> str:
     """A private, partitioned copy of a snapshot table that a job may change.
 
-    Copies the files of the shared partitioned import (made once), which is far cheaper
-    than encoding the table again."""
+    Copied by a Spark job (read the partitioned import, write it again), so the copy is
+    spread over the executors instead of streaming through one process."""
     source = shared_import(spark, folder, name, partition_cols)
     dest = f"{run_dir}/{name}"
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_fs, jsrc = storage._fs(spark, source)
-    dst_fs, jdst = storage._fs(spark, dest)
-    dst_fs.mkdirs(jdst.getParent())
-    if not jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, jsrc, dst_fs, jdst, False, conf):
-        raise RuntimeError(f"could not copy {source} to {dest}")
+    storage.snapshot(spark, storage.read(spark, source, SCHEMAS[name]), dest, partition_cols)
     return dest
