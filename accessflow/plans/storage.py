@@ -24,19 +24,20 @@ MAX_TOUCHED_PARTITIONS = 200_000
 literal partition filter so the merge reads only those partitions."""
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")))
 
 
@@ -197,3 +198,36 @@ def snapshot(
     """Write ``source`` as a new partitioned table at ``path`` (which must not exist)."""
     write_new(source, path, partition_cols)
     return path
+
+
+def overwrite_under_prefix(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    partition_cols: Sequence[str],
+    prefix: Sequence,
+) -> None:
+    """Replace everything under one partition prefix (for example one day of an
+    hour-partitioned table, all its sub-partitions) with ``rows``.
+
+    An INSERT OVERWRITE with the prefix as static partition values: Spark removes the
+    prefix's partitions and writes the new ones.  ``rows`` must not be computed from the
+    table itself; checkpoint them first."""
+    name = register(spark, path, schema, partition_cols)
+    fixed = list(zip(partition_cols, prefix))
+    spec = ", ".join(
+        [f"`{c}` = {int(v)}" if isinstance(v, int) else f"`{c}` = '{v}'" for c, v in fixed]
+        + [f"`{c}`" for c in partition_cols[len(fixed):]]
+    )
+    view = f"{name}_incoming"
+    data_cols = [f.name for f in schema.fields if f.name not in partition_cols]
+    rows.select(*data_cols, *partition_cols[len(fixed):]).createOrReplaceTempView(view)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        cols = ", ".join(f"`{c}`" for c in data_cols + list(partition_cols[len(fixed):]))
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.catalog.dropTempView(view)

@@ -20,7 +20,7 @@ from accessflow.sources.tables import SCHEMAS, read_table, table_path
 
 
 def _signature(spark: SparkSession, path: str) -> str:
-    fs, jpath = storage._fs(spark, path)
+    fs, jpath = storage.filesystem(spark, path)
     summary = fs.getContentSummary(jpath)
     status = fs.getFileStatus(jpath)
     text = f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{status.getModificationTime()}"
@@ -41,8 +41,8 @@ def shared_import(
         return dest
     staging = f"{dest}.staging-{uuid.uuid4().hex[:12]}"
     storage.snapshot(spark, read_table(spark, folder, name), staging, partition_cols)
-    fs, jdest = storage._fs(spark, dest)
-    _, jstaging = storage._fs(spark, staging)
+    fs, jdest = storage.filesystem(spark, dest)
+    _, jstaging = storage.filesystem(spark, staging)
     fs.mkdirs(jdest.getParent())
     if not fs.rename(jstaging, jdest):
         # Another run imported it first; drop the copy this run made.

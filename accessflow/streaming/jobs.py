@@ -279,6 +279,25 @@ def start_access_log_ingest(
     return _start(decoded, checkpoint, write, trigger, mode="append")
 
 
+COMPACTED = -1
+"""``load_batch`` value of rows folded together by ``compact_days``."""
+
+
+def compact_days(spark: SparkSession, table: str, days: Sequence[tuple[int, int, int]]) -> None:
+    """Fold the per-micro-batch sub-partitions of the chosen days of a streamed access
+    log into one sub-partition per hour (``load_batch = -1``), keeping every row once.
+
+    Run it for days the stream no longer writes to (older than the latest batch plus the
+    lateness you accept): a replayed batch writes only under its own batch id.  Each
+    day's rows are checkpointed, cutting them loose from the files they replace, then
+    rewritten with one INSERT OVERWRITE of that day."""
+    stored = storage.read(spark, table, STREAM_ACCESS_LOG)
+    for day in days:
+        rows = stored.where(storage.partition_filter([day], ["year", "month", "day"]))
+        folded = rows.withColumn(LOAD_BATCH, F.lit(COMPACTED).cast("bigint")).checkpoint(eager=True)
+        storage.overwrite_under_prefix(spark, folded, table, STREAM_ACCESS_LOG, BUCKET + [LOAD_BATCH], day)
+
+
 def start_hourly_request_counts(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

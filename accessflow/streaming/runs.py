@@ -31,7 +31,7 @@ def state_partitions(spark: SparkSession, folder: str) -> int:
     """State-store partitions for a replay of ``folder``'s records: about one per 32 MB
     of input, at least one per core, at most the session's shuffle partitions.  A
     stream keeps the count it started with for the life of its checkpoint."""
-    fs, jpath = storage._fs(spark, tables.table_path(folder, tables.MESSAGES))
+    fs, jpath = storage.filesystem(spark, tables.table_path(folder, tables.MESSAGES))
     size = fs.getContentSummary(jpath).getLength()
     wanted = -(-size // BYTES_PER_STATE_PARTITION)
     ceiling = int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -166,6 +166,16 @@ def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read(spark, table, jobs.STREAM_ACCESS_LOG).select(*ACCESS_LOG.fieldNames())
 
 
+def stream_access_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ``accesslog`` topic as a stream, then fold every loaded day's
+    per-micro-batch sub-partitions into one per hour; the rows stay the same."""
+    table, _ = _ingest(spark, folder, "stream_access_log_compaction")
+    stored = storage.read(spark, table, jobs.STREAM_ACCESS_LOG)
+    days = storage.touched_partitions(stored, ["year", "month", "day"])
+    jobs.compact_days(spark, table, days)
+    return storage.read(spark, table, jobs.STREAM_ACCESS_LOG).select(*ACCESS_LOG.fieldNames())
+
+
 def stream_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of the streaming load: records that cannot be loaded, with reasons."""
     _, quarantine = _ingest(spark, folder, "stream_log_rejects")

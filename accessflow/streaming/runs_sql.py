@@ -55,6 +55,8 @@ LOADED_ACCESS_RECORDS = f"SELECT {ACCESS_LOG_COLUMNS} FROM ({DECODED_ACCESS_RECO
 
 STREAM_ACCESS_LOG_INGEST = LOADED_ACCESS_RECORDS
 
+STREAM_ACCESS_LOG_COMPACTION = LOADED_ACCESS_RECORDS
+
 STREAM_LOG_REJECTS = f"""
 SELECT record_topic AS topic, partition, "offset", value, reason
 FROM ({DECODED_ACCESS_RECORDS}) WHERE reason IS NOT NULL

@@ -195,3 +195,27 @@ def test_late_records_are_dropped_and_windows_are_exact(spark, scratch):
     assert all(got[w] == expected[w] for w in got)
     assert {"10:00", "10:10", "10:30", "10:50"} <= set(got)
     assert spark.read.parquet(out).where(F.col("window_end") > F.col("window_start")).count() == len(got)
+
+
+def test_compaction_folds_batches_and_keeps_rows(spark, scratch):
+    from accessflow.plans import storage
+
+    source, table, quarantine, ckpt = (f"{scratch}/{n}" for n in ("records", "log", "rejects", "ckpt"))
+    batches = [
+        [(0, LOG_LINE.format(h=1, s=1, lat=5)), (1, LOG_LINE.format(h=2, s=2, lat=6))],
+        [(2, LOG_LINE.format(h=1, s=3, lat=7)), (3, LOG_LINE.format(h=1, s=3, lat=7))],
+    ]
+    record_files(spark, source, batches)
+    run(jobs.start_access_log_ingest(stream_of(spark, source), table, quarantine, ckpt, AVAILABLE_NOW))
+
+    def rows():
+        return sorted(tuple(r) for r in storage.read(spark, table, jobs.STREAM_ACCESS_LOG).drop(jobs.LOAD_BATCH).collect())
+
+    before = rows()
+    hour_one = f"{table}/year=2026/month=3/day=1/hour=1"
+    assert len([d for d in os.listdir(hour_one) if d.startswith("load_batch=")]) == 2
+    jobs.compact_days(spark, table, [(2026, 3, 1)])
+    assert rows() == before and len(before) == 4
+    for hour in ("hour=1", "hour=2"):
+        folders = [d for d in os.listdir(f"{table}/year=2026/month=3/day=1/{hour}") if d.startswith("load_batch=")]
+        assert folders == ["load_batch=-1"]
