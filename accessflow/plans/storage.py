@@ -38,7 +38,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_table(spark: SparkSession, path: str) -> bool:
     fs, jpath = filesystem(spark, path)
-    return bool(fs.exists(jpath)) and bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")))
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
+    return bool(fs.exists(jpath)) and bool(fs.exists(marker))
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -96,8 +97,16 @@ def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> list[tup
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], rank_col: str = "_rank") -> DataFrame:
-    """Keep one row per key: the one with the lowest ``rank_col`` (null-safe keys)."""
-    order = Window.partitionBy(*key).orderBy(F.col(rank_col))
+    """Keep one row per key: the one with the lowest ``rank_col`` (null-safe keys).
+
+    Rows tied on rank are ordered by their other columns, so the choice is the same on
+    every recomputation (maps cannot be ordered and are left out of the tie-break)."""
+    ties = [
+        F.col(f.name).asc_nulls_first()
+        for f in df.schema.fields
+        if f.name not in key and f.name != rank_col and not isinstance(f.dataType, T.MapType)
+    ]
+    order = Window.partitionBy(*key).orderBy(F.col(rank_col), *ties)
     return (
         df.withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") == 1)
@@ -119,7 +128,8 @@ def upsert(
     columns = schema.fieldNames()
     incoming = rows.select(*columns)
     if not is_table(spark, path):
-        write_new(latest_per_key(incoming.withColumn("_rank", F.lit(0)), key), path, partition_cols, mode="overwrite")
+        first = latest_per_key(incoming.withColumn("_rank", F.lit(0)), key)
+        write_new(first, path, partition_cols, mode="overwrite")
         return
     touched = touched_partitions(incoming, partition_cols)
     if not touched:
@@ -159,7 +169,9 @@ def empty_partition(
     """Remove every row of one partition: an INSERT OVERWRITE of that static
     partition with no rows."""
     name = register(spark, path, schema, partition_cols)
-    spec = ", ".join(f"`{c}` = {int(v)}" if isinstance(v, int) else f"`{c}` = '{v}'" for c, v in zip(partition_cols, values))
+    spec = ", ".join(
+        f"`{c}` = {int(v)}" if isinstance(v, int) else f"`{c}` = '{v}'" for c, v in zip(partition_cols, values)
+    )
     nothing = ", ".join(
         f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
         for f in schema.fields
