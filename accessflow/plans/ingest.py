@@ -28,9 +28,9 @@ def load_lines(
 ) -> None:
     """Load (file_name, line_no, value) rows into the access log at ``table``.
 
-    Creates the table if absent and upserts by its key, so loading the same files
-    again adds nothing.  Rejected lines go to ``quarantine`` with their reason."""
-    storage.create_if_absent(spark, table, ACCESS_LOG, BUCKET)
+    Creates the table if absent (a first load is one plain partitioned write) and
+    otherwise upserts by its key, so loading the same files again adds nothing.
+    Rejected lines go to ``quarantine`` with their reason."""
     decoded = ops.decode(lines, identity, suffix=suffix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         storage.upsert(spark, ops.accepted(decoded), table, ACCESS_LOG, ACCESS_LOG_KEY, BUCKET)
