@@ -60,3 +60,39 @@ def test_text_file_lines_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(expected)
+
+
+def expected_key_values(file_name, line_no, text):
+    """Top-level keys and values of a line that is exactly one JSON object, by Python's
+    parser: numbers keep their written text, repeated keys keep the last value."""
+    keep = str
+    try:
+        parsed = json.loads(text, parse_int=keep, parse_float=keep, parse_constant=keep,
+                            object_pairs_hook=lambda pairs: dict(pairs))
+    except ValueError:
+        return []
+    if not isinstance(parsed, dict):
+        return []
+    rows = []
+    for key, value in parsed.items():
+        if value is None:
+            text_value = None
+        elif isinstance(value, bool):
+            text_value = "true" if value else "false"
+        elif isinstance(value, str):
+            text_value = value
+        else:
+            text_value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        rows.append((file_name, line_no, key, text_value))
+    return rows
+
+
+def test_key_values_match_python_parser(spark, data_dir):
+    from accessflow.operators import jsoncols
+
+    lines = tables.read_table(spark, f"{data_dir}/sf0.001", "gateway_log")
+    got = sorted(tuple(r) for r in jsoncols.key_values(lines).collect())
+    expected = sorted(
+        row for r in lines.collect() for row in expected_key_values(r["file_name"], r["line_no"], r["value"])
+    )
+    assert got == expected
