@@ -203,3 +203,48 @@ def test_lenient_numbers_match_plain_rules(spark, raws):
             assert row["reason"] == "bad_number", raw
         else:
             assert row["reason"] is None and row["latency"] == value, raw
+
+
+def expected_time(text):
+    """The time rules restated with Python's datetime: (bucket, instant)."""
+    import re
+
+    zero = ((0, 0, 0, 0), None)
+    pattern = r"(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):?(\d{2}))?)?"
+    match = re.fullmatch(pattern, text)
+    if not match:
+        return zero
+    y, mo, d = int(match.group(1)), int(match.group(2)), int(match.group(3))
+    h, mi, s = (int(match.group(i)) if match.group(i) else 0 for i in (5, 6, 7))
+    try:
+        local = datetime.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return zero
+    millis = int((match.group(9) or "")[:3].ljust(3, "0"))
+    offset = 0
+    if match.group(11):
+        offset = (int(match.group(12)) * 60 + int(match.group(13))) * (1 if match.group(11) == "+" else -1)
+    instant = local + datetime.timedelta(milliseconds=millis) - datetime.timedelta(minutes=offset)
+    return (y, mo, d, h), instant
+
+
+ZONES = st.sampled_from(["", "Z", "+08:00", "-05:30", "+0800", "-0130", "+14:00", "+08", "z", " Z"])
+TIMES = st.builds(
+    lambda y, mo, d, h, mi, s, frac, zone, sep: (
+        f"{y:04d}-{mo:02d}-{d:02d}"
+        + ("" if sep is None else f"{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}")
+    ),
+    st.integers(1971, 2099), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+    st.integers(0, 61), st.integers(0, 61), st.sampled_from(["", ".5", ".123456", ".1234567891", "."]),
+    ZONES, st.sampled_from(["T", " ", "t", None]),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(TIMES, min_size=1, max_size=30))
+def test_time_rules_match_python(spark, texts):
+    rows = decode(spark, [line(time=t) for t in texts]).orderBy("line_no").collect()
+    for text, row in zip(texts, rows):
+        bucket, instant = expected_time(text)
+        assert (row["year"], row["month"], row["day"], row["hour"]) == bucket, text
+        assert row["time"] == instant, text
