@@ -20,7 +20,6 @@ from accessflow.schemas import (
     ACCESS_LOG,
     BUCKET,
     MONTH,
-    PERCENTILE_COLUMNS,
     PERCENTILE_KEY,
     RESPONSE_TIME_PERCENTILE,
     USER_AGENT_HOURLY,

@@ -3,11 +3,10 @@
 import collections
 import math
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from accessflow.operators import ingest, latency, traffic
+from accessflow.operators import ingest
 from accessflow.plans import jobs
 from accessflow.sources import tables
 from accessflow.streaming import runs
