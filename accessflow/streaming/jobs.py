@@ -35,7 +35,8 @@ BATCH_INTERVAL = "2 seconds"
 DEFAULT_TRIGGER = {"processingTime": BATCH_INTERVAL}
 ACCESS_TOPIC = "accesslog"
 FEEDBACK_TOPIC = "feedback"
-RECORD_IDENTITY = ("topic", "partition", "offset")
+RECORD_IDENTITY = ("record_topic", "partition", "offset")
+"""Columns that identify a record (its topic renamed apart from the log's own topic)."""
 STATE_WATERMARK = "10 minutes"
 """How far append times may run out of order before a 2-second batch is closed."""
 
@@ -229,7 +230,7 @@ def decoded_records(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
     lines = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
         F.col("topic").alias("record_topic"), "partition", "offset", "value"
     )
-    return ingest_ops.decode(lines, identity=("record_topic", "partition", "offset"))
+    return ingest_ops.decode(lines, identity=RECORD_IDENTITY)
 
 
 def loaded_records(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
