@@ -47,6 +47,9 @@ JSON_OPTIONS = {
 }
 
 JSON_WHITESPACE = " \t\r\n"
+SECOND_VALUE_HINT = r"\}\s*\S"
+"""A closing brace before the end of the line.  A flat log object has only its final
+one; nested objects, braces inside strings and second values all show this."""
 
 REASONS = ["malformed_json", "missing_time", "empty_time", "bad_number"]
 """Reject reasons, in the order they are tested; a line gets the first that applies."""
@@ -62,14 +65,20 @@ def parse_raw(value: Column) -> Column:
 
 
 def is_single_object(value: Column, corrupt: Column) -> Column:
-    """True when the line is one JSON object: the parser accepted it and the trimmed
-    text is enclosed in braces (rejects scalars, arrays, empty and trailing text)."""
+    """True when the line is exactly one JSON object: the parser accepted it, the
+    trimmed text is enclosed in braces, and, read as the only element of an array, it
+    makes an array of length one (the parser alone stops after a first object, so
+    ``{..} {..}`` and ``{..}x`` would pass)."""
     trimmed = F.trim(value, F.lit(JSON_WHITESPACE))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    # Only lines with a closing brace before their end can hold a second value.
+    suspect = value.rlike(SECOND_VALUE_HINT)
     return (
         value.isNotNull()
         & corrupt.isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
+        & F.when(suspect, F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
     )
 
 

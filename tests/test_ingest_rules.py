@@ -94,6 +94,9 @@ def test_user_id_above_2_53_is_exact(spark):
     [
         (line()[:-20], "malformed_json"),
         (line() + " trailing", "malformed_json"),
+        (line() + " " + line(), "malformed_json"),
+        (line() + "," + line(), "malformed_json"),
+        (line() + "}", "malformed_json"),
         ("[" + line() + "]", "malformed_json"),
         ("{'time': 'x', 'type': 'webaccess'}", "malformed_json"),
         (line(time=None), "missing_time"),
@@ -107,6 +110,11 @@ def test_reject_reasons_in_order(spark, value, reason):
     assert one(spark, value)["reason"] == reason
 
 
+def test_nested_values_and_braces_in_strings_stay_valid(spark):
+    row = one(spark, line(uri="/a?q={x}", extra={"n": [1, {"m": 2}]}))
+    assert row["reason"] is None and row["uri"] == "/a?q={x}"
+
+
 def test_marker_is_case_sensitive_and_anywhere(spark):
     values = [
         line(type="WebAccess", msg="WebAccess"),
@@ -150,7 +158,7 @@ def test_accepted_plus_rejected_equals_marked(spark):
 
 def test_key_values_view(spark):
     # Made-up lines: one with nested values and a repeated key, one that is not an object.
-    values = ['{"a":1,"b":{"c": 2},"d":null,"e":0.010,"f":"x\\u00e9","a":"last"}', "[1,2]", "{}"]
+    values = ['{"a":1,"b":{"c": 2},"d":null,"e":0.010,"f":"x\\u00e9","a":"last"}', "[1,2]", "{}", '{"g":1} {"h":2}']
     rows = [("f", i + 1, v) for i, v in enumerate(values)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
     out = {(r["line_no"], r["key"]): r["value"] for r in jsoncols.key_values(lines).collect()}
