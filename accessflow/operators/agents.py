@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessflow.functions.agents import ALL, FAMILY_RULES, browser_family, check_rules
-from accessflow.schemas import BUCKET
+from accessflow.schemas import BUCKET, USER_AGENT_HOURLY
 
 
 def family_totals(
@@ -84,8 +84,6 @@ def month_newest_first(table: DataFrame, year: int, month: int) -> DataFrame:
 
 def literal_maps(spark, rows: Sequence[tuple[int, int, int, int, dict[str, int]]]) -> DataFrame:
     """Hand-written bucket rows with a family map, typed as the stored table."""
-    from accessflow.schemas import USER_AGENT_HOURLY
-
     for *_, ranks in rows:
         if any(k is None for k in ranks):
             raise ValueError("map keys must not be null")
