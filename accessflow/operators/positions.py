@@ -6,7 +6,8 @@ one task, so a group holding a third of the data becomes a third of the job on o
 core.  Here the rows are range-partitioned on (group, order): Spark samples the keys and
 cuts a large group across many partitions.  Each partition is sorted, rows get
 increasing ids in that order, and a small table of (partition, group) spans gives each
-row the number of earlier rows of its group in earlier partitions.
+row the number of earlier rows of its group in earlier partitions.  That table is
+broadcast after a check of its size, and joined by shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessflow.operators.joins import join_lookup
+
 PARTITION_BITS = 33
 """monotonically_increasing_id() keeps the partition index above this bit."""
 
@@ -30,7 +33,7 @@ def positions_within(
     identically: the range partitioning gets an explicit partition count, which adaptive
     execution never coalesces, its bounds come from a deterministic sample, and the
     total order fixes the order inside each partition.  The spans table has at most one
-    row per partition plus one per group, so it is broadcast."""
+    row per partition plus one per group; it is broadcast when its checked size allows."""
     keys = [F.col(c) for c in group]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
@@ -42,6 +45,6 @@ def positions_within(
     )
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    joined = tagged.join(F.broadcast(spans.drop("_rows")), [*group, "_part"])
+    joined = join_lookup(tagged, spans.drop("_rows"), [*group, "_part"])
     position = (F.col("_before") + F.col("_row_id") - F.col("_first")).cast("bigint")
     return joined.withColumn(name, position).drop("_row_id", "_part", "_first", "_before")

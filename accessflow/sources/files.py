@@ -4,7 +4,8 @@ Files are read in ordinary splits, in parallel, so a multi-gigabyte hourly log i
 one row or one task.  Line numbers come from counting: each split's lines are counted,
 a running sum over the splits of a file gives the split's first line number, and every
 line adds its place inside the split.  The small table of split counts (one row per
-input split) is broadcast to number the lines.
+input split) is broadcast to number the lines when its checked size allows, and joined
+by shuffle beyond that.
 
 Only ``\\n`` ends a line, so a ``\\r`` before it stays part of the line; a trailing
 newline ends the last line rather than starting an empty one.
@@ -17,6 +18,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accessflow.operators.joins import join_lookup
+
 LOCAL_SCHEME = "^file:(//)?"
 """Local paths are reported as file: URIs; names are given without the scheme."""
 PARTITION_BITS = 33
@@ -38,7 +41,7 @@ def text_file_lines(spark: SparkSession, path: str, base: str | None = None) ->
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
-    numbered = raw.join(F.broadcast(splits), ["file_path", "block_start"])
+    numbered = join_lookup(raw, splits, ["file_path", "block_start"])
     line_no = (F.col("_before") + F.col("_row_id") - F.col("_first") + F.lit(1)).cast("bigint")
 
     name = F.regexp_replace(F.col("file_path"), LOCAL_SCHEME, "")

@@ -116,3 +116,19 @@ def test_positions_within_split_hot_group(spark):
         ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
         expected.update({r: i for i, r in enumerate(ordered)})
     assert got == expected
+
+
+def test_positions_without_broadcast_match(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from accessflow.operators import joins
+    from accessflow.operators.positions import positions_within
+
+    rows = [("g", i % 13, f"t{i:03d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, v int, t string")
+    order = [F.col("v").desc(), F.col("t")]
+    broadcast = sorted(tuple(r) for r in positions_within(df, ["g"], order).collect())
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    shuffled = positions_within(df, ["g"], order)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
