@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -46,3 +46,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job: nothing else writes there."""
     return f"{shared_root(spark)}/accessflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh run folder and read it back.
+
+    Cuts the lineage: values computed once (row ids, sampled range bounds, split
+    boundaries) stay the same for every later use, even if executors are lost."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

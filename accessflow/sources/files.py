@@ -18,6 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accessflow import session
 from accessflow.operators.joins import join_lookup
 
 LOCAL_SCHEME = "^file:(//)?"
@@ -28,14 +29,16 @@ PARTITION_BITS = 33
 def text_file_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Lines of every file under ``path``; ``file_name`` is relative to ``base`` if given.
 
-    The files are read twice (counting, then numbering); both reads split and order the
-    lines identically, since file listing, split packing and line order are fixed."""
+    Split boundaries depend on the cluster's size when a scan is planned, so the lines
+    are read once, tagged with their split and row id, and written as a table in the
+    shared folder; counting and numbering both read that table."""
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value"),
         F.monotonically_increasing_id().alias("_row_id"),
     )
+    raw = session.materialized(raw, "text-lines")
     splits = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first")
     )

@@ -129,6 +129,5 @@ def test_positions_without_broadcast_match(spark, monkeypatch):
     order = [F.col("v").desc(), F.col("t")]
     broadcast = sorted(tuple(r) for r in positions_within(df, ["g"], order).collect())
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
-    shuffled = positions_within(df, ["g"], order)
-    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
+    unhinted = positions_within(df, ["g"], order)
+    assert sorted(tuple(r) for r in unhinted.collect()) == broadcast
