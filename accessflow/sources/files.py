@@ -23,7 +23,6 @@ from accessflow.operators.joins import join_lookup
 
 LOCAL_SCHEME = "^file:(//)?"
 """Local paths are reported as file: URIs; names are given without the scheme."""
-PARTITION_BITS = 33
 
 
 def text_file_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
