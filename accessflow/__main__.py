@@ -3,6 +3,8 @@
   ingest      load raw log files (or a lines table) into the access log and quarantine
   rollup      exact percentiles of one stored hour, upserted into the rollup table
   wordcount   per-2-second-batch word counts of a Kafka topic list, kept in a words table
+  stream-ingest  load a Kafka topic of log lines into the access log as a stream
+  compact     fold the per-micro-batch sub-partitions of closed days of a streamed log
   substrings  count the lines of text files that contain each of some substrings
 """
 
@@ -48,6 +50,23 @@ def _wordcount(spark: SparkSession, args) -> None:
     jobs.start_batch_word_counts(records, args.words, args.checkpoint, trigger).awaitTermination()
 
 
+def _stream_ingest(spark: SparkSession, args) -> None:
+    from accessflow.sources import messages
+    from accessflow.streaming import jobs
+
+    records = messages.kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets)
+    trigger = {"processingTime": args.trigger}
+    query = jobs.start_access_log_ingest(records, args.table, args.quarantine, args.checkpoint, trigger, args.topic)
+    query.awaitTermination()
+
+
+def _compact(spark: SparkSession, args) -> None:
+    from accessflow.streaming import jobs
+
+    days = [tuple(int(x) for x in day.split("-")) for day in args.days]
+    jobs.compact_days(spark, args.table, days)
+
+
 def _substrings(spark: SparkSession, args) -> None:
     from accessflow.operators import text
 
@@ -82,13 +101,34 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="2 seconds")
 
+    p = jobs.add_parser("stream-ingest", help="load a topic of log lines as a stream")
+    p.add_argument("--bootstrap-servers", required=True)
+    p.add_argument("--topic", default="accesslog")
+    p.add_argument("--starting-offsets", default="latest")
+    p.add_argument("--table", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger", default="2 seconds")
+
+    p = jobs.add_parser("compact", help="fold closed days of a streamed access log")
+    p.add_argument("--table", required=True)
+    p.add_argument("--days", nargs="+", required=True, help="YYYY-MM-DD ...")
+
     p = jobs.add_parser("substrings", help="lines containing each substring")
     p.add_argument("--text", required=True)
     p.add_argument("--needles", nargs="+", default=["a", "b"])
 
     args = parser.parse_args(argv)
     spark = session.configure(SparkSession.builder.appName(f"accessflow-{args.job}").getOrCreate())
-    {"ingest": _ingest, "rollup": _rollup, "wordcount": _wordcount, "substrings": _substrings}[args.job](spark, args)
+    run = {
+        "ingest": _ingest,
+        "rollup": _rollup,
+        "wordcount": _wordcount,
+        "stream-ingest": _stream_ingest,
+        "compact": _compact,
+        "substrings": _substrings,
+    }
+    run[args.job](spark, args)
 
 
 if __name__ == "__main__":
