@@ -50,6 +50,7 @@ PERCENTILE_COLUMNS = [
     "perc5",
     "perc1",
 ]
+"""Columns of the stored rollup, one per percentile level, highest level first."""
 STANDARD_LEVELS = [100.0, 99.9, 99.5, 99.0, 95.0, 75.0, 50.0, 25.0, 5.0, 1.0]
 """Percentile levels of the stored rollup, in the order of PERCENTILE_COLUMNS."""
 

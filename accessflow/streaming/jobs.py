@@ -32,9 +32,12 @@ from accessflow.streaming.sinks import changelog_sink, latest_values, upsert_sin
 
 DAY = ["year", "month", "day"]
 BATCH_INTERVAL = "2 seconds"
+"""Length of one batch of the word count: the original job's micro-batch interval."""
 DEFAULT_TRIGGER = {"processingTime": BATCH_INTERVAL}
 ACCESS_TOPIC = "accesslog"
+"""Topic that carries gateway log lines."""
 FEEDBACK_TOPIC = "feedback"
+"""Topic of free-text feedback messages."""
 RECORD_IDENTITY = ("record_topic", "partition", "offset")
 """Columns that identify a record (its topic renamed apart from the log's own topic)."""
 STATE_WATERMARK = "10 minutes"
