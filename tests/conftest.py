@@ -39,6 +39,15 @@ def spark():
     yield session
 
 
+def odd_folder(data_dir: str) -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys, kept
+    beside the scale folders; tests that need it skip when it is not there."""
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return folder
+
+
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)

@@ -5,7 +5,7 @@ import pytest
 
 from accessflow.plans import jobs, jobs_sql
 from accessflow.streaming import runs, runs_sql
-from tests.conftest import duck_for, rows_of, sql_rows
+from tests.conftest import duck_for, odd_folder, rows_of, sql_rows
 
 BATCH = [
     "log_marker_filter", "log_parse_fields", "log_time_buckets", "log_trace_keys", "log_rejects",
@@ -28,12 +28,12 @@ STREAMS = [
     "stream_hourly_request_counts", "stream_hourly_latency_percentiles", "stream_user_agent_hourly",
     "stream_access_log_compaction",
 ]
-FOLDERS = ["sf0.001", "../odd"]
+FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request, data_dir):
-    return f"{data_dir}/sf0.001" if request.param == "sf0.001" else f"{data_dir}/odd"
+    return f"{data_dir}/sf0.001" if request.param == "sf0.001" else odd_folder(data_dir)
 
 
 @pytest.mark.parametrize("name", BATCH + STREAMS)

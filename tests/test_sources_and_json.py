@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from accessflow.operators import traffic
 from accessflow.schemas import ACCESS_LOG, ACCESS_LOG_COLUMNS
 from accessflow.sources import files, tables
+from tests.conftest import odd_folder
 
 
 def test_text_file_lines_numbers_every_line(spark, scratch):
@@ -30,7 +31,7 @@ def test_text_file_lines_numbers_every_line(spark, scratch):
 
 
 def test_json_rows_round_trip(spark, data_dir):
-    log = tables.read_table(spark, f"{data_dir}/odd", "access_log")
+    log = tables.read_table(spark, odd_folder(data_dir), "access_log")
     rendered = traffic.to_json_rows(log)
     parsed = rendered.select(
         F.from_json("json", ACCESS_LOG, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSX"}).alias("r")
