@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessflow import session
-from accessflow.llm.exchange import Cells, answer_lists, joined_answers, key_lists, owners
+from accessflow.llm.exchange import LISTS, Cells, answer_lists, joined_answers, key_lists, owners
 
 MARKED = "id long, row long, text_sha256 string, suspect string"
 
@@ -62,7 +62,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     with Cells(rows, "exact-dedup") as cells:
         lists = cells.table().select("cell", "fingerprint").groupBy("cell").applyInArrow(
-            _fingerprints(owners(spark)), "owner int, cell long, keys binary, vals binary"
+            _fingerprints(owners(spark)), LISTS
         )
         answers = answer_lists(lists, "u1", _repeated)
         marked = session.materialized(

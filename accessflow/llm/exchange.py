@@ -30,6 +30,7 @@ CELLS_PER_TASK = 4
 
 LISTS = "owner int, cell long, keys binary, vals binary"
 ANSWERS = "cell long, owner int, answer binary"
+SUMMARY = -1
 
 
 def encode_sorted(keys: np.ndarray) -> bytes:
@@ -79,7 +80,7 @@ def owners(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def key_lists(cell: int, keys: np.ndarray, values: np.ndarray | None, n_owners: int) -> pa.Table:
+def key_lists(cell: int, keys: np.ndarray, values: np.ndarray, n_owners: int) -> pa.Table:
     """Cut a cell's sorted distinct keys into one coded list per owner."""
     owner = ((keys >> np.uint64(32)) * np.uint64(n_owners)) >> np.uint64(32)
     cuts = np.searchsorted(owner, np.arange(n_owners + 1))
@@ -89,30 +90,36 @@ def key_lists(cell: int, keys: np.ndarray, values: np.ndarray | None, n_owners:
         "owner": pa.array(filled, pa.int32()),
         "cell": pa.array([cell] * len(filled), pa.int64()),
         "keys": pa.array([encode_sorted(keys[a:b]) for a, b in spans], pa.binary()),
-        "vals": pa.array([None if values is None else values[a:b].tobytes() for a, b in spans], pa.binary()),
+        "vals": pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()),
     })
 
 
 def answer_lists(
-    lists: DataFrame, value_type: str | None, merge: Callable[[np.ndarray, np.ndarray | None], np.ndarray]
+    lists: DataFrame,
+    value_type: str,
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    summary: Callable[[np.ndarray, np.ndarray], bytes] | None = None,
 ) -> DataFrame:
     """Merge all lists of each owner and answer them.
 
     ``merge(slots, values)`` gets, for every received key, the number of its distinct key
-    (0, 1, ...) and its value, and returns one answer for each distinct key."""
+    (0, 1, ...) and its value, and returns one answer for each distinct key.
+    ``summary(keys, answers)``, if given, adds one row per owner with the cell ``SUMMARY``."""
 
     def reply(table: pa.Table) -> pa.Table:
         sent = [decode_sorted(x) for x in table["keys"].to_pylist()]
-        values = None
-        if value_type:
-            values = np.concatenate([np.frombuffer(x, value_type) for x in table["vals"].to_pylist()])
-        _, slots = np.unique(np.concatenate(sent), return_inverse=True)
-        answers = merge(slots, values)[slots]
-        parts = np.split(answers, np.cumsum([len(x) for x in sent])[:-1])
+        values = np.concatenate([np.frombuffer(x, value_type) for x in table["vals"].to_pylist()])
+        keys, slots = np.unique(np.concatenate(sent), return_inverse=True)
+        merged = merge(slots, values)
+        parts = [x.tobytes() for x in np.split(merged[slots], np.cumsum([len(x) for x in sent])[:-1])]
+        cells, owner = table["cell"].to_pylist(), table["owner"][0].as_py()
+        if summary:
+            cells.append(SUMMARY)
+            parts.append(summary(keys, merged))
         return pa.table({
-            "cell": table["cell"].cast(pa.int64()),
-            "owner": table["owner"].cast(pa.int32()),
-            "answer": pa.array([x.tobytes() for x in parts], pa.binary()),
+            "cell": pa.array(cells, pa.int64()),
+            "owner": pa.array([owner] * len(cells), pa.int32()),
+            "answer": pa.array(parts, pa.binary()),
         })
 
     return lists.groupBy("owner").applyInArrow(reply, ANSWERS)

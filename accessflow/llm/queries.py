@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessflow import session
-from accessflow.llm import bpe, exact_dedup, language_id, token_files, warc
+from accessflow.llm import bpe, decontaminate, exact_dedup, language_id, ngram_model, substring_dedup, token_files, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,25 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
         "token-file-list",
     )
     return token_files.read_tokens(files, with_tokens=False).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document has."""
+    cleaned = substring_dedup.remove_repeats(table(spark, folder, "documents"))
+    return cleaned.select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a model of six folds of seven."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scores = ngram_model.score_texts(docs, ~held_out).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", F.coalesce(fold("doc_id", 7) == 2, F.lit(False)).alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document contains."""
+    found = decontaminate.find_items(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", (F.size("benchmark_items") > 0).alias("contaminated"), "benchmark_items")

@@ -177,7 +177,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 with shared_files.open_stream(path) as stream:
                     yield from _record_batches(read_records(stream), payloads)
 
-    return archives.select("path").repartition("path").mapInArrow(run, schema)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path").repartition(tasks, "path").mapInArrow(run, schema)
 
 
 _TYPES = {
