@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from accessflow import session
 
-CELLS_PER_TASK = 4
+CELLS_PER_TASK = 8
+"""Parts that a task's rows are written in; a cell is held in memory as a whole."""
+OWNERS_PER_PARTITION = 2
 
 LISTS = "owner int, cell long, keys binary, vals binary"
 ANSWERS = "cell long, owner int, answer binary"
@@ -76,8 +78,8 @@ def decode_sorted(coded: bytes) -> np.ndarray:
 
 
 def owners(spark: SparkSession) -> int:
-    """How many owners share the key space: as many as there are shuffle partitions."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many owners share the key space; it grows with the shuffle partitions."""
+    return OWNERS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def key_lists(cell: int, keys: np.ndarray, values: np.ndarray, n_owners: int) -> pa.Table:
@@ -141,7 +143,8 @@ class Cells:
         self.name = f"cells_{uuid.uuid4().hex}"
         part = F.monotonically_increasing_id() % CELLS_PER_TASK
         cells = rows.withColumn("cell", F.spark_partition_id().cast("long") * CELLS_PER_TASK + part)
-        cells.write.bucketBy(owners(self.spark), "cell").option("path", self.path).saveAsTable(self.name)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cells.write.bucketBy(buckets, "cell").option("path", self.path).saveAsTable(self.name)
 
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
