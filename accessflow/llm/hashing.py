@@ -125,3 +125,10 @@ def blocks(column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES
         ends = np.flatnonzero(word[1:-1] & (~word[2:] | inner[1:])) + 1
         yield Block(at, raw, cuts, span_hashes(table[raw], starts, ends), starts, ends, np.searchsorted(starts, cuts))
         at = to
+
+
+def byte_hashes(block: Block, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` bytes from each of the given positions of a block."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    return span_hashes(_BYTE[block.data], starts, starts + size)

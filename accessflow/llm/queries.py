@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessflow import session
-from accessflow.llm import bpe, decontaminate, exact_dedup, language_id, ngram_model, substring_dedup, token_files, warc
+from accessflow.llm import (
+    bpe, byte_repeats, decontaminate, exact_dedup, language_id, ngram_join, ngram_model, substring_dedup, token_files, warc,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +91,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items every document contains."""
     found = decontaminate.find_items(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     return found.select("doc_id", (F.size("benchmark_items") > 0).alias("contaminated"), "benchmark_items")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 90 percent of their three-word shingles."""
+    found = ngram_join.link_similar(table(spark, folder, "documents"), words=3, percent=90)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 400 bytes and more that occur more than once."""
+    cleaned = byte_repeats.remove_repeated_bytes(table(spark, folder, "documents"))
+    return cleaned.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
