@@ -44,6 +44,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 JSON_WHITESPACE = " \t\r\n"
@@ -51,6 +52,8 @@ SECOND_VALUE_HINT = r"\}\s*\S"
 """A closing brace before the end of the line.  A flat log object has only its final
 one; nested objects, braces inside strings and second values all show this."""
 
+FRACTION_USER_ID = r'("user_id"\s*:\s*)(-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])'
+
 REASONS = ["malformed_json", "missing_time", "empty_time", "bad_number"]
 """Reject reasons, in the order they are tested; a line gets the first that applies."""
 
@@ -60,8 +63,13 @@ def has_marker(value: Column) -> Column:
 
 
 def parse_raw(value: Column) -> Column:
-    """from_json into RAW_SCHEMA: a struct of texts plus the corrupt-record slot."""
-    return F.from_json(value, RAW_SCHEMA, JSON_OPTIONS)
+    """from_json into RAW_SCHEMA: a struct of texts plus the corrupt-record slot.
+
+    A user id written with a fraction or exponent is quoted first: the parser would read
+    it as a double, which is not exact above 2**53."""
+    quoted = F.regexp_replace(value, FRACTION_USER_ID, '$1"$2"')
+    exact = F.when(value.rlike(FRACTION_USER_ID), quoted).otherwise(value)
+    return F.from_json(exact, RAW_SCHEMA, JSON_OPTIONS)
 
 
 def is_single_object(value: Column, corrupt: Column) -> Column:

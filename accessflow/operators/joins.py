@@ -1,28 +1,17 @@
-"""Joins against a small table whose size is checked before it is broadcast."""
+"""Joins against a lookup table that must be computed once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from accessflow import session
 
-BROADCAST_MAX_ROWS = 2_000_000
-"""Largest lookup table broadcast to every executor (rows of a few longs each)."""
 
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join ``rows`` with ``lookup`` on ``keys``.
 
-    The lookup is checkpointed to the shared checkpoint folder (so it is computed once
-    and survives lost executors), counted, and broadcast only when it has at most
-    ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``); a larger one is joined with an
-    ordinary shuffle join."""
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    session.shared_root(lookup.sparkSession)
-    fixed = lookup.checkpoint(eager=True)
-    if fixed.count() <= limit:
-        return rows.join(F.broadcast(fixed), list(keys))
-    return rows.join(fixed, list(keys))
+    The lookup is written to the shared folder first, so it is computed once and survives
+    lost executors.  Spark then knows its size in bytes and picks the join."""
+    return rows.join(session.materialized(lookup, "lookup"), list(keys))

@@ -57,10 +57,12 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_distinct_words(lines: DataFrame, lg_k: int = 16) -> DataFrame:
-    """Distinct tokens estimated with an HLL sketch (lg_k = 16: about 0.4 % error)."""
+    """Distinct tokens estimated with an HLL sketch (lg_k = 16: about 0.4 % error).
+
+    The sketch skips empty strings, so it is fed hashes: the empty token is a word."""
     words = lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
     return words.agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("word"), lg_k)), F.lit(0))
         .cast("bigint")
         .alias("words")
     )

@@ -54,7 +54,7 @@ def _access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gateway_log(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spread_for_cpu(tables.read_table(_prepared(spark), folder, tables.GATEWAY_LOG))
+    return tables.read_table(_prepared(spark), folder, tables.GATEWAY_LOG)
 
 
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:

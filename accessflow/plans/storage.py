@@ -19,10 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_TOUCHED_PARTITIONS = 200_000
-"""Upper bound on partition values a single write may touch; they are planned as a
-literal partition filter so the merge reads only those partitions."""
-
 
 def filesystem(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` and the path as a Hadoop Path."""
@@ -37,9 +33,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds data files.  Markers of finished jobs do not count: many
+    clusters do not write them."""
     fs, jpath = filesystem(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
-    return bool(fs.exists(jpath)) and bool(fs.exists(marker))
+    if not fs.exists(jpath):
+        return False
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -87,13 +90,7 @@ def partition_filter(values: Iterable[tuple], partition_cols: Sequence[str]):
 
 def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> list[tuple]:
     """Distinct partition values of ``df`` (partition metadata, not data rows)."""
-    distinct = df.select(*partition_cols).distinct()
-    rows = distinct.limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(
-            f"a write touching more than {MAX_TOUCHED_PARTITIONS} partitions must be split"
-        )
-    return [tuple(r) for r in rows]
+    return [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], rank_col: str = "_rank") -> DataFrame:
@@ -129,7 +126,8 @@ def upsert(
     incoming = rows.select(*columns)
     if not is_table(spark, path):
         first = latest_per_key(incoming.withColumn("_rank", F.lit(0)), key)
-        write_new(first, path, partition_cols, mode="overwrite")
+        # Replaces the partitions of these rows only, whatever the folder holds.
+        overwrite_partitions(first, path, partition_cols)
         return
     touched = touched_partitions(incoming, partition_cols)
     if not touched:

@@ -37,7 +37,7 @@ def shared_import(
     source = table_path(folder, name)
     parts = "-".join(partition_cols)
     dest = f"{session.shared_root(spark)}/accessflow-imports/{_signature(spark, source)}/{name}-by-{parts}"
-    if storage.is_table(spark, dest):
+    if storage.exists(spark, dest):
         return dest
     staging = f"{dest}.staging-{uuid.uuid4().hex[:12]}"
     storage.snapshot(spark, read_table(spark, folder, name), staging, partition_cols)

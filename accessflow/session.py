@@ -38,9 +38,8 @@ def shared_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_DIR} to a folder every executor can reach before running jobs"
         )
     root = tempfile.mkdtemp(prefix="accessflow-")
-    spark.conf.set(CHECKPOINT_DIR, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

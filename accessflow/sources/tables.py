@@ -31,16 +31,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a known table with its declared schema (no inference)."""
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy row work (JSON decoding).
-
-    A table stored as one small file is one scan task, so its decode would run on one
-    core.  Only when the input has fewer partitions than the cluster's default
-    parallelism is it redistributed round-robin; a large input already arrives in many
-    splits and is left alone, so this never adds a shuffle at scale."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -28,7 +28,7 @@ from accessflow.schemas import (
     STREAM_REJECTS,
     USER_AGENT_HOURLY,
 )
-from accessflow.streaming.sinks import changelog_sink, latest_values, upsert_sink
+from accessflow.streaming.sinks import changelog_sink, latest_values, load_number, upsert_sink
 
 DAY = ["year", "month", "day"]
 BATCH_INTERVAL = "2 seconds"
@@ -95,7 +95,7 @@ HOURLY_PERCENTILES = T.StructType(
 def _start(frame: DataFrame, checkpoint: str, sink, trigger: dict | None, mode: str = "update") -> StreamingQuery:
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
-    return writer.foreachBatch(sink).start()
+    return writer.foreachBatch(lambda batch, number: sink(batch, load_number(batch, checkpoint, number))).start()
 
 
 def batch_start(ts: F.Column) -> F.Column:
@@ -368,6 +368,17 @@ def start_user_agent_hourly(
     return _start(totals, checkpoint, sink, trigger)
 
 
+WINDOW_COUNTS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+"""Request counts by window, stored by the window's day."""
+
+
 def start_late_window_request_counts(
     records: DataFrame,
     path: str,
@@ -376,13 +387,11 @@ def start_late_window_request_counts(
     window: str = "10 minutes",
     watermark: str = "30 minutes",
 ) -> StreamingQuery:
-    """Event-time request counts per window of the request time (append mode).
+    """Event-time request counts per window of the request time.
 
-    The watermark trails the latest request time seen by ``watermark``.  Each window is
-    written once, when the watermark passes its end.  A record whose window ended
-    before the watermark of the previous batch is dropped as late; Spark judges late
-    records by the previous batch's watermark, so a record is dropped once the
-    watermark has stood past it for a whole batch."""
+    Each batch rewrites the windows that it changed, so the newest windows are there
+    too.  The watermark trails the latest request time seen by ``watermark``; a record
+    whose window ended before the watermark of the previous batch is dropped as late."""
     rows = loaded_records(records).where(F.col("time").isNotNull())
     counts = (
         rows.withWatermark("time", watermark)
@@ -392,8 +401,9 @@ def start_late_window_request_counts(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "requests",
+            F.to_date("window.start").alias("day"),
         )
     )
-    writer = counts.writeStream.format("parquet").outputMode("append")
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
-    return writer.start(path)
+    sink = upsert_sink(path, WINDOW_COUNTS, ["window_start"], ["day"])
+    storage.create_if_absent(records.sparkSession, path, WINDOW_COUNTS, ["day"])
+    return _start(counts, checkpoint, sink, trigger, mode="update")

@@ -243,4 +243,5 @@ def stream_late_window_request_counts(spark: SparkSession, folder: str) -> DataF
         spark,
         folder,
     )
-    return spark.read.parquet(f"{run}/windows").select("window_start", "window_end", "requests")
+    windows = storage.read(spark, f"{run}/windows", jobs.WINDOW_COUNTS)
+    return windows.select("window_start", "window_end", "requests")

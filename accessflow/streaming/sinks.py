@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -12,6 +14,16 @@ from pyspark.sql import types as T
 from accessflow.plans import storage
 
 
+def load_number(batch: DataFrame, checkpoint: str, number: int) -> int:
+    """A number for a micro-batch that no other checkpoint's batches have.
+
+    Batches count from 0 for every new checkpoint.  The id that Spark keeps in the
+    checkpoint goes in front, so that a replay gets the same number again, while a second
+    load into the same table does not replace the first one's rows."""
+    kept = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
+    return (zlib.crc32(json.loads(kept)["id"].encode()) >> 2) << 32 | number
+
+
 def upsert_sink(
     path: str,
     schema: T.StructType,

@@ -256,3 +256,26 @@ def test_time_rules_match_python(spark, texts):
         bucket, instant = expected_time(text)
         assert (row["year"], row["month"], row["day"], row["hour"]) == bucket, text
         assert row["time"] == instant, text
+
+
+def test_values_that_only_look_right(spark):
+    # Made-up lines: not-a-number, a time with a final newline, a numeric time, an exact id.
+    values = [
+        '{"type":"webaccess","time":"2026-03-01T05:41:05Z","x":NaN}',
+        '{"type":"webaccess","time":"2026-03-01T05:41:05Z\\n"}',
+        '{"type":"webaccess","time":20260301}',
+        '{"type":"webaccess","time":"2026-03-01T05:41:05Z","user_id":9007199254740993.0}',
+    ]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file_name string, line_no bigint, value string")
+    decoded = ingest.decode(lines)
+    rows = {r["line_no"]: r for r in decoded.collect()}
+    assert rows[0]["reason"] == "malformed_json"
+    assert rows[1]["year"] == 0 and rows[1]["time"] is None
+    assert rows[3]["user_id"] == 9007199254740993
+    assert sorted(r["line_no"] for r in ingest.time_buckets(decoded).collect()) == [1, 3]
+
+
+def test_the_empty_token_is_a_distinct_word(spark):
+    from accessflow.operators import text
+
+    assert text.approx_distinct_words(spark.createDataFrame([("",), ("a b",)], "value string")).first()[0] == 3

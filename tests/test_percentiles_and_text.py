@@ -118,16 +118,19 @@ def test_positions_within_split_hot_group(spark):
     assert got == expected
 
 
-def test_positions_without_broadcast_match(spark, monkeypatch):
+def test_positions_without_broadcast_match(spark):
     from pyspark.sql import functions as F
 
-    from accessflow.operators import joins
     from accessflow.operators.positions import positions_within
 
     rows = [("g", i % 13, f"t{i:03d}") for i in range(200)]
     df = spark.createDataFrame(rows, "g string, v int, t string")
     order = [F.col("v").desc(), F.col("t")]
     broadcast = sorted(tuple(r) for r in positions_within(df, ["g"], order).collect())
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
-    unhinted = positions_within(df, ["g"], order)
-    assert sorted(tuple(r) for r in unhinted.collect()) == broadcast
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(tuple(r) for r in positions_within(df, ["g"], order).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert shuffled == broadcast

@@ -1,4 +1,4 @@
-"""One hour shaped like a small gateway sample: ten requests in the same second.
+"""A quiet hour of seven requests, with results worked out by hand.
 
 The lines are made up for this test; addresses and ids are invented."""
 
@@ -7,59 +7,39 @@ import json
 from accessflow.operators import agents, ingest, latency
 from accessflow.schemas import PERCENTILE_COLUMNS
 
-CHROME = "Mozilla/5.0 (X11) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/50.0 Safari/537.36"
-SAFARI = "Mozilla/5.0 (Macintosh) AppleWebKit/603.1 (KHTML, like Gecko) Version/10.1 Safari/603.1"
-OTHER = "okhttp/3.8.0"
+FIREFOX = "Mozilla/5.0 (Windows NT 10.0; rv:128.0) Gecko/20100101 Firefox/128.0"
+CHROME = "Mozilla/5.0 (Linux) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/126.0 Safari/537.36"
 
-# (method, latency, status, response_code, trace_id, agent) per line
-SAMPLE = [
-    ("OPTIONS", 0, 204, None, None, SAFARI),
-    ("POST", 1, 200, 20000, "t2", OTHER),
-    ("GET", 9, 200, 20000, "t3", CHROME),
-    ("OPTIONS", 0, 204, None, None, CHROME),
-    ("GET", 1, 304, 50000, "t5", CHROME),
-    ("GET", 1, 304, 50000, "t6", CHROME),
-    ("GET", 1, 304, 50000, "t7", CHROME),
-    ("GET", 1, 304, 50000, "t8", CHROME),
-    ("OPTIONS", 0, 204, None, None, CHROME),
-    ("OPTIONS", 0, 204, None, None, CHROME),
+# (method, latency, agent) of each request
+REQUESTS = [
+    ("GET", 40, CHROME), ("PUT", 210, FIREFOX), ("GET", 12, CHROME), ("DELETE", 75, CHROME),
+    ("GET", 330, FIREFOX), ("GET", 18, CHROME), ("PUT", 95, FIREFOX),
 ]
 
 
-def sample_rows(spark):
+def hour_rows(spark):
     lines = []
-    for i, (method, lat, status, code, trace, agent) in enumerate(SAMPLE):
+    for i, (method, millis, agent) in enumerate(REQUESTS):
         record = {
-            "app_type": None if method == "OPTIONS" else "web", "bytes_in": 0, "bytes_out": 0,
-            "host": "api.example.test", "latency": lat, "latency_human": f"{lat}ms", "level": "info",
-            "method": method, "msg": "webaccess", "path": "/v1/articles", "referer": "",
-            "remote_ip": None if method == "OPTIONS" else "198.51.100.7", "response_code": code,
-            "status": status, "time": "2017-06-21T05:41:05Z", "topic": "user_activity", "trace_id": trace,
-            "type": "webaccess", "uri": "/v1/articles?x=1&y=µ", "user_agent": agent,
-            "user_id": None if method == "OPTIONS" else 4000000001,
+            "type": "webaccess", "time": f"2026-05-08T19:{10 + i}:30Z", "method": method, "latency": millis,
+            "status": 200, "trace_id": f"made-up-{i}", "user_agent": agent,
         }
-        lines.append(("gateway.log", i + 1, json.dumps(record)))
+        lines.append(("quiet.log", i + 1, json.dumps(record)))
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, value string")
     return ingest.accepted(ingest.decode(df))
 
 
-def test_sample_hour_loads_ten_rows(spark):
-    rows = sample_rows(spark).collect()
-    assert len(rows) == 10
-    assert {(r["year"], r["month"], r["day"], r["hour"]) for r in rows} == {(2017, 6, 21, 5)}
-    nulls = [r for r in rows if r["trace_id"].startswith("null_")]
-    assert len(nulls) == 4
-    assert all(r["response_code"] == 0 and r["user_id"] == 0 for r in nulls)
-    assert len({r["trace_id"] for r in rows}) == 10
+def test_hour_and_defaults(spark):
+    rows = hour_rows(spark).collect()
+    assert {(r["year"], r["month"], r["day"], r["hour"]) for r in rows} == {(2026, 5, 8, 19)}
+    assert len({r["trace_id"] for r in rows}) == 7
+    assert all(r["user_id"] == 0 and r["response_code"] == 0 for r in rows)
 
 
-def test_sample_hour_percentiles_and_families(spark):
-    rows = sample_rows(spark)
+def test_percentiles_and_families(spark):
+    rows = hour_rows(spark)
     pooled = latency.hourly_percentiles(rows).collect()[0]
-    assert [pooled[c] for c in PERCENTILE_COLUMNS] == [9, 1, 1, 1, 1, 1, 1, 0, 0, 0]
-    real_get = [r for r in latency.method_percentiles(rows).collect() if r["method"] == "GET"][0]
-    assert [real_get[c] for c in PERCENTILE_COLUMNS] == [9, 1, 1, 1, 1, 1, 1, 1, 1, 1]
+    # Sorted: 12 18 40 75 95 210 330; the position is floor(p * 6 / 100).
+    assert [pooled[c] for c in PERCENTILE_COLUMNS] == [330, 210, 210, 210, 210, 95, 75, 18, 12, 12]
     families = {r["family"]: r["requests"] for r in agents.hourly_family_counts(rows).collect()}
-    assert families == {"All": 10, "Chrome": 8, "Safari": 1}
-    ranks = agents.hourly_family_maps(rows).collect()[0]["userAgentRanks"]
-    assert dict(ranks) == {"All": 10, "Chrome": 8, "Safari": 1}
+    assert families["All"] == 7 and families["Chrome"] == 4

@@ -9,8 +9,8 @@ from accessflow.plans import ingest as ingest_job
 from accessflow.plans import storage
 from accessflow.schemas import ACCESS_LOG, BUCKET, MONTH, USER_AGENT_HOURLY
 
-SEED = {"Safari": 1000000, "Chrome": 10000000, "All": 20000000}
-SEED_HOURS = [(2017, 10, 4, 1), (2017, 11, 1, 1), (2018, 1, 1, 1), (2018, 2, 1, 1)]
+SEED = {"Firefox": 37, "Edge": 12, "All": 61}
+SEED_HOURS = [(2025, 10, 9, 14), (2025, 12, 24, 3), (2026, 1, 17, 22), (2026, 4, 30, 7)]
 
 
 def entries(spark, path):
@@ -36,7 +36,7 @@ def test_upsert_replaces_whole_map_and_keeps_other_hours(spark, scratch):
     before = files_under(path)
 
     storage.upsert(
-        spark, agents.literal_maps(spark, [(2017, 10, 4, 1, {"All": 3})]), path, USER_AGENT_HOURLY, BUCKET, MONTH
+        spark, agents.literal_maps(spark, [(2025, 10, 9, 14, {"All": 3})]), path, USER_AGENT_HOURLY, BUCKET, MONTH
     )
     table = storage.read(spark, path, USER_AGENT_HOURLY)
     assert table.count() == 4
@@ -46,7 +46,7 @@ def test_upsert_replaces_whole_map_and_keeps_other_hours(spark, scratch):
     assert all(after.get(p) == t for p, t in untouched.items())
 
     storage.upsert(
-        spark, agents.literal_maps(spark, [(2017, 10, 4, 2, {"All": 1})]), path, USER_AGENT_HOURLY, BUCKET, MONTH
+        spark, agents.literal_maps(spark, [(2025, 10, 9, 15, {"All": 1})]), path, USER_AGENT_HOURLY, BUCKET, MONTH
     )
     assert storage.read(spark, path, USER_AGENT_HOURLY).count() == 5
 
@@ -91,3 +91,11 @@ def test_backfill_empties_chosen_hours_without_rows(spark, scratch):
     assert counts == {(2026, 3, 1, 0): 2, (2026, 3, 2, 0): 1}
     kept = {p: t for p, t in before.items() if "day=2" in p}
     assert kept and all(files_under(table).get(p) == t for p, t in kept.items())
+
+
+def test_upsert_keeps_rows_of_a_table_without_success_marker(spark, scratch):
+    path = f"{scratch}/unmarked"
+    storage.upsert(spark, agents.literal_maps(spark, [h + (SEED,) for h in SEED_HOURS]), path, USER_AGENT_HOURLY, BUCKET, MONTH)
+    assert not os.path.exists(f"{path}/_SUCCESS")
+    storage.upsert(spark, agents.literal_maps(spark, [(2026, 1, 17, 23, SEED)]), path, USER_AGENT_HOURLY, BUCKET, MONTH)
+    assert storage.read(spark, path, USER_AGENT_HOURLY).count() == 5
