@@ -18,6 +18,10 @@ _AMBIGUOUS = re.compile("[\x1c-\x1f]")
 
 REMEMBERED = 700_000
 """Pieces kept in a worker's memory before it starts afresh."""
+MARK = "\x01"
+"""A word of its own between new pieces that are encoded in one call."""
+TOGETHER = 50
+"""New pieces in one call."""
 
 
 def load_tokenizer(path: str):
@@ -41,24 +45,35 @@ class PieceIds:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        blank, word, spaced, mark = self.direct(["\n ", "a", "\n a", MARK])
+        self.mark = np.frombuffer(mark, "<u4")
+        self.drops_space = not blank and word == spaced and len(self.mark) == 1
+        self.split = str.split if self.drops_space else PIECE.findall
 
     def direct(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, straight from the tokenizer."""
-        return [id_bytes(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces: many in one call, between marks, if white space has no ids."""
+        marked = [x for x in new if MARK in x] if self.drops_space else new
+        self.known.update(zip(marked, self.direct(marked)))
+        plain = [x for x in new if MARK not in x] if self.drops_space else []
+        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        for group, coded in zip(groups, self.direct([f" {MARK} ".join(g) for g in groups])):
+            ends = 4 * np.flatnonzero(np.frombuffer(coded, "<u4") == self.mark)
+            bounds = [-4, *ends.tolist(), len(coded)]
+            self.known.update((x, coded[a + 4 : b]) for x, a, b in zip(group, bounds, bounds[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, from its pieces; new pieces are encoded together."""
-        split = [None if _AMBIGUOUS.search(t) else PIECE.findall(t) for t in texts]
-        found = [None if p is None else list(map(self.known.get, p)) for p in split]
-        new = {x for p, f in zip(split, found) if p and None in f for x, ids in zip(p, f) if ids is None}
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-            fresh = list(new)
-            coded = dict(zip(fresh, self.direct(fresh)))
-            self.known.update(coded)
-            found = [f and [coded[x] if ids is None else ids for x, ids in zip(p, f)] for p, f in zip(split, found)]
-        return [self.direct([t])[0] if f is None else b"".join(f) for t, f in zip(texts, found)]
+        split = [None if _AMBIGUOUS.search(t) else self.split(t) for t in texts]
+        new = {x for p in split if p for x in p} - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = {x for p in split if p for x in p}
+        self._learn(list(new))
+        return [self.direct([t])[0] if p is None else b"".join(map(self.known.__getitem__, p)) for t, p in zip(texts, split)]
 
 
 _loaded: dict[str, PieceIds] = {}
