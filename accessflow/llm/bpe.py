@@ -3,21 +3,27 @@
 Texts are cut after white-space boundaries whose preceding bytes have a rolling hash with
 its low bits zero.  The cuts depend on nearby content only, so a passage that many
 documents share gives the same chunks in all of them, and each is encoded once per
-worker.  Chunks are then joined: the pieces on both sides of a join are encoded together,
-and where the result differs from the two chunks' own ids, the chunks are encoded as one
-and the next join is tried, until all joins agree."""
+worker.  Chunks are then joined: the words on both sides of a join are encoded together,
+and where the result differs from the two words' own ids, the chunks are encoded as one
+and the next join is tried, until all joins agree.
+
+Tokenizer files are those of the tokenizers library.  Their vocabulary is handed to
+tiktoken, which gives the same ids in a quarter of the time."""
 
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessflow.llm.pieces import PIECE, PieceIds, piece_ids
+from accessflow.llm.pieces import id_bytes, load_tokenizer
 
 CHUNK_BITS = 6
 """One boundary in 2**CHUNK_BITS ends a chunk: chunks of about 64 words."""
@@ -28,6 +34,10 @@ CHUNK_MEMORY = 32 << 20
 ROWS = 200
 """Texts decoded at a time."""
 
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+"""How byte-level tokenizers split a text into words before any bytes are merged."""
+_FIRST_WORD = re.compile(r"\s*\S*")
+
 _spaces = np.zeros(256, bool)
 _spaces[[0x20, 0x0A]] = True
 
@@ -49,25 +59,56 @@ def chunk_texts(text: str) -> list[str]:
     return [raw[a:b].decode() for a, b in zip(bounds, bounds[1:])]
 
 
+def shown_bytes() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it is
+    visible in Latin-1, else the next one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
+class ByteLevelIds:
+    """Ids of texts under a byte-level BPE file, as little-endian unsigned 32-bit bytes."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or spec["normalizer"] or merged != sorted(merged):
+            raise ValueError(f"not a byte-level tokenizer with ids in the order of merges: {path}")
+        byte = shown_bytes()
+        self.path = path
+        self.coding = tiktoken.Encoding(
+            path, pat_str=WORDS,
+            mergeable_ranks={bytes(byte[c] for c in token): i for token, i in vocabulary.items()},
+            special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]},
+        )
+
+    def encode(self, text: str) -> bytes:
+        try:
+            return self.coding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            # Its pattern gives up on a million blanks in a row; the other library's does not.
+            return id_bytes(load_tokenizer(self.path).encode(text, add_special_tokens=False).ids)
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk; chunks and joins seen before are not encoded again."""
 
-    def __init__(self, pieces: PieceIds):
-        self.pieces = pieces
+    def __init__(self, whole: ByteLevelIds):
+        self.whole = whole
         self.known: dict[str, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
         self.size = 0
 
     def _learn(self, cut: list[list[str]]) -> None:
         """Encode the chunks and try the joins that are new in these texts."""
-        new = list({c for chunks in cut for c in chunks} - self.known.keys())
-        for chunk, ids in zip(new, self.pieces.encode(new)):
-            self.known[chunk] = ids
+        for chunk in {c for chunks in cut for c in chunks} - self.known.keys():
+            self.known[chunk] = ids = self.whole.encode(chunk)
             self.size += 2 * len(chunk) + len(ids)
-        seams = list({_seam(a, b) for chunks in cut for a, b in zip(chunks, chunks[1:])} - self.joins.keys())
-        together = self.pieces.direct([a + b for a, b in seams])
-        tails, heads = (self.pieces.encode([s[side] for s in seams]) for side in (0, 1))
-        self.joins.update((s, t == a + b) for s, t, a, b in zip(seams, together, tails, heads))
+        for seam in {_seam(a, b) for chunks in cut for a, b in zip(chunks, chunks[1:])} - self.joins.keys():
+            self.joins[seam] = self.whole.encode("".join(seam)) == b"".join(map(self.whole.encode, seam))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit bytes."""
@@ -89,13 +130,13 @@ class ChunkEncoder:
                 ids.append(self.known[chunk])
             else:
                 done[-1] += chunk
-                ids[-1] = self.pieces.direct([done[-1]])[0]
+                ids[-1] = self.whole.encode(done[-1])
         return b"".join(ids)
 
 
 def _seam(left: str, right: str) -> tuple[str, str]:
-    """The last piece before a join and the first one after it."""
-    return left[max(left.rfind(" "), left.rfind("\n"), 0):], PIECE.match(right)[0]
+    """The last word before a join and the first one after it."""
+    return left[max(left.rfind(" "), left.rfind("\n"), 0):], _FIRST_WORD.match(right)[0]
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -103,7 +144,7 @@ _encoders: dict[str, ChunkEncoder] = {}
 
 def chunk_encoder(path: str) -> ChunkEncoder:
     if path not in _encoders:
-        _encoders[path] = ChunkEncoder(piece_ids(path))
+        _encoders[path] = ChunkEncoder(ByteLevelIds(path))
     return _encoders[path]
 
 
@@ -126,7 +167,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", column
                 ids = np.frombuffer(b"".join(coded), "<u4").astype(np.int32)
                 bounds = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
                 array = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))
-                decoded = encoder.pieces.tokenizer.decode_batch(array.to_pylist(), skip_special_tokens=False)
+                decoded = [encoder.whole.coding.decode(i) for i in array.to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in kept), array, pa.array(decoded, pa.string())], [*kept, "ids", "decoded"]
                 )

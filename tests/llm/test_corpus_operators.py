@@ -13,6 +13,7 @@ from accessflow.llm import (
     bpe, byte_repeats, decontaminate, exact_dedup, exchange, language_id, ngram_join, ngram_model, simple8b,
     substring_dedup, token_files, warc,
 )
+from accessflow.llm.pieces import load_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, id string, cell int"
 
@@ -165,13 +166,13 @@ def test_archives_round_trip(spark, scratch):
 def test_tokens_equal_the_tokenizer(docs, empty, scratch):
     folder = os.environ["TOKENIZER_DIR"]
     path = os.path.join(folder, "byte_bpe_50k.json")
-    tokenizer = bpe.piece_ids(path).tokenizer
+    tokenizer = load_tokenizer(path)
     for r in bpe.encode_texts(docs, path, columns=["doc_id", "text"]).collect():
         assert r["ids"] == tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["decoded"] == (r["text"] or "")
     assert bpe.encode_texts(empty, path).count() == 0
     path = os.path.join(folder, "word_bpe_49k.json")
-    tokenizer = bpe.piece_ids(path).tokenizer
+    tokenizer = load_tokenizer(path)
     files = session.materialized(token_files.write_tokens(docs, f"{scratch}/tokens", path, 2), "files")
     rows = token_files.read_tokens(files).orderBy("start").collect()
     texts = docs.orderBy(F.col("doc_id").asc_nulls_first(), F.coalesce("text", F.lit(""))).collect()
