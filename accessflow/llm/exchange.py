@@ -82,8 +82,10 @@ def owners(spark: SparkSession) -> int:
     return OWNERS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def key_lists(cell: int, keys: np.ndarray, values: np.ndarray, n_owners: int) -> pa.Table:
-    """Cut a cell's sorted distinct keys into one coded list per owner."""
+def key_lists(cell: int, keys: np.ndarray, values: np.ndarray, n_owners: int, spare_bits: int = 0) -> pa.Table:
+    """Cut a cell's sorted distinct keys into one coded list per owner.
+
+    ``spare_bits`` low bits, zero in every key, are not sent."""
     owner = ((keys >> np.uint64(32)) * np.uint64(n_owners)) >> np.uint64(32)
     cuts = np.searchsorted(owner, np.arange(n_owners + 1))
     filled = np.flatnonzero(np.diff(cuts))
@@ -91,7 +93,7 @@ def key_lists(cell: int, keys: np.ndarray, values: np.ndarray, n_owners: int) ->
     return pa.table({
         "owner": pa.array(filled, pa.int32()),
         "cell": pa.array([cell] * len(filled), pa.int64()),
-        "keys": pa.array([encode_sorted(keys[a:b]) for a, b in spans], pa.binary()),
+        "keys": pa.array([encode_sorted(keys[a:b] >> np.uint64(spare_bits)) for a, b in spans], pa.binary()),
         "vals": pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()),
     })
 
@@ -133,23 +135,21 @@ def joined_answers(table: pa.Table, value_type: str) -> np.ndarray:
     return np.concatenate([np.frombuffer(x, value_type) for _, x in rows] or [np.zeros(0, value_type)])
 
 
-class Cells:
-    """Rows written once, bucketed by cell, so that reading or joining them by cell needs
+class Bucketed:
+    """Rows written once, bucketed by a column, so that reading or joining them by it needs
     no shuffle.  Use as a context manager: the written copy is removed at the end."""
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, column: str, label: str):
         self.spark = rows.sparkSession
-        self.path = session.new_run_dir(self.spark, f"{label}-cells")
-        self.name = f"cells_{uuid.uuid4().hex}"
-        part = F.monotonically_increasing_id() % CELLS_PER_TASK
-        cells = rows.withColumn("cell", F.spark_partition_id().cast("long") * CELLS_PER_TASK + part)
+        self.path = session.new_run_dir(self.spark, label)
+        self.name = f"bucketed_{uuid.uuid4().hex}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        cells.write.bucketBy(buckets, "cell").option("path", self.path).saveAsTable(self.name)
+        rows.write.bucketBy(buckets, column).option("path", self.path).saveAsTable(self.name)
 
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def __enter__(self) -> Cells:
+    def __enter__(self) -> Bucketed:
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -157,6 +157,40 @@ class Cells:
         remove_run_dir(self.spark, self.path)
 
 
+class Cells(Bucketed):
+    """Rows bucketed by ``cell``: the rows of one task, in a few parts."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        part = F.monotonically_increasing_id() % CELLS_PER_TASK
+        cells = rows.withColumn("cell", F.spark_partition_id().cast("long") * CELLS_PER_TASK + part)
+        super().__init__(cells, "cell", f"{label}-cells")
+
+
+class Scratch:
+    """Tables that a job writes for itself.  Use as a context manager: they are removed at
+    the end, so a result must be written before."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialized(self, df: DataFrame, label: str) -> DataFrame:
+        """Write a table and read it back, like ``session.materialized``."""
+        self.paths.append(session.new_run_dir(self.spark, label))
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+
+    def clear(self) -> None:
+        while self.paths:
+            remove_run_dir(self.spark, self.paths.pop())
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
+
 def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``session.new_run_dir`` named earlier in this run."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -25,13 +25,16 @@ from pyspark.sql.window import Window
 
 from accessflow import session
 from accessflow.llm.components import smallest_reachable
-from accessflow.llm.exchange import LISTS, Cells, answer_lists, joined_answers, key_lists, owners
+from accessflow.llm.exchange import LISTS, Bucketed, Cells, Scratch, answer_lists, joined_answers, key_lists, owners
 from accessflow.llm.hashing import blocks, mix, span_hashes
 
 FREQUENT_CLASS = 10
 """N-grams of more than 2**FREQUENT_CLASS documents are indexed in pairs."""
 PIVOT_GROWTH = 4
 """Each round compares this many times more pivots of the entries not settled yet."""
+SPARE_BITS = 16
+"""Bits of an n-gram's hash left out when documents are counted.  N-grams that share the
+others are counted together, which can only put both in a more frequent class."""
 NO_ID = np.iinfo(np.int64).max
 
 SETS = "id long, size long, node long, label long, grams array<long>, keys array<long>"
@@ -91,14 +94,19 @@ def _representatives(table: pa.Table, answers: pa.Table, nodes: np.ndarray) -> t
     return labels, stands
 
 
+def _counted(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The n-grams of some rows as they are counted, one after the other."""
+    return np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in rows)]) & ~np.uint64((1 << SPARE_BITS) - 1)
+
+
 def _send_grams(words: int, n_owners: int):
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         nodes, sets = _nodes(table, words)
         _, stands = _representatives(table, answers, nodes)
-        grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in np.flatnonzero(stands))]))
+        grams = np.sort(_counted(sets, np.flatnonzero(stands)))
         heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
         counts = np.diff(heads, append=len(grams)).astype("<u4")
-        return key_lists(table["cell"][0].as_py(), grams[heads], counts, n_owners)
+        return key_lists(table["cell"][0].as_py(), grams[heads], counts, n_owners, SPARE_BITS)
 
     return send
 
@@ -125,8 +133,7 @@ def _describe(words: int, percent: int):
         nodes, sets = _nodes(table, words)
         labels, stands = _representatives(table, both.filter(pa.array(kind == 0)), nodes)
         rows = np.flatnonzero(stands)
-        all_grams = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in rows)])
-        _, slots = np.unique(all_grams, return_inverse=True)
+        _, slots = np.unique(_counted(sets, rows), return_inverse=True)
         classes = joined_answers(both.filter(pa.array(kind == 1)), "u1")[slots]
         grams: list = [None] * len(sets)
         keys: list = [None] * len(sets)
@@ -146,16 +153,21 @@ def _describe(words: int, percent: int):
     return describe
 
 
-def _components(sets: DataFrame, percent: int) -> DataFrame:
+def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Compare the members of index entries until none spans two components."""
-    indexed = sets.where("keys is not null").dropDuplicates(["node"])
-    place = Window.partitionBy("key").orderBy("node")
-    entries = session.materialized(
-        indexed.select("node", "size", F.explode("keys").alias("key")).withColumn("place", F.row_number().over(place) - 1),
-        "ngram-index",
+    indexed = sets.where("keys is not null")
+    by_node = indexed.select("node", "size", "grams").repartition("node")
+    with Bucketed(by_node, "node", "ngram-sets") as grams:
+        return _connected(indexed, grams.table(), percent, scratch)
+
+
+def _connected(indexed: DataFrame, grams: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    order = Window.partitionBy("key").orderBy("node")
+    placed = indexed.select("node", "size", F.explode("keys").alias("key")).select(
+        "*", (F.row_number().over(order) - 1).alias("place"), F.lead("node").over(order).alias("next")
     )
-    grams = session.materialized(indexed.select("node", "size", "grams"), "ngram-sets")
-    labels = session.materialized(indexed.select("node", "label"), "ngram-labels")
+    entries = scratch.materialized(placed.where("place > 0 or next is not null").drop("next"), "ngram-index")
+    labels = scratch.materialized(indexed.select("node", "label").distinct(), "ngram-labels")
     first, last = 0, 1
     while True:
         members = entries.join(labels, "node")
@@ -171,7 +183,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
         )
         sides = [grams.select(F.col("node").alias(k), F.col("size").alias(f"n_{k}"), F.col("grams").alias(f"g_{k}")) for k in "ab"]
         common = F.size(F.array_intersect("g_a", "g_b"))
-        links = session.materialized(
+        links = scratch.materialized(
             pairs.join(sides[0], "a").join(sides[1], "b")
             .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"),
             "ngram-links",
@@ -181,18 +193,20 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
             ends = links.join(labels.withColumnRenamed("node", "a").withColumnRenamed("label", "la"), "a").join(
                 labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b"
             )
-            between = session.materialized(ends.select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct(), "component-links")
+            between = scratch.materialized(ends.select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct(), "component-links")
             groups = between.select(F.col("a").alias("node")).union(between.select("b")).distinct()
             merged = smallest_reachable(groups.withColumn("label", F.col("node")), between)
-            labels = session.materialized(
+            labels = scratch.materialized(
                 labels.join(merged.select(F.col("node").alias("label"), F.col("label").alias("low")), "label", "left")
                 .select("node", F.coalesce("low", "label").alias("label")),
                 "ngram-labels",
             )
-        open_entries = entries.join(labels, "node").groupBy("key").agg(
+        unsettled = entries.join(labels, "node").groupBy("key").agg(
             F.max("place").alias("top"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        if open_entries.where((F.col("top") > last) & (F.col("low") < F.col("high"))).isEmpty():
+        ).where((F.col("top") > last) & (F.col("low") < F.col("high")))
+        # Components only grow, so an entry within one of them is done for good.
+        entries = scratch.materialized(entries.join(unsettled, "key", "left_semi"), "ngram-index")
+        if entries.isEmpty():
             return labels
         first, last = last, last * PIVOT_GROWTH + 1
 
@@ -210,19 +224,23 @@ def link_similar(
         raise ValueError("the similarity must be over 50 and at most 100 percent")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     n = owners(docs.sparkSession)
-    with Cells(rows, "ngram-join") as cells:
-        grouped = lambda: cells.table().groupBy("cell")
-        nodes = session.materialized(
-            answer_lists(grouped().applyInArrow(_send_nodes(words, n), LISTS), "<i8", _least), "ngram-nodes"
-        )
-        lists = grouped().cogroup(nodes.groupBy("cell")).applyInArrow(_send_grams(words, n), LISTS)
-        classes = session.materialized(answer_lists(lists, "<u4", _frequency_class), "ngram-classes")
-        both = nodes.withColumn("kind", F.lit(0)).unionByName(classes.withColumn("kind", F.lit(1)))
-        sets = session.materialized(
-            grouped().cogroup(both.groupBy("cell")).applyInArrow(_describe(words, percent), SETS), "ngram-described"
+    with Scratch(docs.sparkSession) as scratch:
+        with Cells(rows, "ngram-join") as cells, Scratch(docs.sparkSession) as answers:
+            grouped = lambda: cells.table().groupBy("cell")
+            nodes = answers.materialized(
+                answer_lists(grouped().applyInArrow(_send_nodes(words, n), LISTS), "<i8", _least), "ngram-nodes"
+            )
+            lists = grouped().cogroup(nodes.groupBy("cell")).applyInArrow(_send_grams(words, n), LISTS)
+            classes = answers.materialized(answer_lists(lists, "<u4", _frequency_class), "ngram-classes")
+            both = nodes.withColumn("kind", F.lit(0)).unionByName(classes.withColumn("kind", F.lit(1)))
+            sets = scratch.materialized(
+                grouped().cogroup(both.groupBy("cell")).applyInArrow(_describe(words, percent), SETS), "ngram-described"
+            )
+        found = _components(sets, percent, scratch).withColumnRenamed("label", "component")
+        component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.coalesce("component", "label"))
+        return session.materialized(
+            sets.join(found, "node", "left").select(
+                "id", F.col("size").alias("n_shingles"), F.nullif(component, F.lit(NO_ID)).alias("component_id")
+            ),
+            "similar-texts",
         )
-    found = _components(sets, percent).withColumnRenamed("label", "component")
-    component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.coalesce("component", "label"))
-    return sets.join(found, "node", "left").select(
-        "id", F.col("size").alias("n_shingles"), F.nullif(component, F.lit(NO_ID)).alias("component_id")
-    )
