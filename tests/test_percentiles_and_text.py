@@ -42,10 +42,10 @@ def test_method_is_a_label_not_a_filter(spark):
 
 
 def test_custom_level_multiplies_first(spark):
-    values = list(range(1, 4))
-    rows = latency.custom_level_percentiles(hour_of(spark, values), [33.3]).collect()
-    index = math.floor(33.3 * (len(values) - 1) / 100.0)
-    assert rows[0]["latency"] == sorted(values)[index]
+    values = list(range(1001))
+    level = next(n / 10 for n in range(1, 1000) if math.floor(n / 10 * 1000 / 100) != math.floor(n / 10 / 100 * 1000))
+    rows = latency.custom_level_percentiles(hour_of(spark, values), [level]).collect()
+    assert rows[0]["latency"] == math.floor(level * 1000 / 100)
 
 
 @settings(max_examples=15, deadline=None)
