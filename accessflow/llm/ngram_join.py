@@ -10,7 +10,9 @@ are not indexed at all, which leaves little but true near copies.
 Documents with equal sets are one node.  Within an index entry, members are compared with
 a few pivots first, and only members that are still in different components are compared
 further, so a large group of near copies costs about one comparison each, and no link
-between components is missed."""
+between components is missed.  Where an n-gram stands in a set's order bounds the size of
+the sets it can lead to; members out of each other's reach are never compared, so variants
+just under the threshold cost nothing either."""
 
 from __future__ import annotations
 
@@ -37,7 +39,7 @@ SPARE_BITS = 16
 others are counted together, which can only put both in a more frequent class."""
 NO_ID = np.iinfo(np.int64).max
 
-SETS = "id long, size long, node long, label long, grams array<long>, keys array<long>"
+SETS = "id long, size long, node long, label long, grams array<long>, keys array<long>, reaches array<long>"
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -116,15 +118,25 @@ def _frequency_class(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.bincount(slots, counts))).astype(np.uint8)
 
 
-def index_keys(grams: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of a set whose n-grams have the given frequency classes."""
-    length = len(grams) - -(-percent * len(grams) // 100) + 2
-    order = np.lexsort((grams, classes))[:length]
+def index_keys(grams: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of a set whose n-grams have the given frequency classes, and for each
+    the size of the largest set that it can lead to.
+
+    If an n-gram is the first that two sets share, all before it are missing in the other
+    set.  The further back it stands, the smaller the other set must be to be similar."""
+    size = len(grams)
+    order = np.lexsort((grams, classes))[: size - -(-percent * size // 100) + 2]
     grams, classes = grams[order], classes[order]
-    frequent = grams[classes > FREQUENT_CLASS]
-    pairs = np.array([*combinations(range(len(frequent)), 2)], np.int64).reshape(-1, 2)
-    low, high = np.minimum(*frequent[pairs.T]), np.maximum(*frequent[pairs.T])
-    return np.unique(np.concatenate([grams[(classes > 0) & (classes <= FREQUENT_CLASS)], mix(low + mix(high))]))
+    single = np.flatnonzero((classes > 0) & (classes <= FREQUENT_CLASS))
+    frequent = np.flatnonzero(classes > FREQUENT_CLASS)
+    first, second = frequent[np.array([*combinations(range(len(frequent)), 2)], np.int64).reshape(-1, 2).T]
+    low, high = np.minimum(grams[first], grams[second]), np.maximum(grams[first], grams[second])
+    keys = np.concatenate([grams[single], mix(low + mix(high))])
+    # A pair is found by its second n-gram, of which one place is due to the first.
+    missing = np.concatenate([single, second - 1])
+    reaches = (100 + percent) * (size - missing) // percent - size
+    possible = 100 * reaches >= percent * size
+    return keys[possible], reaches[possible]
 
 
 def _describe(words: int, percent: int):
@@ -137,17 +149,19 @@ def _describe(words: int, percent: int):
         classes = joined_answers(both.filter(pa.array(kind == 1)), "u1")[slots]
         grams: list = [None] * len(sets)
         keys: list = [None] * len(sets)
+        reaches: list = [None] * len(sets)
         at = 0
         for i in rows:
             mine = classes[at : at + len(sets[i])]
             at += len(sets[i])
-            found = index_keys(sets[i], mine, percent)
+            found, reach = index_keys(sets[i], mine, percent)
             if len(found):
-                grams[i], keys[i] = sets[i].view(np.int64), found.view(np.int64)
+                grams[i], keys[i], reaches[i] = sets[i].view(np.int64), found.view(np.int64), reach
         return pa.table({
             "id": table["id"].cast(pa.int64()), "size": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array(nodes.view(np.int64)), "label": pa.array(labels),
             "grams": pa.array(grams, pa.list_(pa.int64())), "keys": pa.array(keys, pa.list_(pa.int64())),
+            "reaches": pa.array(reaches, pa.list_(pa.int64())),
         })
 
     return describe
@@ -162,20 +176,24 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
 
 def _connected(indexed: DataFrame, grams: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    order = Window.partitionBy("key").orderBy("node")
-    placed = indexed.select("node", "size", F.explode("keys").alias("key")).select(
-        "*", (F.row_number().over(order) - 1).alias("place"), F.lead("node").over(order).alias("next")
+    # Sets with few n-grams of their own reach furthest and link most others: they go first.
+    entry = Window.partitionBy("key")
+    order = entry.orderBy(F.desc("reach"), "node")
+    placed = indexed.selectExpr("node", "size", "inline(arrays_zip(keys, reaches)) as (key, reach)").select(
+        "*", (F.row_number().over(order) - 1).alias("place"),
+        F.lead("reach").over(order).alias("next"), F.min("size").over(entry).alias("least"),
     )
-    entries = scratch.materialized(placed.where("place > 0 or next is not null").drop("next"), "ngram-index")
+    within_reach = "reach >= least and (place > 0 or next >= least)"
+    entries = scratch.materialized(placed.where(within_reach).drop("next", "least"), "ngram-index")
     labels = scratch.materialized(indexed.select("node", "label").distinct(), "ngram-labels")
     first, last = 0, 1
     while True:
         members = entries.join(labels, "node")
         pivots = members.where((F.col("place") >= first) & (F.col("place") < last)).select(
             "key", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"),
-            F.col("place").alias("pivot_place"), F.col("label").alias("pivot_label"),
+            F.col("place").alias("pivot_place"), F.col("label").alias("pivot_label"), F.col("reach").alias("pivot_reach"),
         )
-        alike = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
+        alike = (F.col("size") <= F.col("pivot_reach")) & (F.col("pivot_size") <= F.col("reach"))
         pairs = (
             members.join(pivots, "key").where(F.col("place") > F.col("pivot_place"))
             .where((F.col("label") != F.col("pivot_label")) & alike)

@@ -98,6 +98,23 @@ def test_similar_texts(docs, empty):
     assert ngram_join.link_similar(empty).count() == 0
 
 
+def test_similar_sets_meet_in_the_index():
+    rng = np.random.default_rng(5)
+    classes = rng.integers(1, 15, 4000).astype(np.uint8)
+    linked = 0
+    for _ in range(1500):
+        percent = int(rng.choice([60, 80, 90]))
+        whole = rng.choice(4000, rng.integers(2, 120), replace=False)
+        a, b = (np.unique(rng.permutation(whole)[rng.integers(0, 1 + len(whole) // 8) :]) for _ in range(2))
+        common = len(np.intersect1d(a, b))
+        if 100 * common < percent * (len(a) + len(b) - common) or len(a) < 2 or len(b) < 2:
+            continue
+        linked += 1
+        found = [dict(zip(*(x.tolist() for x in ngram_join.index_keys(s.astype(np.uint64), classes[s], percent)))) for s in (a, b)]
+        assert any(found[0][k] >= len(b) and found[1][k] >= len(a) for k in found[0].keys() & found[1].keys())
+    assert linked > 300
+
+
 def test_repeated_passages(docs, empty):
     texts = [(r["doc_id"] if r["doc_id"] is not None else 10**9, words(r["text"])) for r in docs.collect()]
     first = {}
