@@ -92,6 +92,27 @@ def method_percentiles(log: DataFrame) -> DataFrame:
     return lower_percentiles(log, BUCKET + ["method"])
 
 
+def audit(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare stored per-method percentiles with those of the log, key by key.
+
+    ``state`` is ``missing`` (not stored), ``orphaned`` (no requests), ``current`` or
+    ``stale``; a stored null equals nothing.  ``requests`` counts the log's rows."""
+    key = BUCKET + ["method"]
+    computed = lower_percentiles(log, key, count_name="requests").where(F.col("method").isNotNull())
+    computed = computed.select(*key, F.struct(*PERCENTILE_COLUMNS).alias("fresh"), "requests")
+    held = stored.select(*key, F.struct(*PERCENTILE_COLUMNS).alias("held"))
+    same = F.lit(True)
+    for name in PERCENTILE_COLUMNS:
+        same = same & F.coalesce(F.col("fresh")[name] == F.col("held")[name], F.lit(False))
+    state = (
+        F.when(F.col("held").isNull(), "missing").when(F.col("fresh").isNull(), "orphaned")
+        .when(same, "current").otherwise("stale")
+    )
+    return computed.join(held, key, "full").select(
+        *key, state.alias("state"), F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
+    )
+
+
 def path_percentiles(log: DataFrame) -> DataFrame:
     """Per hour bucket and path, with the group's request count."""
     out = lower_percentiles(log, BUCKET + ["path"], count_name="requests")

@@ -114,16 +114,20 @@ def approx_distinct_users_per_hour(log: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def hour_scan(log: DataFrame, year: int, month: int, day: int, hour: int) -> DataFrame:
-    """One hour of the stored log, every column but app_type.  The equality predicate
-    on all four partition columns lets a partitioned table read one directory."""
-    cond = (
+def one_hour(log: DataFrame, year: int, month: int, day: int, hour: int) -> DataFrame:
+    """The rows of one hour bucket.  Plain equality on all four columns lets a table
+    partitioned by them read one directory, and any other skip row groups."""
+    return log.where(
         (F.col("year") == year)
         & (F.col("month") == month)
         & (F.col("day") == day)
         & (F.col("hour") == hour)
     )
-    return log.where(cond).select(*[c for c in ACCESS_LOG_COLUMNS if c != "app_type"])
+
+
+def hour_scan(log: DataFrame, year: int, month: int, day: int, hour: int) -> DataFrame:
+    """One hour of the stored log, every column but app_type."""
+    return one_hour(log, year, month, day, hour).select(*[c for c in ACCESS_LOG_COLUMNS if c != "app_type"])
 
 
 def newest_first(log: DataFrame) -> DataFrame:
@@ -150,12 +154,15 @@ def reload_copies_removed(log: DataFrame) -> DataFrame:
     A single aggregation over the 21 other columns plus the suffix-free trace id (the
     grouping treats nulls as equal), keeping ``min(trace_id)``."""
     others = [c for c in ACCESS_LOG_COLUMNS if c != "trace_id"]
-    grouped = log.groupBy(*others, keys.trace_base(F.col("trace_id")).alias("_base")).agg(
-        F.min("trace_id").alias("trace_id"), F.count(F.lit(1)).alias("_copies")
-    )
-    return grouped
+    return log.groupBy(*others, keys.trace_base(F.col("trace_id")).alias("_base")).agg(
+        F.min("trace_id").alias("trace_id")
+    ).select(*ACCESS_LOG_COLUMNS)
+
 
+def duplicated_hours(log: DataFrame) -> DataFrame:
+    """Hour buckets that may contain a reloaded copy: two rows with the same hash.
 
-def duplicated_hours(grouped: DataFrame) -> DataFrame:
-    """Hour buckets that contain at least one reloaded copy."""
-    return grouped.where(F.col("_copies") > 1).select(*BUCKET).distinct()
+    Rows travel as hashes.  Different rows with equal hashes only name an hour too many."""
+    others = [c for c in ACCESS_LOG_COLUMNS if c != "trace_id"]
+    row = F.xxhash64(*others, keys.trace_base(F.col("trace_id"))).alias("_row")
+    return log.groupBy(*BUCKET, row).count().where("count > 1").select(*BUCKET).distinct()

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accessflow import session
-from accessflow.operators import agents, ingest, jsoncols, latency, text, traffic
+from accessflow.operators import agents, ingest, jsoncols, latency, text, traffic, visits
 from accessflow.plans import ingest as ingest_job
 from accessflow.plans import storage, warehouse
 from accessflow.schemas import (
     ACCESS_LOG,
+    ACCESS_LOG_KEY,
     BUCKET,
     MONTH,
     PERCENTILE_KEY,
@@ -34,6 +35,8 @@ ROLLUP_MONTH = (2026, 2)
 """The month the month-reading jobs list."""
 CUSTOM_LEVELS = (33.3, 66.6, 90.0, 99.99)
 TOP_PATHS = 10
+SESSION_GAP_MINUTES = 30
+"""A pause of this length ends a visit."""
 TOP_WORDS = 20
 BACKFILL_HOURS = [(2026, 3, d, h) for d in (1, 2) for h in range(24)]
 """The hours the backfill reloads: all of 1 and 2 March 2026."""
@@ -61,6 +64,11 @@ def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(_prepared(spark), folder, tables.TEXT_LINES)
 
 
+def _with_hours(stored: DataFrame, changed: DataFrame, hours: list[tuple]) -> DataFrame:
+    """The stored log, with the given hours taken from ``changed``."""
+    return changed.unionByName(stored.where(~storage.partition_filter(hours, BUCKET)).select(*changed.columns))
+
+
 def _loaded(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the load job makes from the raw gateway lines (not stored)."""
     return ingest.accepted(ingest.decode(_gateway_log(spark, folder)))
@@ -129,21 +137,25 @@ def access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_log_ingest_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the loaded gateway rows into a working copy of the stored access log."""
-    spark = _prepared(spark)
-    run = session.new_run_dir(spark, "access_log_ingest_merge")
-    table = warehouse.working_copy(spark, folder, tables.ACCESS_LOG, BUCKET, run)
+    """Merge the loaded gateway rows into the stored access log by key.  Only the hours
+    that rows were loaded for are written; the others are read where they are."""
+    run = session.new_run_dir(_prepared(spark), "access_log_ingest_merge")
+    table = f"{run}/access_log"
     ingest_job.load_lines(spark, _gateway_log(spark, folder), table, f"{run}/access_log_rejects")
-    return storage.read(spark, table, ACCESS_LOG)
+    hours = storage.touched_partitions(storage.read(spark, table, ACCESS_LOG), BUCKET)
+    stored = _access_log(spark, folder)
+    older = stored.where(storage.partition_filter(hours, BUCKET))
+    storage.add_missing(spark, older, table, ACCESS_LOG, ACCESS_LOG_KEY, BUCKET)
+    return _with_hours(stored, storage.read(spark, table, ACCESS_LOG), hours)
 
 
 def access_log_hour_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace 1-2 March 2026 of a working copy of the access log with reloaded rows."""
-    spark = _prepared(spark)
-    run = session.new_run_dir(spark, "access_log_hour_backfill")
-    table = warehouse.working_copy(spark, folder, tables.ACCESS_LOG, BUCKET, run)
+    """The access log with 1 and 2 March 2026 reloaded from raw lines; only those hours
+    are written."""
+    table = f'{session.new_run_dir(_prepared(spark), "access_log_hour_backfill")}/access_log'
+    storage.create_if_absent(spark, table, ACCESS_LOG, BUCKET)
     ingest_job.backfill_hours(spark, _gateway_log(spark, folder), table, BACKFILL_HOURS)
-    return storage.read(spark, table, ACCESS_LOG)
+    return _with_hours(_access_log(spark, folder), storage.read(spark, table, ACCESS_LOG), BACKFILL_HOURS)
 
 
 # ---- stored access log ----------------------------------------------------------------
@@ -179,6 +191,16 @@ def user_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.user_request_counts(_access_log(spark, folder))
 
 
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known user's visits: requests with less than 30 minutes between them."""
+    return visits.sessions(_access_log(spark, folder), SESSION_GAP_MINUTES)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users first seen on a day are active again on each later day."""
+    return visits.retention(_access_log(spark, folder))
+
+
 def top_paths_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most requested paths of every hour, ties by path."""
     return traffic.top_paths_per_hour(_access_log(spark, folder), TOP_PATHS)
@@ -195,10 +217,9 @@ def approx_distinct_users_per_hour(spark: SparkSession, folder: str) -> DataFram
 
 
 def access_log_hour_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One hour of the hour-partitioned access log; the scan reads one partition."""
-    spark = _prepared(spark)
-    log = warehouse.read_import(spark, folder, tables.ACCESS_LOG, BUCKET)
-    return traffic.hour_scan(log, *SCAN_HOUR)
+    """One hour of the access log, read in place: the filter reaches the scan, which skips
+    other partitions or row groups."""
+    return traffic.hour_scan(_access_log(spark, folder), *SCAN_HOUR)
 
 
 def access_log_newest_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,21 +233,14 @@ def access_log_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_log_reload_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop reloaded copies from a working copy of the access log, rewriting only the
-    hours that hold copies."""
-    spark = _prepared(spark)
-    run = session.new_run_dir(spark, "access_log_reload_dedup")
-    table = warehouse.working_copy(spark, folder, tables.ACCESS_LOG, BUCKET, run)
-    stored = storage.read(spark, table, ACCESS_LOG)
-    grouped = traffic.reload_copies_removed(stored).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hours = storage.touched_partitions(traffic.duplicated_hours(grouped), BUCKET)
-        if hours:
-            cleaned = grouped.where(storage.partition_filter(hours, BUCKET)).select(*ACCESS_LOG.fieldNames())
-            storage.overwrite_partitions(cleaned, table, BUCKET)
-    finally:
-        grouped.unpersist()
-    return storage.read(spark, table, ACCESS_LOG)
+    """The access log without reloaded copies.  Only the hours that hold copies are
+    written; the others are read where they are."""
+    table = f'{session.new_run_dir(_prepared(spark), "access_log_reload_dedup")}/access_log'
+    stored = _access_log(spark, folder)
+    hours = storage.touched_partitions(traffic.duplicated_hours(stored), BUCKET)
+    cleaned = traffic.reload_copies_removed(stored.where(storage.partition_filter(hours, BUCKET)))
+    storage.write_new(cleaned, table, BUCKET)
+    return _with_hours(stored, storage.read(spark, table, ACCESS_LOG), hours)
 
 
 # ---- latency percentiles --------------------------------------------------------------
@@ -295,12 +309,11 @@ def latency_sorted_positions(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_latency_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of one stored hour, upserted into a working copy of the rollup table.
 
-    Reads one partition of the hour-partitioned log; the rollup table is partitioned by
-    month and only that month is rewritten.  Returns the computed row."""
+    Reads that hour of the log in place; the rollup table is partitioned by month and
+    only that month is rewritten.  Returns the computed row."""
     spark = _prepared(spark)
     run = session.new_run_dir(spark, "hourly_latency_rollup")
-    log = warehouse.read_import(spark, folder, tables.ACCESS_LOG, BUCKET)
-    hour = log.where(storage.partition_filter([SCAN_HOUR], BUCKET))
+    hour = traffic.one_hour(_access_log(spark, folder), *SCAN_HOUR)
     row = latency.hourly_percentiles(hour, ROLLUP_LABEL).persist()
     try:
         rollup = warehouse.working_copy(spark, folder, tables.RESPONSE_TIME_PERCENTILE, MONTH, run)
@@ -327,6 +340,12 @@ def percentile_rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read(spark, rollup, RESPONSE_TIME_PERCENTILE)
 
 
+def percentile_rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored hourly percentiles are missing, out of date or without requests."""
+    stored = tables.read_table(_prepared(spark), folder, tables.RESPONSE_TIME_PERCENTILE)
+    return latency.audit(_access_log(spark, folder), stored)
+
+
 def rollup_month_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     """One month of the stored rollup, newest hour first (reads one month partition)."""
     spark = _prepared(spark)

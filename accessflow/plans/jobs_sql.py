@@ -421,3 +421,35 @@ SELECT * FROM fresh WHERE year = 2026 AND month = 3 AND day IN (1, 2)
 UNION ALL
 SELECT * FROM access_log WHERE NOT (year = 2026 AND month = 3 AND day IN (1, 2))
 """
+
+USER_SESSIONS = """
+WITH marked AS (
+  SELECT user_id, time, path, coalesce(time - lag(time) OVER w >= INTERVAL 30 MINUTE, true)::int AS starts
+  FROM access_log WHERE user_id <> 0 AND time IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY time)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM marked),
+ends AS (SELECT *, min(time) OVER v AS s, max(time) OVER v AS e FROM numbered WINDOW v AS (PARTITION BY user_id, visit))
+SELECT user_id, s AS session_start, e AS session_end, count(*)::bigint AS requests,
+       min(path) FILTER (WHERE time = s) AS entry_path, min(path) FILTER (WHERE time = e) AS exit_path
+FROM ends GROUP BY user_id, visit, s, e
+"""
+
+USER_RETENTION = """
+WITH days AS (SELECT DISTINCT user_id, (time AT TIME ZONE 'UTC')::date AS day
+              FROM access_log WHERE user_id <> 0 AND time IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY ALL)
+SELECT first_day, (day - first_day)::int AS days_after, count(*)::bigint AS users
+FROM days JOIN firsts USING (user_id) GROUP BY ALL
+"""
+
+PERCENTILE_ROLLUP_AUDIT = f"""
+WITH fresh AS ({METHOD_LATENCY_PERCENTILES}),
+counts AS (SELECT year, month, day, hour, method, count(*)::bigint AS requests FROM access_log GROUP BY ALL)
+SELECT year, month, day, hour, method,
+       CASE WHEN s.perc IS NULL THEN 'missing' WHEN f.perc IS NULL THEN 'orphaned'
+            WHEN f.perc = s.perc AND NOT list_contains([x IS NULL for x in s.perc], true) THEN 'current' ELSE 'stale' END AS state,
+       coalesce(requests, 0)::bigint AS requests
+FROM (SELECT year, month, day, hour, method, [{", ".join(name for name, _ in LEVELS)}] AS perc FROM fresh WHERE method IS NOT NULL) f
+FULL JOIN (SELECT year, month, day, hour, method, [{", ".join(name for name, _ in LEVELS)}] AS perc FROM response_time_percentile) s
+  USING (year, month, day, hour, method)
+LEFT JOIN counts USING (year, month, day, hour, method)
+"""

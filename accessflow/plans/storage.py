@@ -140,6 +140,20 @@ def upsert(
     overwrite_partitions(merged, path, partition_cols)
 
 
+def add_missing(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    key: Sequence[str],
+    partition_cols: Sequence[str],
+) -> None:
+    """Append the rows whose key the table at ``path`` does not have yet."""
+    held = read(spark, path, schema).select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    write_new(rows.select(*schema.fieldNames()).join(held, same, "left_anti"), path, partition_cols, mode="append")
+
+
 def _catalog_name(path: str) -> str:
     return "accessflow_t_" + hashlib.md5(path.encode("utf-8")).hexdigest()[:16]
 
@@ -194,7 +208,8 @@ def replace_partitions(
     filled = set(touched_partitions(selected, partition_cols))
     if filled:
         overwrite_partitions(selected, path, partition_cols)
-    for values in chosen:
+    stored = read(spark, path, schema).where(partition_filter(chosen, partition_cols))
+    for values in touched_partitions(stored, partition_cols):
         if values not in filled:
             empty_partition(spark, path, schema, partition_cols, values)
 

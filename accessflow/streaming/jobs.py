@@ -6,7 +6,7 @@ Records have the columns topic, partition, offset, timestamp, key, value (text).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,14 @@ from accessflow.schemas import (
     STREAM_REJECTS,
     USER_AGENT_HOURLY,
 )
-from accessflow.streaming.sinks import changelog_sink, latest_values, load_number, upsert_sink
+from accessflow.streaming.sinks import (
+    BATCH_COLUMN,
+    counts_sink,
+    load_number,
+    stored_by_batch,
+    summed_counts,
+    upsert_sink,
+)
 
 DAY = ["year", "month", "day"]
 BATCH_INTERVAL = "2 seconds"
@@ -40,8 +47,6 @@ FEEDBACK_TOPIC = "feedback"
 """Topic of free-text feedback messages."""
 RECORD_IDENTITY = ("record_topic", "partition", "offset")
 """Columns that identify a record (its topic renamed apart from the log's own topic)."""
-STATE_WATERMARK = "10 minutes"
-"""How far append times may run out of order before a 2-second batch is closed."""
 
 WORDS = T.StructType(
     [
@@ -50,7 +55,7 @@ WORDS = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
-"""Per-batch word counts (the words table), kept as a changelog of updated counts."""
+"""Per-batch word counts (the words table), stored by the micro-batch that counted them."""
 TOPIC_WORDS = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -123,22 +128,21 @@ def words_of(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _count_words(*keys: str | F.Column) -> Callable[[DataFrame], DataFrame]:
+    return lambda words: words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def start_batch_word_counts(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per 2-second batch of append time, each word's count in that batch only."""
-    counts = (
-        words_of(records, "timestamp")
-        .withWatermark("timestamp", STATE_WATERMARK)
-        .groupBy(batch_start(F.col("timestamp")).alias("batch_start"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    return _start(counts, checkpoint, changelog_sink(path, WORDS), trigger)
+    count = _count_words(batch_start(F.col("timestamp")).alias("batch_start"))
+    return _start(words_of(records, "timestamp"), checkpoint, counts_sink(path, WORDS, count), trigger)
 
 
 def batch_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """The words table: each (batch, word) with its count in that batch."""
-    return latest_values(spark, path, WORDS, ["batch_start", "word"])
+    return summed_counts(spark, path, WORDS, ["batch_start", "word"])
 
 
 def latest_word_counts(batch_counts: DataFrame) -> DataFrame:
@@ -151,53 +155,35 @@ def latest_word_counts(batch_counts: DataFrame) -> DataFrame:
 def start_total_word_counts(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running total per word over all batches.
-
-    The state store keeps the totals; each batch logs the totals it changed (see
-    ``changelog_sink``) and ``total_word_counts`` reads the current value per word."""
-    totals = words_of(records).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(totals, checkpoint, changelog_sink(path, TOTAL_WORDS), trigger)
+    """Words over all batches, stored per batch and added up by ``total_word_counts``."""
+    return _start(words_of(records), checkpoint, counts_sink(path, TOTAL_WORDS, _count_words()), trigger)
 
 
 def total_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    return latest_values(spark, path, TOTAL_WORDS, ["word"])
+    return summed_counts(spark, path, TOTAL_WORDS, ["word"])
 
 
 def start_topic_word_counts(
     records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running total per topic and word, logged like ``start_total_word_counts``."""
-    totals = words_of(records, "topic").groupBy("topic", "word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(totals, checkpoint, changelog_sink(path, TOPIC_WORDS), trigger)
+    """Words per topic over all batches, stored like ``start_total_word_counts``."""
+    return _start(words_of(records, "topic"), checkpoint, counts_sink(path, TOPIC_WORDS, _count_words("topic")), trigger)
 
 
 def topic_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    return latest_values(spark, path, TOPIC_WORDS, ["topic", "word"])
+    return summed_counts(spark, path, TOPIC_WORDS, ["topic", "word"])
 
 
 def start_windowed_word_counts(
-    records: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    window: str = "1 minute",
-    watermark: str | None = None,
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, window: str = "1 minute"
 ) -> StreamingQuery:
-    """Word counts per tumbling window of append time.
-
-    Without ``watermark`` no record is ever late, and window state is kept for good;
-    a long-running deployment should pass one to bound the state."""
-    words = words_of(records, "timestamp")
-    if watermark:
-        words = words.withWatermark("timestamp", watermark)
-    counts = words.groupBy(F.window("timestamp", window).start.alias("window_start"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return _start(counts, checkpoint, changelog_sink(path, WINDOW_WORDS), trigger)
+    """Word counts per tumbling window of append time."""
+    count = _count_words(F.window("timestamp", window).start.alias("window_start"))
+    return _start(words_of(records, "timestamp"), checkpoint, counts_sink(path, WINDOW_WORDS, count), trigger)
 
 
 def windowed_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    return latest_values(spark, path, WINDOW_WORDS, ["window_start", "word"])
+    return summed_counts(spark, path, WINDOW_WORDS, ["window_start", "word"])
 
 
 def start_batch_substring_counts(
@@ -208,30 +194,70 @@ def start_batch_substring_counts(
     needles: Sequence[str] = ("a", "b"),
 ) -> StreamingQuery:
     a, b = needles
-    counts = (
-        records.withWatermark("timestamp", STATE_WATERMARK)
-        .groupBy(batch_start(F.col("timestamp")).alias("batch_start"))
-        .agg(
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(batch_start(F.col("timestamp")).alias("batch_start")).agg(
             F.count("value").alias("messages"),
             F.count_if(F.col("value").contains(a)).alias("with_a"),
             F.count_if(F.col("value").contains(b)).alias("with_b"),
         )
-    )
-    return _start(counts, checkpoint, changelog_sink(path, SUBSTRINGS), trigger)
+
+    return _start(records.select("timestamp", "value"), checkpoint, counts_sink(path, SUBSTRINGS, count), trigger)
 
 
 def batch_substring_counts(spark: SparkSession, path: str) -> DataFrame:
-    return latest_values(spark, path, SUBSTRINGS, ["batch_start"])
+    return summed_counts(spark, path, SUBSTRINGS, ["batch_start"])
+
+
+# ---- progress ------------------------------------------------------------------------
+
+
+PROGRESS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("last_timestamp", T.TimestampType()),
+    ]
+)
+"""What one batch read of each topic partition."""
+
+
+def start_read_progress(
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Record which offsets every batch has read, once the batch is complete."""
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("records"), F.max_by("timestamp", "offset").alias("last_timestamp"),
+        )
+
+    read = records.select("topic", "partition", "offset", "timestamp")
+    return _start(read, checkpoint, counts_sink(path, PROGRESS, count), trigger)
+
+
+def read_progress(spark: SparkSession, path: str) -> DataFrame:
+    """Per topic and partition: the span of offsets read, and how many in it never came."""
+    span = F.max("last_offset") - F.min("first_offset") + 1
+    return storage.read(spark, path, PROGRESS).groupBy("topic", "partition").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
+        F.sum("records").alias("records"), (span - F.sum("records")).alias("missing"),
+        F.max_by("last_timestamp", "last_offset").alias("last_timestamp"),
+    )
 
 
 # ---- access log ----------------------------------------------------------------------
 
 
-def decoded_records(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
+def decoded_records(records: DataFrame, topic: str = ACCESS_TOPIC, *keep: str) -> DataFrame:
     """Decode the non-null values of ``topic`` as log lines; the record's topic,
     partition and offset make the trace key, so a replay yields the same keys."""
     lines = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
-        F.col("topic").alias("record_topic"), "partition", "offset", "value"
+        F.col("topic").alias("record_topic"), "partition", "offset", "value", *keep
     )
     return ingest_ops.decode(lines, identity=RECORD_IDENTITY)
 
@@ -407,3 +433,70 @@ def start_late_window_request_counts(
     sink = upsert_sink(path, WINDOW_COUNTS, ["window_start"], ["day"])
     storage.create_if_absent(records.sparkSession, path, WINDOW_COUNTS, ["day"])
     return _start(counts, checkpoint, sink, trigger, mode="update")
+
+
+# ---- alerts --------------------------------------------------------------------------
+
+
+PATH_COUNTS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("errors", T.LongType()),
+    ]
+)
+NEVER = 0
+"""Append time before the first record, in microseconds."""
+ALERTS = T.StructType(PATH_COUNTS.fields + [T.StructField("share", T.DoubleType())])
+
+
+def start_error_rate_alerts(
+    records: DataFrame,
+    run_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    threshold: float = 0.05,
+    delay_minutes: int = 30,
+    window_minutes: int = 10,
+    topic: str = ACCESS_TOPIC,
+) -> StreamingQuery:
+    """Paths whose share of server errors exceeds the threshold, per window of request time.
+
+    A window closes when a record is appended ``delay_minutes`` after its end; later
+    requests of that window are left out.  Each batch stores its counts, the alerts of the
+    windows that it closed, and how far append times have come, all in partitions of its
+    own: a replay writes the same again.  ``run_dir`` belongs to this stream alone, and
+    records must come in the order of appending."""
+    counts, clock, alerts = (f"{run_dir}/{name}" for name in ("counts", "clock", "alerts"))
+    length, delay = (m * 60_000_000 for m in (window_minutes, delay_minutes))
+    start = F.unix_micros("window_start")
+
+    def count(batch: DataFrame) -> DataFrame:
+        rows = decoded_records(batch, topic, "timestamp").where("marked and reason is null and time is not null")
+        rows = rows.withColumn("window_start", F.window("time", f"{window_minutes} minutes").start)
+        in_time = F.unix_micros("timestamp") < start + length + delay
+        return rows.where(in_time).groupBy("window_start", "path").agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors")
+        )
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        counts_sink(counts, PATH_COUNTS, count)(batch, number)
+        previous = f"{clock}/{number - 1}"
+        before = spark.read.parquet(previous).first()[0] if storage.is_table(spark, previous) else NEVER
+        now = max(before, batch.agg(F.max(F.unix_micros("timestamp"))).first()[0] or NEVER)
+        if (now - delay) // length > (before - delay) // length:
+            due = start + length + delay
+            closed = storage.read(spark, counts, stored_by_batch(PATH_COUNTS)).where((due > before) & (due <= now))
+            totals = closed.groupBy("window_start", "path").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+            share = F.col("errors") / F.col("requests")
+            counts_sink(alerts, ALERTS, lambda _: totals.withColumn("share", share).where(share > threshold))(batch, number)
+        spark.createDataFrame([(now,)], "appended long").write.mode("overwrite").parquet(f"{clock}/{number}")
+
+    storage.create_if_absent(records.sparkSession, alerts, stored_by_batch(ALERTS), [BATCH_COLUMN])
+    return _start(records.where(F.col("topic") == topic), checkpoint, write, trigger)
+
+
+def error_rate_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
+    return storage.read(spark, f"{run_dir}/alerts", ALERTS)

@@ -9,43 +9,25 @@ rerunning a job on the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from accessflow import session
 from accessflow.plans import storage
 from accessflow.schemas import ACCESS_LOG, MESSAGES, STREAM_REJECTS, USER_AGENT_HOURLY
 from accessflow.operators import agents
-from accessflow.sources import messages, tables
+from accessflow.sources import messages
 from accessflow.streaming import jobs
 
 AVAILABLE_NOW = {"availableNow": True}
 SUBSCRIBED_TOPICS = "accesslog,alerts,accesslog"
-BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return messages.table_stream(session.configure(spark), folder)
 
 
-def state_partitions(spark: SparkSession, folder: str) -> int:
-    """State-store partitions for a replay of ``folder``'s records: about one per 32 MB
-    of input, at least one per core, at most the session's shuffle partitions.  A
-    stream keeps the count it started with for the life of its checkpoint."""
-    fs, jpath = storage.filesystem(spark, tables.table_path(folder, tables.MESSAGES))
-    size = fs.getContentSummary(jpath).getLength()
-    wanted = -(-size // BYTES_PER_STATE_PARTITION)
-    ceiling = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return max(1, min(ceiling, max(spark.sparkContext.defaultParallelism, wanted)))
-
-
-def _run(query_factory, spark: SparkSession, folder: str) -> None:
-    """Start a query with state partitions sized to the input, and wait for it."""
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions(spark, folder)))
-    try:
-        query = query_factory()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+def _run(query: StreamingQuery) -> None:
+    """Wait until a query has read everything there is."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -61,11 +43,9 @@ def stream_topic_subscription(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_topic_subscription")
     records = messages.subscribe(_records(spark, folder), SUBSCRIBED_TOPICS)
     _run(
-        lambda: jobs.start_subscription(
+        jobs.start_subscription(
             records, f"{run}/records", f"{ckpt}/records", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return spark.read.schema(MESSAGES).parquet(f"{run}/records").select(*MESSAGES.fieldNames())
 
@@ -74,11 +54,9 @@ def _batch_words(spark: SparkSession, folder: str, name: str) -> DataFrame:
     run, ckpt = _dirs(spark, name)
     records = messages.subscribe(_records(spark, folder), jobs.ACCESS_TOPIC)
     _run(
-        lambda: jobs.start_batch_word_counts(
+        jobs.start_batch_word_counts(
             records, f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return jobs.batch_word_counts(spark, f"{run}/words")
 
@@ -98,11 +76,9 @@ def stream_total_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_total_word_counts")
     records = messages.subscribe(_records(spark, folder), jobs.ACCESS_TOPIC)
     _run(
-        lambda: jobs.start_total_word_counts(
+        jobs.start_total_word_counts(
             records, f"{run}/totals", f"{ckpt}/totals", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return jobs.total_word_counts(spark, f"{run}/totals")
 
@@ -111,11 +87,9 @@ def stream_topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts per topic over all topics."""
     run, ckpt = _dirs(spark, "stream_topic_word_counts")
     _run(
-        lambda: jobs.start_topic_word_counts(
+        jobs.start_topic_word_counts(
             _records(spark, folder), f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return jobs.topic_word_counts(spark, f"{run}/words")
 
@@ -125,11 +99,9 @@ def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_windowed_word_counts")
     records = messages.subscribe(_records(spark, folder), jobs.FEEDBACK_TOPIC)
     _run(
-        lambda: jobs.start_windowed_word_counts(
+        jobs.start_windowed_word_counts(
             records, f"{run}/words", f"{ckpt}/words", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return jobs.windowed_word_counts(spark, f"{run}/words")
 
@@ -138,11 +110,9 @@ def stream_batch_substring_counts(spark: SparkSession, folder: str) -> DataFrame
     """Per 2-second batch of all topics: messages, and those containing ``a`` and ``b``."""
     run, ckpt = _dirs(spark, "stream_batch_substring_counts")
     _run(
-        lambda: jobs.start_batch_substring_counts(
+        jobs.start_batch_substring_counts(
             _records(spark, folder), f"{run}/counts", f"{ckpt}/counts", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return jobs.batch_substring_counts(spark, f"{run}/counts")
 
@@ -151,11 +121,9 @@ def _ingest(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     run, ckpt = _dirs(spark, name)
     table, quarantine = f"{run}/access_log", f"{run}/rejects"
     _run(
-        lambda: jobs.start_access_log_ingest(
+        jobs.start_access_log_ingest(
             _records(spark, folder), table, quarantine, f"{ckpt}/ingest", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return table, quarantine
 
@@ -187,11 +155,9 @@ def stream_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     their own hour."""
     run, ckpt = _dirs(spark, "stream_hourly_request_counts")
     _run(
-        lambda: jobs.start_hourly_request_counts(
+        jobs.start_hourly_request_counts(
             _records(spark, folder), f"{run}/counts", f"{ckpt}/counts", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return storage.read(spark, f"{run}/counts", jobs.HOURLY_COUNTS)
 
@@ -200,11 +166,9 @@ def _percentiles(spark: SparkSession, folder: str, name: str) -> DataFrame:
     run, ckpt = _dirs(spark, name)
     records = _records(spark, folder)
     _run(
-        lambda: jobs.start_hourly_latency_percentiles(
+        jobs.start_hourly_latency_percentiles(
             records, f"{run}/latency_counts", f"{run}/percentiles", f"{ckpt}/hist", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return storage.read(spark, f"{run}/percentiles", jobs.HOURLY_PERCENTILES)
 
@@ -223,11 +187,9 @@ def stream_user_agent_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Running hourly browser-family maps over the loaded stream, upserted per hour."""
     run, ckpt = _dirs(spark, "stream_user_agent_hourly")
     _run(
-        lambda: jobs.start_user_agent_hourly(
+        jobs.start_user_agent_hourly(
             _records(spark, folder), f"{run}/user_agents", f"{ckpt}/ua", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     return agents.map_entries(storage.read(spark, f"{run}/user_agents", USER_AGENT_HOURLY))
 
@@ -237,11 +199,24 @@ def stream_late_window_request_counts(spark: SparkSession, folder: str) -> DataF
     the newest time seen are dropped as late."""
     run, ckpt = _dirs(spark, "stream_late_window_request_counts")
     _run(
-        lambda: jobs.start_late_window_request_counts(
+        jobs.start_late_window_request_counts(
             _records(spark, folder), f"{run}/windows", f"{ckpt}/windows", AVAILABLE_NOW
-        ),
-        spark,
-        folder,
+        )
     )
     windows = storage.read(spark, f"{run}/windows", jobs.WINDOW_COUNTS)
     return windows.select("window_start", "window_end", "requests")
+
+
+def stream_error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths with more than 5 percent server errors in ten minutes, told once the window
+    is 30 minutes past."""
+    run, ckpt = _dirs(spark, "stream_error_rate_alerts")
+    _run(jobs.start_error_rate_alerts(_records(spark, folder), run, f"{ckpt}/alerts", AVAILABLE_NOW))
+    return jobs.error_rate_alerts(spark, run)
+
+
+def stream_read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every topic partition has been read, and how many offsets never came."""
+    run, ckpt = _dirs(spark, "stream_read_progress")
+    _run(jobs.start_read_progress(_records(spark, folder), f"{run}/progress", f"{ckpt}/progress", AVAILABLE_NOW))
+    return jobs.read_progress(spark, f"{run}/progress")

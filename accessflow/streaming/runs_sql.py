@@ -78,3 +78,21 @@ UNION ALL
 SELECT year, month, day, hour, family, count(*)::bigint AS requests
 FROM (SELECT *, {FAMILY_CASE} AS family FROM ({LOADED_ACCESS_RECORDS})) WHERE family IS NOT NULL GROUP BY ALL
 """
+
+STREAM_ERROR_RATE_ALERTS = f"""
+SELECT window_start, path, count(*)::bigint AS requests,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599)::bigint AS errors, errors / requests AS share
+FROM (SELECT to_timestamp(floor(epoch(d.time) / 600) * 600) AS window_start, d.path, d.status, m.timestamp AS appended
+      FROM ({DECODED_ACCESS_RECORDS}) d
+      JOIN messages m ON m.topic = d.record_topic AND m.partition = d.partition AND m."offset" = d."offset"
+      WHERE d.reason IS NULL AND d.time IS NOT NULL)
+WHERE appended < window_start + INTERVAL 40 MINUTE
+  AND window_start + INTERVAL 40 MINUTE <= (SELECT max(timestamp) FROM messages WHERE topic = 'accesslog')
+GROUP BY window_start, path HAVING share > 0.05
+"""
+
+STREAM_READ_PROGRESS = """
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*)::bigint AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing, arg_max(timestamp, "offset") AS last_timestamp
+FROM messages GROUP BY ALL
+"""

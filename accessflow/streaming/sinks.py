@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,32 +47,52 @@ def upsert_sink(
 
 
 BATCH_COLUMN = "batch_id"
+FOLDED = -1
+"""``batch_id`` of counts folded together by ``fold_counts``."""
 
 
-def changelog_sink(
-    path: str,
-    schema: T.StructType,
-    shape: Callable[[DataFrame], DataFrame] | None = None,
+def stored_by_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def counts_sink(
+    path: str, schema: T.StructType, count: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that records each batch's updated rows (absolute values
-    from the state store) in that batch's own partition.
+    """A foreachBatch function that counts a batch's records and stores the counts in the
+    batch's own partition.
 
-    Writing costs only the batch's rows, however large the table grows, and a replayed
-    batch overwrites its own partition.  ``schema`` excludes the batch column; read the
-    current values with ``latest_values``."""
+    No state is kept between batches, so no record is ever too late, and a replayed batch
+    writes its own partition again.  Readers add the batches up (``summed_counts``)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (shape(batch) if shape else batch).select(*schema.fieldNames())
-        stamped = rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        storage.overwrite_partitions(stamped, path, [BATCH_COLUMN])
+        rows = count(batch).select(*schema.fieldNames(), F.lit(int(batch_id)).cast("bigint").alias(BATCH_COLUMN))
+        storage.overwrite_partitions(rows, path, [BATCH_COLUMN])
 
     return write
 
 
-def latest_values(spark, path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
-    """Current value of every key in a changelog: its row from the latest batch."""
-    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    log = storage.read(spark, path, with_batch)
-    values = [c for c in schema.fieldNames() if c not in key]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    return log.groupBy(*key).agg(latest).select(*key, *[F.col("_v")[c].alias(c) for c in values])
+def _added_up(counts: DataFrame, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in key]
+    return counts.groupBy(*key).agg(*sums).select(*schema.fieldNames())
+
+
+def summed_counts(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+    """The counts of every key over all batches."""
+    return _added_up(storage.read(spark, path, stored_by_batch(schema)), schema, key)
+
+
+def fold_counts(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]) -> None:
+    """Add the stored batches up into one partition, so that reads stay short.
+
+    Run it while no stream writes to the table.  The newest batch of every checkpoint
+    stays as it is: a restart may replay that one, and no other."""
+    layout = stored_by_batch(schema)
+    stored = storage.read(spark, path, layout)
+    newest: dict[int, int] = {}
+    for (number,) in storage.touched_partitions(stored, [BATCH_COLUMN]):
+        if number != FOLDED:
+            newest[number >> 32] = max(number, newest.get(number >> 32, number))
+    kept = F.col(BATCH_COLUMN).isin(*newest.values())
+    folded = _added_up(stored.where(~kept), schema, key).withColumn(BATCH_COLUMN, F.lit(FOLDED).cast("bigint"))
+    rows = folded.unionByName(stored.where(kept)).checkpoint(eager=True)
+    storage.overwrite_under_prefix(spark, rows, path, layout, [BATCH_COLUMN], [])

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from accessflow.operators import ingest
+from accessflow.operators import ingest, traffic
 from accessflow.plans import jobs
 from accessflow.sources import tables
 from accessflow.streaming import runs
@@ -113,10 +113,16 @@ def partitions_read(df) -> list[int]:
     return found
 
 
-def test_hour_scan_reads_one_partition(spark, folder):
+def test_hour_scan_filters_the_log_in_place(spark, folder):
     df = jobs.access_log_hour_scan(spark, folder)
-    assert "PartitionFilters: [" in plan_text(df)
-    assert partitions_read(df) == [1]
+    assert [f.rpartition("/")[2] for f in df.inputFiles()] == ["access_log.parquet"]
+    assert "PushedFilters: [IsNotNull(year)" in plan_text(df)
+
+
+def test_hour_scan_reads_one_partition(spark, folder, tmp_path):
+    log = tables.read_table(spark, folder, "access_log").where("year = 2026 and month = 2 and day = 20")
+    log.write.partitionBy("year", "month", "day", "hour").parquet(f"{tmp_path}/log")
+    assert partitions_read(traffic.hour_scan(spark.read.parquet(f"{tmp_path}/log"), 2026, 2, 20, 14)) == [1]
 
 
 def test_month_reads_read_one_month(spark, folder):

@@ -19,14 +19,15 @@ BATCH = [
     "user_agent_hourly_counts", "user_agent_daily_counts", "user_agent_ranks_entries",
     "user_agent_month_newest_first", "user_agent_hourly_rollup", "user_agent_literal_upsert",
     "substring_line_counts", "file_substring_line_counts", "text_tokens", "text_word_counts", "top_words",
-    "hourly_error_rates", "daily_percentiles_from_histograms",
+    "hourly_error_rates", "daily_percentiles_from_histograms", "user_sessions", "user_retention",
+    "percentile_rollup_audit",
 ]
 STREAMS = [
     "stream_topic_subscription", "stream_batch_word_counts", "stream_latest_word_counts",
     "stream_total_word_counts", "stream_topic_word_counts", "stream_windowed_word_counts",
     "stream_batch_substring_counts", "stream_access_log_ingest", "stream_log_rejects",
     "stream_hourly_request_counts", "stream_hourly_latency_percentiles", "stream_user_agent_hourly",
-    "stream_access_log_compaction",
+    "stream_access_log_compaction", "stream_error_rate_alerts", "stream_read_progress",
 ]
 FOLDERS = ["sf0.001", "odd"]
 

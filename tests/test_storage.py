@@ -99,3 +99,17 @@ def test_upsert_keeps_rows_of_a_table_without_success_marker(spark, scratch):
     assert not os.path.exists(f"{path}/_SUCCESS")
     storage.upsert(spark, agents.literal_maps(spark, [(2026, 1, 17, 23, SEED)]), path, USER_AGENT_HOURLY, BUCKET, MONTH)
     assert storage.read(spark, path, USER_AGENT_HOURLY).count() == 5
+
+
+def test_merge_writes_only_the_hours_it_touches(spark, data_dir):
+    from accessflow.plans import jobs
+    from accessflow.sources import tables
+
+    folder = f"{data_dir}/sf0.001"
+    loaded = {tuple(r) for r in jobs._loaded(spark, folder).select("year", "month", "day", "hour").distinct().collect()}
+    files = jobs.access_log_ingest_merge(spark, folder).inputFiles()
+    written = {
+        tuple(int(part.partition("=")[2]) for part in f.split("/")[-5:-1]) for f in files if "access_log_ingest_merge" in f
+    }
+    assert written == loaded
+    assert any(f.endswith(tables.table_path(folder, "access_log")) for f in files)

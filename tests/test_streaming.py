@@ -70,6 +70,15 @@ def run(query):
     assert query.exception() is None
 
 
+def forget_last_commit(checkpoint):
+    """Forget that the last batch was committed: a restart replays it."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+
+
 BATCHES = [
     [(0, "red blue red"), (1, " a  b "), (2, None)],
     [(3, "red green"), (4, ""), (5, "  ")],
@@ -92,12 +101,7 @@ def test_batch_word_counts_survive_restart_and_replay(spark, scratch):
 
     assert table() == expected_counts(BATCHES)
 
-    # Forget that the last batch was committed: the restart replays it.
-    commits = f"{ckpt}/commits"
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(f"{commits}/{last}")
-    if os.path.exists(f"{commits}/.{last}.crc"):
-        os.remove(f"{commits}/.{last}.crc")
+    forget_last_commit(ckpt)
     run(jobs.start_batch_word_counts(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
     assert table() == expected_counts(BATCHES)
 
@@ -162,11 +166,7 @@ def test_stream_ingest_restart_and_replay_add_no_rows(spark, scratch):
     assert len({r[-1] for r in rows}) == 3
     assert rejects() == [(2, "malformed_json"), (12, "bad_number")]
 
-    commits = f"{ckpt}/commits"
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(f"{commits}/{last}")
-    if os.path.exists(f"{commits}/.{last}.crc"):
-        os.remove(f"{commits}/.{last}.crc")
+    forget_last_commit(ckpt)
     start()
     assert stored() == rows
     assert rejects() == [(2, "malformed_json"), (12, "bad_number")]
@@ -218,3 +218,50 @@ def test_compaction_folds_batches_and_keeps_rows(spark, scratch):
     for hour in ("hour=1", "hour=2"):
         folders = [d for d in os.listdir(f"{table}/year=2026/month=3/day=1/{hour}") if d.startswith("load_batch=")]
         assert folders == ["load_batch=-1"]
+
+
+def test_folded_counts_survive_a_replay(spark, scratch):
+    from accessflow.streaming import sinks
+
+    source, out, ckpt = f"{scratch}/records", f"{scratch}/words", f"{scratch}/ckpt"
+    record_files(spark, source, BATCHES)
+
+    def start():
+        run(jobs.start_batch_word_counts(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
+
+    def table():
+        return {(r["batch_start"], r["word"]): r["count"] for r in jobs.batch_word_counts(spark, out).collect()}
+
+    start()
+    sinks.fold_counts(spark, out, jobs.WORDS, ["batch_start", "word"])
+    assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) == 2
+    assert table() == dict(expected_counts(BATCHES))
+    forget_last_commit(ckpt)
+    start()
+    sinks.fold_counts(spark, out, jobs.WORDS, ["batch_start", "word"])
+    assert table() == dict(expected_counts(BATCHES))
+    assert not os.path.exists(f"{ckpt}/state")
+
+
+def test_alerts_come_once_when_a_window_closes(spark, scratch):
+    source, out, ckpt = (f"{scratch}/{n}" for n in ("records", "alerts", "ckpt"))
+
+    def line(minute, path, status):
+        return (f'{{"type":"webaccess","time":"2026-03-01T00:{minute:02d}:00Z","latency":1,"trace_id":null,'
+                f'"path":"{path}","status":{status}}}')
+
+    # Seconds of appending and made-up requests; the last one of the first window is too late.
+    batches = [
+        [(60, line(1, "/a", 500)), (61, line(1, "/b", 200))],
+        [(2399, line(2, "/a", 200)), (2400, line(3, "/b", 500))],
+        [(2401, line(3, "/b", 500)), (2500, line(41, "/a", 503))],
+    ]
+    record_files(spark, source, batches)
+
+    def start():
+        run(jobs.start_error_rate_alerts(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
+        return [(r["window_start"], r["path"], r["requests"], r["errors"], r["share"]) for r in jobs.error_rate_alerts(spark, out).collect()]
+
+    assert start() == [(T0, "/a", 2, 1, 0.5)]
+    forget_last_commit(ckpt)
+    assert start() == [(T0, "/a", 2, 1, 0.5)]
