@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,7 +39,7 @@ SPARE_BITS = 16
 others are counted together, which can only put both in a more frequent class."""
 NO_ID = np.iinfo(np.int64).max
 
-SETS = "id long, size long, node long, label long, grams array<long>, keys array<long>, reaches array<long>"
+SETS = "id long, text_hash long, size long, node long, label long, grams array<long>, keys array<long>, reaches array<long>"
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -158,7 +158,8 @@ def _describe(words: int, percent: int):
             if len(found):
                 grams[i], keys[i], reaches[i] = sets[i].view(np.int64), found.view(np.int64), reach
         return pa.table({
-            "id": table["id"].cast(pa.int64()), "size": pa.array([len(s) for s in sets], pa.int64()),
+            "id": table["id"].cast(pa.int64()), "text_hash": table["text_hash"],
+            "size": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array(nodes.view(np.int64)), "label": pa.array(labels),
             "grams": pa.array(grams, pa.list_(pa.int64())), "keys": pa.array(keys, pa.list_(pa.int64())),
             "reaches": pa.array(reaches, pa.list_(pa.int64())),
@@ -167,6 +168,12 @@ def _describe(words: int, percent: int):
     return describe
 
 
+def _component() -> Column:
+    """The component that a node starts with.  Ids can be missing or repeated, so the node
+    tells components apart; the id comes first, so the smallest one names a component."""
+    return F.struct(F.col("label").alias("id"), F.col("node"))
+
+
 def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Compare the members of index entries until none spans two components."""
     indexed = sets.where("keys is not null")
@@ -185,7 +192,7 @@ def _connected(indexed: DataFrame, grams: DataFrame, percent: int, scratch: Scra
     )
     within_reach = "reach >= least and (place > 0 or next >= least)"
     entries = scratch.materialized(placed.where(within_reach).drop("next", "least"), "ngram-index")
-    labels = scratch.materialized(indexed.select("node", "label").distinct(), "ngram-labels")
+    labels = scratch.materialized(indexed.select("node", _component().alias("label")).distinct(), "ngram-labels")
     first, last = 0, 1
     while True:
         members = entries.join(labels, "node")
@@ -220,7 +227,7 @@ def _connected(indexed: DataFrame, grams: DataFrame, percent: int, scratch: Scra
                 "ngram-labels",
             )
         unsettled = entries.join(labels, "node").groupBy("key").agg(
-            F.max("place").alias("top"), F.min("label").alias("low"), F.max("label").alias("high")
+            F.max("place").alias("top"), F.min("label.node").alias("low"), F.max("label.node").alias("high")
         ).where((F.col("top") > last) & (F.col("low") < F.col("high")))
         # Components only grow, so an entry within one of them is done for good.
         entries = scratch.materialized(entries.join(unsettled, "key", "left_semi"), "ngram-index")
@@ -229,18 +236,18 @@ def _connected(indexed: DataFrame, grams: DataFrame, percent: int, scratch: Scra
         first, last = last, last * PIVOT_GROWTH + 1
 
 
-def link_similar(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
+def _text_hash(text: Column | str) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    Returns ``id``, ``n_shingles`` (distinct n-grams of ``words`` words, A to Z in lower
-    case) and ``component_id``, the smallest id reachable over such links.  A text with
-    fewer words is one n-gram.  Null texts and texts without words are linked with
-    nothing.  A null id ranks after all others."""
+
+def _linked(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """What ``link_similar`` returns, with ``text_hash`` and ``component``, which also tells
+    groups without ids apart."""
     if not 50 < percent <= 100:
         raise ValueError("the similarity must be over 50 and at most 100 percent")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), _text_hash(text_col).alias("text_hash")
+    )
     n = owners(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         with Cells(rows, "ngram-join") as cells, Scratch(docs.sparkSession) as answers:
@@ -254,11 +261,40 @@ def link_similar(
             sets = scratch.materialized(
                 grouped().cogroup(both.groupBy("cell")).applyInArrow(_describe(words, percent), SETS), "ngram-described"
             )
-        found = _components(sets, percent, scratch).withColumnRenamed("label", "component")
-        component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.coalesce("component", "label"))
+        found = _components(sets, percent, scratch).withColumnRenamed("label", "linked")
+        alone = F.struct("id", F.col("text_hash").alias("node"))
+        component = F.when(F.col("size") == 0, alone).otherwise(F.coalesce("linked", _component()))
         return session.materialized(
-            sets.join(found, "node", "left").select(
-                "id", F.col("size").alias("n_shingles"), F.nullif(component, F.lit(NO_ID)).alias("component_id")
+            sets.join(found, "node", "left").withColumn("component", component).select(
+                "id", F.col("size").alias("n_shingles"), F.nullif("component.id", F.lit(NO_ID)).alias("component_id"),
+                "text_hash", F.col("component.node").alias("component"),
             ),
             "similar-texts",
         )
+
+
+def link_similar(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns ``id``, ``n_shingles`` (distinct n-grams of ``words`` words, A to Z in lower
+    case) and ``component_id``, the smallest id reachable over such links.  A text with
+    fewer words is one n-gram.  Null texts and texts without words are linked with
+    nothing.  A null id ranks after all others.  Documents that share an id, or have none,
+    are linked by their texts only."""
+    return _linked(docs, words, percent, id_col, text_col).select("id", "n_shingles", "component_id")
+
+
+def drop_similar(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Keep the document with the smallest id of each group that ``link_similar`` finds.
+
+    Texts without words have no group and stay.  Rows with the same id and the same text
+    stay or go together."""
+    found = _linked(docs, words, percent, id_col, text_col).where("component_id <=> id")
+    # Several texts of a group can have its smallest id, or none of them an id.
+    kept = found.groupBy("component", "id").agg(F.min("text_hash").alias("text_hash"))
+    same = docs[id_col].cast("long").eqNullSafe(kept["id"]) & (_text_hash(docs[text_col]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi")

@@ -27,10 +27,7 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 percent of its five-word runs."""
-    groups = ngram_join.link_similar(docs, words=5, percent=80)
-    # A text without words has no group and stays.
-    kept = groups.where("component_id <=> id").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    return ngram_join.drop_similar(docs, words=5, percent=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -98,6 +98,21 @@ def test_similar_texts(docs, empty):
     assert ngram_join.link_similar(empty).count() == 0
 
 
+def test_similar_texts_with_missing_or_repeated_ids(spark):
+    """Three unrelated groups, two of them with a member without an id, and two texts with
+    one id that are near copies of different groups."""
+    texts = {g: [f"{g}{i}" for i in range(60)] for g in "abcde"}
+    near = lambda g, end: " ".join([*texts[g][:-1], end])
+    rows = [(5, near("a", "x")), (9, near("b", "x")), (11, near("c", "x")), (None, near("a", "y")), (None, near("b", "y"))]
+    rows += [(20, near("b", "z")), (20, near("c", "z")), (None, near("d", "x")), (None, near("d", "y")), (None, near("e", "x"))]
+    docs = session.materialized(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "unclear-ids")
+    found = sorted(((r["id"] or 0, r["component_id"] or 0) for r in ngram_join.link_similar(docs).collect()))
+    assert found == [(0, 0), (0, 0), (0, 0), (0, 5), (0, 9), (5, 5), (9, 9), (11, 11), (20, 9), (20, 11)]
+    kept = ngram_join.drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"][0]) for r in kept.collect()) == [(0, "d"), (0, "e"), (5, "a"), (9, "b"), (11, "c")]
+
+
 def test_similar_sets_meet_in_the_index():
     rng = np.random.default_rng(5)
     classes = rng.integers(1, 15, 4000).astype(np.uint8)
