@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 DICTIONARY_BYTES = 96 << 10
 """Size of a language's dictionary."""
 SAMPLE_TEXTS = 400
-"""About this many labelled texts of each language are sampled for its dictionary."""
+"""About this many different labelled texts of each language are sampled for its dictionary."""
 SAMPLE_CHARS = 4000
 """Most characters that one sampled text gives to a dictionary."""
 FRAGMENT_WORDS = 3
@@ -48,19 +48,20 @@ def dictionary(texts: list[str]) -> bytes:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Dictionaries from rows with a text and a language; other rows are skipped.
 
-    Texts are sampled by their hash, at a rate that each language's row count gives, so
-    the sample is the same in every run and bounded however large the input is."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.where("lang is not null and text is not null")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    Texts are sampled by the hash of the part that a dictionary can use, at a rate that
+    the number of different hashes in each language gives.  The sample is the same in every
+    run and bounded however large the input is, and copies neither fill nor thin it."""
+    rows = labelled.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"))
+    rows = rows.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    found = rows.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).collect()
+    counts = {r.lang: r.rows for r in found}
     if not counts:
         return {}
     steps = 1 << 30
     rate = F.coalesce(
-        *(F.when(F.col("lang") == k, int(min(1, SAMPLE_TEXTS / n) * steps)) for k, n in counts.items())
+        *(F.when(F.col("lang") == r.lang, int(min(1, SAMPLE_TEXTS / r.texts) * steps)) for r in found)
     )
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < rate)
-    sample = chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect()
+    sample = rows.where(F.pmod("hash", F.lit(steps)) < rate).select("lang", "text").distinct().collect()
     by_size = sorted(counts, key=lambda k: (-counts[k], k))
     model = {lang: dictionary([r.text for r in sample if r.lang == lang]) for lang in by_size}
     return {lang: content for lang, content in model.items() if len(content) >= 8}

@@ -222,3 +222,14 @@ def test_languages_held_out(spark, data_dir):
     assert right > 0.97 * n
     odd = spark.createDataFrame([(None,), ("",), ("12 34",)], "text string")
     assert {tuple(r)[1:] for r in language_id.identify(odd, {"en": b"the and of to"}).collect()} == {("und", 0.0, False)}
+
+
+def test_language_of_mostly_copies(spark):
+    """One page copied very often, whole or with another end, leaves the sample of the
+    language's other texts as it is."""
+    page = "le chat dort " * 400
+    texts = spark.range(500).selectExpr("concat('la maison numero ', id, ' est grande') as text", "'fr' as lang")
+    copies = spark.range(400_000).select(F.concat(F.lit(page), (F.col("id") % 2000).cast("string")).alias("text"), F.lit("fr").alias("lang"))
+    model = language_id.learn(texts.union(copies))
+    numbers = {w for w in model["fr"].decode().split() if w.isdigit()}
+    assert 300 < len(numbers) <= 500
