@@ -45,7 +45,7 @@ class SizeClass:
 class ItemIndex:
     """Items of one block, partitioned by size."""
 
-    ids: list[int]
+    ids: list[int | None]
     shingles: list[np.ndarray]
     classes: list[SizeClass] = field(default_factory=list)
     known: np.ndarray = field(default_factory=lambda: np.zeros(1 << 22, bool))
@@ -58,7 +58,7 @@ def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     return ordered[first]
 
 
-def index_items(ids: list[int], texts: list[str]) -> ItemIndex:
+def index_items(ids: list[int | None], texts: list[str]) -> ItemIndex:
     """Items with at least SHINGLE words; shorter ones cannot be told from chance."""
     index = ItemIndex([], [])
     for block in blocks(pa.array(texts, pa.string()), lower=True):
@@ -80,7 +80,7 @@ def index_items(ids: list[int], texts: list[str]) -> ItemIndex:
     return index
 
 
-def _found(shingles: np.ndarray, index: ItemIndex, threshold: float) -> list[int]:
+def _found(shingles: np.ndarray, index: ItemIndex, threshold: float) -> set[int | None]:
     """Items contained in a document given as its shingle hashes in text order."""
     candidates: set[int] = set()
     for part in index.classes:
@@ -93,10 +93,10 @@ def _found(shingles: np.ndarray, index: ItemIndex, threshold: float) -> list[int
             for a, b in zip(low[high > low], high[high > low]):
                 candidates.update(part.items[a:b].tolist())
     distinct = np.unique(shingles)
-    return sorted(
+    return {
         index.ids[i] for i in candidates
         if np.isin(index.shingles[i], distinct, assume_unique=True).sum() >= threshold * len(index.shingles[i])
-    )
+    }
 
 
 def find_items(
@@ -106,10 +106,11 @@ def find_items(
     """``docs`` with ``benchmark_items``: ids of the items that a text contains.
 
     An item is contained when ``threshold`` of its distinct five-word shingles (A to Z
-    lower-cased) are in the text.  Items that are null or have fewer than five words are never found; null texts
-    contain nothing.  An input column named ``benchmark_items`` is replaced."""
+    lower-cased) are in the text.  Items without an id are found too and stand as one null
+    at the end.  Items with a null text or fewer than five words are never found; null
+    texts contain nothing.  An input column named ``benchmark_items`` is replaced."""
     spark = docs.sparkSession
-    rows = items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null and text is not null")
+    rows = items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     kept = [c for c in docs.columns if c != "benchmark_items"]
     out = docs.select(*kept).withColumn("benchmark_items", F.array().cast("array<bigint>"))
     schema = out.schema
@@ -133,7 +134,7 @@ def _search(shared, text_col: str, threshold: float):
                 for i in np.unique(block.owners[first[hit]]):
                     items = _found(hashes[bounds[i] : bounds[i + 1]], index, threshold)
                     if items:
-                        found[block.first + i] = sorted({*found[block.first + i], *items})
+                        found[block.first + i] = sorted({*found[block.first + i], *items}, key=lambda k: (k is None, k))
             columns = [c if n != "benchmark_items" else pa.array(found, pa.list_(pa.int64())) for n, c in zip(batch.schema.names, batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 

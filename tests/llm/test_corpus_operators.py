@@ -176,6 +176,14 @@ def test_benchmark_items(spark, docs, empty):
     assert decontaminate.find_items(docs, items.limit(0)).where(F.size("benchmark_items") > 0).count() == 0
 
 
+def test_benchmark_items_without_an_id(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(20)) for k in "abc")
+    items = spark.createDataFrame([(None, a), (None, b), (7, c)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"see {a} here"), (2, f"{b} {c} {a}"), (3, "x " * 20)], "doc_id long, text string")
+    found = {r["doc_id"]: r["benchmark_items"] for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {1: [None], 2: [7, None], 3: []}
+
+
 def test_scores_are_probabilities(docs, empty):
     rows = ngram_model.score_texts(docs, F.col("doc_id") % 4 != 1).collect()
     assert len(rows) == docs.count() and all(r["score"] < 0 and r["base_score"] < 0 for r in rows)
