@@ -5,7 +5,9 @@ partitioned by size; for every partition a document is cut into overlapping wind
 twice the partition's largest size, which contain any passage of that size whole.  A
 signature keeps the smallest shingle hash in each of many bins.  An item and a window that
 agree in any bin are candidates, and a candidate is reported only if enough of the item's
-shingles really are in the document."""
+shingles really are in the document.  A short item has too few shingles for that: its
+neighbours in the text can take all their bins.  It is a candidate wherever one of its
+shingles occurs."""
 
 from __future__ import annotations
 
@@ -22,15 +24,18 @@ from accessflow.llm.hashing import blocks
 SHINGLE = 5
 CONTAINED = 0.8
 BINS_PER_SHINGLE = 4
-"""Bins of a signature for each shingle of the largest item: with so many bins nearly
-every shingle of an item is the smallest of its bin, so a passage is not missed."""
+"""Bins of a signature for each shingle of the largest item: with so many bins most
+shingles of an item are the smallest of their bins, and one is enough to find it."""
+SHORT = 8
+"""Items of up to this many shingles are looked up by each of them, without windows."""
 BLOCK_ITEMS = 20_000
 """Items searched for in one pass over the documents, which bounds what is broadcast."""
 
 
 @dataclass
 class SizeClass:
-    """Signatures of items with up to ``largest`` shingles: values and their items."""
+    """Signatures of items with up to ``largest`` shingles: values and their items.  Those
+    of short items are all their shingles."""
 
     largest: int
     values: np.ndarray
@@ -40,6 +45,11 @@ class SizeClass:
     def bins(self) -> int:
         return BINS_PER_SHINGLE * self.largest
 
+    def sharing(self, values: np.ndarray) -> set[int]:
+        """Items with any of the values in their signatures."""
+        low, high = np.searchsorted(self.values, values), np.searchsorted(self.values, values, "right")
+        return {i for a, b in zip(low[high > low], high[high > low]) for i in self.items[a:b].tolist()}
+
 
 @dataclass
 class ItemIndex:
@@ -71,7 +81,7 @@ def index_items(ids: list[int | None], texts: list[str]) -> ItemIndex:
     for power in np.unique(np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)):
         mine = np.flatnonzero((sizes <= 2**power) & (sizes > 2**power // 2))
         part = SizeClass(2 ** int(power), np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        signatures = [signature(index.shingles[i], part.bins) for i in mine]
+        signatures = [index.shingles[i] if part.largest <= SHORT else signature(index.shingles[i], part.bins) for i in mine]
         values = np.concatenate(signatures)
         order = np.argsort(values, kind="stable")
         part.values, part.items = values[order], np.repeat(mine, [len(s) for s in signatures])[order]
@@ -83,16 +93,16 @@ def index_items(ids: list[int | None], texts: list[str]) -> ItemIndex:
 def _found(shingles: np.ndarray, index: ItemIndex, threshold: float) -> set[int | None]:
     """Items contained in a document given as its shingle hashes in text order."""
     candidates: set[int] = set()
+    distinct = np.unique(shingles)
     for part in index.classes:
+        if part.largest <= SHORT:
+            candidates |= part.sharing(distinct)
+            continue
         hits = np.flatnonzero(np.isin(shingles, part.values))
         # Only windows with a signature value of some item can agree with it.
         starts = np.unique(np.concatenate([hits // part.largest, hits // part.largest - 1])) * part.largest
         for start in starts[starts >= 0] if len(shingles) > part.largest else starts[-1:] * 0:
-            values = signature(shingles[start : start + 2 * part.largest], part.bins)
-            low, high = np.searchsorted(part.values, values), np.searchsorted(part.values, values, "right")
-            for a, b in zip(low[high > low], high[high > low]):
-                candidates.update(part.items[a:b].tolist())
-    distinct = np.unique(shingles)
+            candidates |= part.sharing(signature(shingles[start : start + 2 * part.largest], part.bins))
     return {
         index.ids[i] for i in candidates
         if np.isin(index.shingles[i], distinct, assume_unique=True).sum() >= threshold * len(index.shingles[i])

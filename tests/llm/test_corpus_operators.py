@@ -184,6 +184,15 @@ def test_benchmark_items_without_an_id(spark):
     assert found == {1: [None], 2: [7, None], 3: []}
 
 
+def test_short_benchmark_items_are_not_missed(spark):
+    """Items of five to twelve words, at the start of a text and within it."""
+    texts = [[f"w{i}x{j}" for j in range(60)] for i in range(400)]
+    items = [(2 * i + k, " ".join(t[at : at + 5 + i % 8])) for i, t in enumerate(texts) for k, at in enumerate((0, 30))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [r["doc_id"] for r in found if r["benchmark_items"] != [2 * r["doc_id"], 2 * r["doc_id"] + 1]] == []
+
+
 def test_scores_are_probabilities(docs, empty):
     rows = ngram_model.score_texts(docs, F.col("doc_id") % 4 != 1).collect()
     assert len(rows) == docs.count() and all(r["score"] < 0 and r["base_score"] < 0 for r in rows)
