@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from accessflow import session
 from accessflow.llm import (
-    bpe, byte_repeats, decontaminate, exact_dedup, language_id, ngram_join, ngram_model, substring_dedup, token_files, warc,
+    bpe, byte_repeats, decontaminate, exact_dedup, language_id, manifest, mixing, ngram_join, ngram_model, resampling,
+    substring_dedup, token_files, warc,
 )
 
 
@@ -105,3 +106,37 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vouched_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a manifest of all documents and check every document against its root.
+
+    To show what a check finds, the copy that is checked has a fifth of the texts in lower
+    case: those that had a capital letter no longer lead to the root."""
+    docs = table(spark, folder, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = manifest.row_digest(*columns, F.translate("text", capitals, capitals.lower()))
+    leaves = docs.select(
+        F.col("doc_id").alias("id"), "source", manifest.row_digest(*columns, F.col("text")).alias("digest"),
+        F.when(fold("doc_id", 5) == 0, changed).alias("changed"),
+    )
+    proofs = manifest.proofs(manifest.write_manifest(leaves, session.new_run_dir(spark, "manifest")))
+    checked = proofs.withColumn("folded_root", manifest.folded(F.coalesce("changed", "digest"), F.col("path")))
+    return checked.select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the quarter of the documents that looks most like the benchmark."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25, min_words=20, seed=7)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources 5 : 2 : 1 to one and a half times the corpus, no document more than twice."""
+    mix = mixing.mix_sources(table(spark, folder, "documents"), weights=[5, 2, 1], percent=150, most_uses=2)
+    taken = (F.col("size") * F.col("uses")).alias("taken")
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken, "source", "uses", "finish")
