@@ -117,7 +117,8 @@ def _paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
             "tree", "subtree", F.transform("members", lambda m, at: F.struct(m.alias("node"), steps(at).alias("steps"))).alias("members")
         )
         kept = [c for c in tops.columns if c not in ("tree", "path")]
-        found = nodes.join(upper, ["tree", "subtree"]).select("tree", "path", *kept, F.inline("members")).select(
+        # Spark would first filter by the size of what inline() expands, and compute all steps for that.
+        found = nodes.join(upper, ["tree", "subtree"]).select("tree", "path", *kept, F.inline_outer("members")).select(
             "tree", "node.*", F.concat("steps", "path").alias("path"), *kept
         )
     return found if len(levels) > 1 else found.join(levels[0].drop("position", "nodes"), "tree")
