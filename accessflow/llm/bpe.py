@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessflow.llm.pieces import id_bytes, load_tokenizer
+from accessflow.llm.pieces import id_bytes, load_tokenizer, shown_bytes
 
 CHUNK_BITS = 6
 """One boundary in 2**CHUNK_BITS ends a chunk: chunks of about 64 words."""
@@ -59,14 +59,6 @@ def chunk_texts(text: str) -> list[str]:
     return [raw[a:b].decode() for a, b in zip(bounds, bounds[1:])]
 
 
-def shown_bytes() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if it is
-    visible in Latin-1, else the next one from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class ByteLevelIds:
     """Ids of texts under a byte-level BPE file, as little-endian unsigned 32-bit bytes."""
 

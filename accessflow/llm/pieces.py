@@ -7,10 +7,12 @@ found in the memory and never reach the tokenizer."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
 import numpy as np
+import tiktoken
 
 PIECE = re.compile(r"\s*\S+|\s+")
 _AMBIGUOUS = re.compile("[\x1c-\x1f]")
@@ -24,6 +26,16 @@ TOGETHER = 50
 """New pieces in one call."""
 
 
+PLAIN = re.compile("[\x21-\x7b\x7d\x7e\xa1-\u012f\u0131-\u017f]+")
+"""Pieces of Latin letters and signs, each one character in lower case and composed form.
+``|`` is left out: special tokens contain it."""
+_LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f"
+_NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\\s{_LETTERS}{_NUMBERS}]+|\n")
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+"""The split into words, as tokenizer files write it, that LATIN_WORDS is for plain pieces."""
+
+
 def load_tokenizer(path: str):
     """A tokenizer without truncation and padding, single-threaded: Spark runs the tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -39,11 +51,54 @@ def id_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def shown_bytes() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it is
+    visible in Latin-1, else the next one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
+class WordEndIds:
+    """Ids of plain pieces under a lower-casing BPE file that marks the ends of words.
+
+    Words are handed to tiktoken with a space for the mark.  The space joins the last byte
+    before any other merge, because the marked bytes come first in the vocabulary."""
+
+    def __init__(self, spec: dict):
+        end, byte = spec["model"]["end_of_word_suffix"], shown_bytes()
+        coded = lambda token: bytes(byte[c] for c in token.removesuffix(end)) + b" " * token.endswith(end)
+        self.ids = tiktoken.Encoding(
+            "word ends", pat_str="[^ ]+ ", special_tokens={},
+            mergeable_ranks={coded(token): i for token, i in spec["model"]["vocab"].items()},
+        )
+        self.between = self.ids.encode_single_token(b"\n ")
+
+    @staticmethod
+    def fits(spec: dict) -> bool:
+        """Whether the file works as this class expects, down to the order of its merges."""
+        model, split = spec["model"], json.dumps(spec["pre_tokenizer"])
+        vocabulary = model.get("vocab")
+        if not model.get("end_of_word_suffix") or json.dumps(WORD_SPLIT) not in split or '"Lowercase"' not in json.dumps(spec["normalizer"]):
+            return False
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        marked = [vocabulary[c + model["end_of_word_suffix"]] for c in shown_bytes()]
+        return merged == sorted(merged) and max(marked) < merged[0] and all("|" in t["content"] for t in spec["added_tokens"])
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        words = LATIN_WORDS.findall("\n".join(pieces).lower())
+        ids = self.ids.encode_to_numpy(" ".join(words) + " ", disallowed_special=()).astype("<u4")
+        ends = (4 * np.flatnonzero(ids == self.between)).tolist()
+        coded = ids.tobytes()
+        return [coded[a + 4 : b] for a, b in zip([-4, *ends], [*ends, len(coded)])]
+
+
 class PieceIds:
     """Remembers the ids of pieces, as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, words: WordEndIds | None = None):
         self.tokenizer = tokenizer
+        self.words = words
         self.known: dict[str, bytes] = {}
         blank, word, spaced, mark = self.direct(["\n ", "a", "\n a", MARK])
         self.mark = np.frombuffer(mark, "<u4")
@@ -56,6 +111,9 @@ class PieceIds:
 
     def _learn(self, new: list[str]) -> None:
         """Encode new pieces: many in one call, between marks, if white space has no ids."""
+        if self.words and (plain := [x for x in new if PLAIN.fullmatch(x)]):
+            self.known.update(zip(plain, self.words.encode(plain)))
+            new = [x for x in new if x not in self.known]
         marked = [x for x in new if MARK in x] if self.drops_space else new
         self.known.update(zip(marked, self.direct(marked)))
         plain = [x for x in new if MARK not in x] if self.drops_space else []
@@ -82,5 +140,7 @@ _loaded: dict[str, PieceIds] = {}
 def piece_ids(path: str) -> PieceIds:
     """The worker's memory for the tokenizer file at ``path``."""
     if path not in _loaded:
-        _loaded[path] = PieceIds(load_tokenizer(path))
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        _loaded[path] = PieceIds(load_tokenizer(path), WordEndIds(spec) if WordEndIds.fits(spec) else None)
     return _loaded[path]

@@ -13,7 +13,7 @@ from accessflow.llm import (
     bpe, byte_repeats, decontaminate, exact_dedup, exchange, language_id, ngram_join, ngram_model, simple8b,
     substring_dedup, token_files, warc,
 )
-from accessflow.llm.pieces import load_tokenizer
+from accessflow.llm.pieces import PLAIN, load_tokenizer, piece_ids
 
 SCHEMA = "doc_id long, text string, lang string, id string, cell int"
 
@@ -232,6 +232,16 @@ def test_tokens_equal_the_tokenizer(docs, empty, scratch):
         start += len(ids)
 
 
+def test_marked_words_equal_the_tokenizer():
+    """Random pieces of Latin letters, signs and the tokenizer's own tokens."""
+    words = piece_ids(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng, letters = random.Random(11), [chr(c) for c in range(0x21, 0x180) if PLAIN.fullmatch(chr(c))]
+    tokens = [t.removesuffix("</w>") for t in words.tokenizer.get_vocab()]
+    made_up = ["".join(rng.choices(x, k=rng.randint(1, n))) for x, n in ((letters, 12), (tokens, 3), ("'tsrelvmdTS1", 9)) for _ in range(20_000)]
+    plain = [x for x in made_up if PLAIN.fullmatch(x)]
+    assert len(plain) > 40_000 and words.words.encode(plain) == words.direct(plain)
+
+
 def test_languages_held_out(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     found = language_id.identify(docs.where("doc_id % 4 = 0"), language_id.learn(docs.where("doc_id % 4 <> 0")))
