@@ -27,6 +27,8 @@ from accessflow.llm.pieces import piece_ids
 MAGIC = b"TOK8"
 SEGMENT_TOKENS = 1 << 19
 """A segment is closed once it holds this many tokens, which bounds a reader's memory."""
+ROWS = 50
+"""Texts encoded at a time: few enough that their words stay in the processor's cache."""
 MISSING_ID = np.iinfo(np.int64).min
 """Stands for a null document id."""
 
@@ -77,8 +79,8 @@ def write_tokens(
         with out:
             out.write(MAGIC)
             for whole in batches:
-                for at in range(0, len(whole), 200):
-                    batch = whole.slice(at, 200)
+                for at in range(0, len(whole), ROWS):
+                    batch = whole.slice(at, ROWS)
                     ids += [MISSING_ID if i is None else i for i in batch.column("id").to_pylist()]
                     new = [c + end for c in encoder.encode(batch.column("text").to_pylist())]
                     coded += new
