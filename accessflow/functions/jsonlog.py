@@ -54,6 +54,13 @@ one; nested objects, braces inside strings and second values all show this."""
 
 FRACTION_USER_ID = r'("user_id"\s*:\s*)(-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])'
 
+BARE = "\ufdd0"
+"""Put before numbers, ``true`` and ``false`` by ``bare_marked``.  Unicode reserves this character for such
+internal use; texts do not exchange it."""
+_BARE_VALUE = r'\G((?:[^"\-0-9tf]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+|true|false)'
+_NOT_A_VALUE = BARE + r'(?!(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)"[ \t\r\n]*[,}\]])'
+_NESTED_BARE = f'"{BARE}([^"]*)"'
+
 REASONS = ["malformed_json", "missing_time", "empty_time", "bad_number"]
 """Reject reasons, in the order they are tested; a line gets the first that applies."""
 
@@ -101,3 +108,23 @@ def lenient_number(text: Column, target: str) -> Column:
 
 def number_is_bad(text: Column, converted: Column) -> Column:
     return text.isNotNull() & converted.isNull()
+
+
+def bare_marked(value: Column) -> Column:
+    """The line with every bare value (number, ``true``, ``false``) as a marked string, null if one is
+    not written as JSON allows.
+
+    Parsed as text, a bare value then keeps its spelling and can be told from a string."""
+    marked = F.regexp_replace(value, _BARE_VALUE, f'$1"{BARE}$2"')
+    return F.when(~marked.rlike(_NOT_A_VALUE), marked)
+
+
+def is_bare(parsed: Column) -> Column:
+    """Whether a value parsed from a marked line was a number or a boolean."""
+    return parsed.startswith(BARE)
+
+
+def as_written(parsed: Column) -> Column:
+    """A value parsed from a marked line as the line has it; nested values as compact JSON."""
+    nested = F.when(parsed.rlike(r"^[{\[]"), F.regexp_replace(parsed, _NESTED_BARE, "$1")).otherwise(parsed)
+    return F.when(is_bare(parsed), F.substring(parsed, len(BARE) + 1, 1 << 30)).otherwise(nested)

@@ -21,16 +21,28 @@ def iso_text(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME), text)
 
 
+FAR_OFFSET = r"^(.+)([+-])(19|2[0-3]):?([0-5]\d)\z"
+"""Offsets beyond 18 hours, which Spark's own cast refuses."""
+
+
+def _near(iso: Column) -> Column:
+    """The text without a far offset; other texts as they are."""
+    return F.when(iso.rlike(FAR_OFFSET), F.regexp_extract(iso, FAR_OFFSET, 1)).otherwise(iso)
+
+
 def written_local_time(iso: Column) -> Column:
     """The written date and time of an accepted text as a zone-less timestamp, or null
     when it names no real date and time."""
-    return iso.try_cast("timestamp_ntz")
+    return _near(iso).try_cast("timestamp_ntz")
 
 
 def utc_instant(iso: Column) -> Column:
     """The instant of an accepted text in UTC, truncated to milliseconds; no zone means
     UTC.  Relies on the session time zone being UTC (see ``accessflow.session``)."""
-    return F.date_trunc("millisecond", iso.try_cast("timestamp"))
+    part = lambda i: F.regexp_extract(iso, FAR_OFFSET, i)
+    minutes = F.concat(part(2), part(3)).try_cast("bigint") * 60 + F.concat(part(2), part(4)).try_cast("bigint")
+    far = F.timestamp_micros(F.unix_micros(_near(iso).try_cast("timestamp")) - minutes * 60_000_000)
+    return F.date_trunc("millisecond", F.when(iso.rlike(FAR_OFFSET), far).otherwise(iso.try_cast("timestamp")))
 
 
 def bucket_columns(local: Column, instant: Column) -> list[Column]:

@@ -144,13 +144,12 @@ def parse_fields(decoded: DataFrame) -> DataFrame:
     return decoded.where(ok).select(*cols)
 
 
-TEXT_TIME = r'"time"\s*:\s*"'
-
-
 def time_buckets(decoded: DataFrame) -> DataFrame:
     """Bucket and instant of each marked, well-formed line with a string ``time``."""
-    ok = F.col("marked") & F.col("value").rlike(TEXT_TIME) & ~F.coalesce(F.col("reason").isin("malformed_json", "missing_time"), F.lit(False))
-    return decoded.where(ok).select("file_name", "line_no", "time_text", *BUCKET, "time")
+    marked = F.from_json(jsonlog.bare_marked(F.col("value")), f"{jsonlog.TIME_FIELD} string", {"allowSingleQuotes": "false"})
+    other = jsonlog.is_bare(marked[jsonlog.TIME_FIELD]) | F.col("time_text").rlike(r"^[{\[]")
+    unreadable = F.coalesce(F.col("reason").isin("malformed_json", "missing_time"), F.lit(False))
+    return decoded.where(F.col("marked") & ~unreadable & ~other).select("file_name", "line_no", "time_text", *BUCKET, "time")
 
 
 def trace_keys(decoded: DataFrame) -> DataFrame:

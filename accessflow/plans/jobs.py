@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from accessflow import session
 from accessflow.operators import agents, ingest, jsoncols, latency, text, traffic, visits
 from accessflow.plans import ingest as ingest_job
-from accessflow.plans import storage, warehouse
+from accessflow.plans import hourly_log, storage, warehouse
 from accessflow.schemas import (
     ACCESS_LOG,
     ACCESS_LOG_KEY,
@@ -64,11 +64,6 @@ def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(_prepared(spark), folder, tables.TEXT_LINES)
 
 
-def _with_hours(stored: DataFrame, changed: DataFrame, hours: list[tuple]) -> DataFrame:
-    """The stored log, with the given hours taken from ``changed``."""
-    return changed.unionByName(stored.where(~storage.partition_filter(hours, BUCKET)).select(*changed.columns))
-
-
 def _loaded(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the load job makes from the raw gateway lines (not stored)."""
     return ingest.accepted(ingest.decode(_gateway_log(spark, folder)))
@@ -136,26 +131,28 @@ def access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read(spark, table, ACCESS_LOG)
 
 
+def _stored_log(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
+    """A catalogue table over the stored log for one job to change, and the job's run folder."""
+    run = session.new_run_dir(_prepared(spark), job)
+    name = f"access_log_{run.rpartition('-')[2]}"
+    hourly_log.create(spark, name, warehouse.shared_import(spark, folder, tables.ACCESS_LOG, BUCKET))
+    return name, run
+
+
 def access_log_ingest_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the loaded gateway rows into the stored access log by key.  Only the hours
-    that rows were loaded for are written; the others are read where they are."""
-    run = session.new_run_dir(_prepared(spark), "access_log_ingest_merge")
-    table = f"{run}/access_log"
-    ingest_job.load_lines(spark, _gateway_log(spark, folder), table, f"{run}/access_log_rejects")
-    hours = storage.touched_partitions(storage.read(spark, table, ACCESS_LOG), BUCKET)
-    stored = _access_log(spark, folder)
-    older = stored.where(storage.partition_filter(hours, BUCKET))
-    storage.add_missing(spark, older, table, ACCESS_LOG, ACCESS_LOG_KEY, BUCKET)
-    return _with_hours(stored, storage.read(spark, table, ACCESS_LOG), hours)
+    that rows were loaded for are written; the table then takes those from their new place."""
+    name, run = _stored_log(spark, folder, "access_log_ingest_merge")
+    hourly_log.merge_lines(spark, name, _gateway_log(spark, folder), run)
+    return spark.table(name).select(*ACCESS_LOG.fieldNames())
 
 
 def access_log_hour_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The access log with 1 and 2 March 2026 reloaded from raw lines; only those hours
     are written."""
-    table = f'{session.new_run_dir(_prepared(spark), "access_log_hour_backfill")}/access_log'
-    storage.create_if_absent(spark, table, ACCESS_LOG, BUCKET)
-    ingest_job.backfill_hours(spark, _gateway_log(spark, folder), table, BACKFILL_HOURS)
-    return _with_hours(_access_log(spark, folder), storage.read(spark, table, ACCESS_LOG), BACKFILL_HOURS)
+    name, run = _stored_log(spark, folder, "access_log_hour_backfill")
+    hourly_log.reload_hours(spark, name, _gateway_log(spark, folder), BACKFILL_HOURS, run)
+    return spark.table(name).select(*ACCESS_LOG.fieldNames())
 
 
 # ---- stored access log ----------------------------------------------------------------
@@ -234,13 +231,10 @@ def access_log_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_log_reload_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The access log without reloaded copies.  Only the hours that hold copies are
-    written; the others are read where they are."""
-    table = f'{session.new_run_dir(_prepared(spark), "access_log_reload_dedup")}/access_log'
-    stored = _access_log(spark, folder)
-    hours = storage.touched_partitions(traffic.duplicated_hours(stored), BUCKET)
-    cleaned = traffic.reload_copies_removed(stored.where(storage.partition_filter(hours, BUCKET)))
-    storage.write_new(cleaned, table, BUCKET)
-    return _with_hours(stored, storage.read(spark, table, ACCESS_LOG), hours)
+    written."""
+    name, run = _stored_log(spark, folder, "access_log_reload_dedup")
+    hourly_log.remove_reloaded(spark, name, run)
+    return spark.table(name).select(*ACCESS_LOG.fieldNames())
 
 
 # ---- latency percentiles --------------------------------------------------------------

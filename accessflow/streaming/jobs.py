@@ -18,16 +18,18 @@ from accessflow.functions.agents import FAMILY_RULES
 from accessflow.functions.tokens import space_tokens
 from accessflow.operators import agents
 from accessflow.operators import ingest as ingest_ops
-from accessflow.operators import latency
+from accessflow.operators import latency, resends
 from accessflow.plans import storage
 from accessflow.schemas import (
     ACCESS_LOG,
     BUCKET,
+    MESSAGES,
     MONTH,
     PERCENTILE_COLUMNS,
     STREAM_REJECTS,
     USER_AGENT_HOURLY,
 )
+from accessflow.streaming.carried import Carried
 from accessflow.streaming.sinks import (
     BATCH_COLUMN,
     counts_sink,
@@ -368,6 +370,7 @@ def start_hourly_latency_percentiles(
         finally:
             updated.unpersist()
 
+    storage.create_if_absent(records.sparkSession, percentiles_path, HOURLY_PERCENTILES, MONTH)
     return _start(hist, checkpoint, write, trigger)
 
 
@@ -446,9 +449,9 @@ PATH_COUNTS = T.StructType(
         T.StructField("errors", T.LongType()),
     ]
 )
-NEVER = 0
-"""Append time before the first record, in microseconds."""
 ALERTS = T.StructType(PATH_COUNTS.fields + [T.StructField("share", T.DoubleType())])
+CLOCK = T.StructType([T.StructField("appended", T.LongType())])
+"""The latest append time so far, in microseconds."""
 
 
 def start_error_rate_alerts(
@@ -464,35 +467,37 @@ def start_error_rate_alerts(
     """Paths whose share of server errors exceeds the threshold, per window of request time.
 
     A window closes when a record is appended ``delay_minutes`` after its end; later
-    requests of that window are left out.  Each batch stores its counts, the alerts of the
-    windows that it closed, and how far append times have come, all in partitions of its
-    own: a replay writes the same again.  ``run_dir`` belongs to this stream alone, and
-    records must come in the order of appending."""
-    counts, clock, alerts = (f"{run_dir}/{name}" for name in ("counts", "clock", "alerts"))
+    requests of that window are left out.  From batch to batch only the counts of open windows
+    are carried, so a batch's cost does not depend on how long the stream has run.  Each batch
+    stores its alerts in a partition of its own: a replay writes the same again.  ``run_dir``
+    belongs to this stream alone, and records must come in the order of appending."""
+    alerts, open_windows, clock = f"{run_dir}/alerts", Carried(f"{run_dir}/open", PATH_COUNTS), Carried(f"{run_dir}/clock", CLOCK)
     length, delay = (m * 60_000_000 for m in (window_minutes, delay_minutes))
-    start = F.unix_micros("window_start")
+    due = F.unix_micros("window_start") + length + delay
 
     def count(batch: DataFrame) -> DataFrame:
         rows = decoded_records(batch, topic, "timestamp").where("marked and reason is null and time is not null")
         rows = rows.withColumn("window_start", F.window("time", f"{window_minutes} minutes").start)
-        in_time = F.unix_micros("timestamp") < start + length + delay
-        return rows.where(in_time).groupBy("window_start", "path").agg(
-            F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors")
+        return rows.where(F.unix_micros("timestamp") < due).select(
+            "window_start", "path", F.lit(1).cast("long").alias("requests"),
+            F.col("status").between(500, 599).cast("long").alias("errors"),
         )
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        counts_sink(counts, PATH_COUNTS, count)(batch, number)
-        previous = f"{clock}/{number - 1}"
-        before = spark.read.parquet(previous).first()[0] if storage.is_table(spark, previous) else NEVER
-        now = max(before, batch.agg(F.max(F.unix_micros("timestamp"))).first()[0] or NEVER)
-        if (now - delay) // length > (before - delay) // length:
-            due = start + length + delay
-            closed = storage.read(spark, counts, stored_by_batch(PATH_COUNTS)).where((due > before) & (due <= now))
-            totals = closed.groupBy("window_start", "path").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+        latest = clock.read(spark, number).unionByName(batch.select(F.unix_micros("timestamp").alias("appended")))
+        now = latest.agg(F.max("appended").alias("appended")).first()[0] or 0
+        counted = count(batch).unionByName(open_windows.read(spark, number)).groupBy("window_start", "path").agg(
+            F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             share = F.col("errors") / F.col("requests")
-            counts_sink(alerts, ALERTS, lambda _: totals.withColumn("share", share).where(share > threshold))(batch, number)
-        spark.createDataFrame([(now,)], "appended long").write.mode("overwrite").parquet(f"{clock}/{number}")
+            closed = counted.where(due <= now).withColumn("share", share).where(share > threshold)
+            counts_sink(alerts, ALERTS, lambda _: closed)(batch, number)
+            open_windows.write(counted.where(due > now), number)
+            clock.write(spark.createDataFrame([(now,)], CLOCK), number)
+        finally:
+            counted.unpersist()
 
     storage.create_if_absent(records.sparkSession, alerts, stored_by_batch(ALERTS), [BATCH_COLUMN])
     return _start(records.where(F.col("topic") == topic), checkpoint, write, trigger)
@@ -500,3 +505,35 @@ def start_error_rate_alerts(
 
 def error_rate_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
     return storage.read(spark, f"{run_dir}/alerts", ALERTS)
+
+
+# ---- re-sent records -----------------------------------------------------------------
+
+
+def start_resend_dedup(
+    records: DataFrame,
+    run_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    span_seconds: int = 60,
+    topic: str = ACCESS_TOPIC,
+) -> StreamingQuery:
+    """Pass each record of the topic on once, without the copies that producers append when they
+    try again.
+
+    What is carried from batch to batch is the last ``span_seconds`` of each partition, so a copy is
+    found in whichever batch it comes.  Records without a value are left out.  ``run_dir`` belongs to this
+    stream alone, and a partition's records must come in the order of appending."""
+    passed, recent = f"{run_dir}/records", Carried(f"{run_dir}/recent", MESSAGES)
+
+    def write(batch: DataFrame, number: int) -> None:
+        earlier = recent.read(batch.sparkSession, number)
+        counts_sink(passed, MESSAGES, lambda rows: resends.without_resends(rows, earlier, span_seconds))(batch, number)
+        recent.write(resends.last_sent(batch, earlier, span_seconds), number)
+
+    storage.create_if_absent(records.sparkSession, passed, stored_by_batch(MESSAGES), [BATCH_COLUMN])
+    return _start(records.where((F.col("topic") == topic) & F.col("value").isNotNull()), checkpoint, write, trigger)
+
+
+def records_sent_once(spark: SparkSession, run_dir: str) -> DataFrame:
+    return storage.read(spark, f"{run_dir}/records", MESSAGES)

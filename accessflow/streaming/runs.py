@@ -220,3 +220,10 @@ def stream_read_progress(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_read_progress")
     _run(jobs.start_read_progress(_records(spark, folder), f"{run}/progress", f"{ckpt}/progress", AVAILABLE_NOW))
     return jobs.read_progress(spark, f"{run}/progress")
+
+
+def stream_resend_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``accesslog`` records without the copies that producers appended within a minute."""
+    run, ckpt = _dirs(spark, "stream_resend_dedup")
+    _run(jobs.start_resend_dedup(_records(spark, folder), run, f"{ckpt}/resends", AVAILABLE_NOW))
+    return jobs.records_sent_once(spark, run)

@@ -96,3 +96,11 @@ SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_of
        max("offset") - min("offset") + 1 - count(*) AS missing, arg_max(timestamp, "offset") AS last_timestamp
 FROM messages GROUP BY ALL
 """
+
+STREAM_RESEND_DEDUP = """
+SELECT topic, partition, "offset", timestamp, key, value FROM messages
+WHERE topic = 'accesslog' AND value IS NOT NULL
+QUALIFY coalesce(timestamp - max(timestamp) OVER (
+    PARTITION BY partition, key, value ORDER BY "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+) > INTERVAL 1 MINUTE, true)
+"""

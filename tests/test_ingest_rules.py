@@ -49,6 +49,9 @@ def one(spark, value):
         ("2024-03-01T05:41:05Z", (2024, 3, 1, 5), datetime.datetime(2024, 3, 1, 5, 41, 5)),
         ("2024-03-01T01:30:00+08:00", (2024, 3, 1, 1), datetime.datetime(2024, 2, 29, 17, 30)),
         ("2024-03-01T01:30:00+0800", (2024, 3, 1, 1), datetime.datetime(2024, 2, 29, 17, 30)),
+        ("2024-03-01T10:00:00+19:00", (2024, 3, 1, 10), datetime.datetime(2024, 2, 29, 15)),
+        ("2024-03-01T10:00:00-2330", (2024, 3, 1, 10), datetime.datetime(2024, 3, 2, 9, 30)),
+        ("2024-03-01T10:00:00+24:00", (0, 0, 0, 0), None),
         ("2024-03-01T05:41:05.123456Z", (2024, 3, 1, 5), datetime.datetime(2024, 3, 1, 5, 41, 5, 123000)),
         ("2024-03-01T05:41:05", (2024, 3, 1, 5), datetime.datetime(2024, 3, 1, 5, 41, 5)),
         ("2024-03-01", (2024, 3, 1, 0), datetime.datetime(2024, 3, 1)),
@@ -279,3 +282,16 @@ def test_the_empty_token_is_a_distinct_word(spark):
     from accessflow.operators import text
 
     assert text.approx_distinct_words(spark.createDataFrame([("",), ("a b",)], "value string")).first()[0] == 3
+
+
+def test_time_must_be_the_lines_own_string(spark):
+    # Made-up lines: the time beside a nested one, numeric, boolean, nested, and with an escaped key.
+    values = [
+        '{"type":"webaccess","time":20260301,"x":{"time":"a"}}',
+        '{"type":"webaccess","\\u0074ime":"2026-03-01T05:41:05Z"}',
+        '{"type":"webaccess","time":true}',
+        '{"type":"webaccess","time":{"a":1}}',
+        '{"type":"webaccess","x":{"time":1},"time":"true"}',
+    ]
+    rows = ingest.time_buckets(decode(spark, values)).collect()
+    assert sorted((r["line_no"], r["time_text"]) for r in rows) == [(2, "2026-03-01T05:41:05Z"), (5, "true")]

@@ -27,7 +27,7 @@ STREAMS = [
     "stream_total_word_counts", "stream_topic_word_counts", "stream_windowed_word_counts",
     "stream_batch_substring_counts", "stream_access_log_ingest", "stream_log_rejects",
     "stream_hourly_request_counts", "stream_hourly_latency_percentiles", "stream_user_agent_hourly",
-    "stream_access_log_compaction", "stream_error_rate_alerts", "stream_read_progress",
+    "stream_access_log_compaction", "stream_error_rate_alerts", "stream_read_progress", "stream_resend_dedup",
 ]
 FOLDERS = ["sf0.001", "odd"]
 

@@ -1,6 +1,8 @@
 """Raw text files as numbered lines, and the JSON rendering of stored rows."""
 
 import json
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -97,3 +99,29 @@ def test_key_values_match_python_parser(spark, data_dir):
         row for r in lines.collect() for row in expected_key_values(r["file_name"], r["line_no"], r["value"])
     )
     assert got == expected
+
+
+def test_key_values_of_nested_and_repeated_keys(spark):
+    """Made-up lines whose nested keys repeat the outer ones, with numbers in many spellings."""
+    from accessflow.operators import jsoncols
+
+    rng = random.Random(13)
+    names, numbers = ["s", "n", "t", 'q"1', "é"], ["7", "-0", "1.50", "0.010", "2.5E+3", "1e-7", "9007199254740993.0", "12345678901234567890"]
+    texts = ['"5 apples"', '"1"', '"true"', '""', '"a \\" -3: x"', '"\\u00e9, 4"', "true", "false", "null"]
+
+    def value(depth):
+        kind = rng.random()
+        if depth and kind < 0.3:
+            return "{" + ", ".join(f"{json.dumps(k)}: {value(depth - 1)}" for k in rng.sample(names, rng.randint(0, 3))) + "}"
+        if depth and kind < 0.4:
+            return "[" + ",".join(value(depth - 1) for _ in range(rng.randint(0, 3))) + "]"
+        return rng.choice(numbers if kind < 0.7 else texts)
+
+    lines = ["{" + ",".join(f"{json.dumps(rng.choice(names))} :{value(2)}" for _ in range(rng.randint(0, 5))) + "}" for _ in range(400)]
+    lines += ['{"s":"12","t":{"s":7}}', '{"a":{"n":1.50},"n":2.50}', '{"d":"5 apples","x":{"d":3}}']
+    lines += ['{"a":01}', '{"a":1.}', '{1:2}', '{"a":-}', '{"a":1 2}', '{"a":tru}', '{"a":12x}', '{"a" 1:2}', '{"a":truefalse}', "12", "[1]"]
+    rows = [("f", i, t) for i, t in enumerate(lines)]
+    found = jsoncols.key_values(spark.createDataFrame(rows, "file_name string, line_no long, value string")).collect()
+    expected = [r for row in rows for r in expected_key_values(*row)]
+    bare = lambda r: (*r[:3], None if r[3] is None else re.sub(r'"(-?[0-9][0-9.eE+-]*)"', r"\1", r[3]) if r[3][:1] in ("{", "[") else r[3])
+    assert sorted(map(repr, map(bare, map(tuple, found)))) == sorted(map(repr, map(bare, expected)))

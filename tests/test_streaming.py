@@ -265,3 +265,34 @@ def test_alerts_come_once_when_a_window_closes(spark, scratch):
     assert start() == [(T0, "/a", 2, 1, 0.5)]
     forget_last_commit(ckpt)
     assert start() == [(T0, "/a", 2, 1, 0.5)]
+
+
+def test_resent_records_pass_once_however_the_stream_is_cut(spark, scratch):
+    # Made-up appends: a chain of copies 50 seconds apart, one copy too late, and a null value.
+    sent = [(0, "a"), (10, "b"), (50, "a"), (70, "b"), (100, "a"), (150, "a"), (211, "a"), (212, None), (220, "B"), (271, "a")]
+    expected = [(0, "a"), (10, "b"), (211, "a"), (220, "B")]
+    for n, cuts in enumerate([[10], [1] * 10, [3, 4, 3]]):
+        source, out, ckpt = (f"{scratch}/{n}/{x}" for x in ("records", "once", "ckpt"))
+        rest = iter(sent)
+        parts = [[next(rest) for _ in range(size)] for size in cuts]
+
+        def start():
+            run(jobs.start_resend_dedup(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
+            rows = jobs.records_sent_once(spark, out).orderBy("offset").collect()
+            return [(int((r["timestamp"] - T0).total_seconds()), r["value"]) for r in rows]
+
+        record_files(spark, source, parts[:1])
+        start()
+        record_files(spark, source, parts[1:], first_offset=cuts[0], prefix="rest")
+        assert start() == expected
+        forget_last_commit(ckpt)
+        assert start() == expected
+
+
+def test_streams_without_records_give_empty_results(spark, scratch):
+    from accessflow.streaming import runs
+
+    os.makedirs(f"{scratch}/none")
+    pq.write_table(ARROW_SCHEMA.empty_table(), f"{scratch}/none/messages.parquet")
+    for job in (runs.stream_hourly_latency_percentiles, runs.stream_error_rate_alerts, runs.stream_resend_dedup):
+        assert job(spark, f"{scratch}/none").count() == 0
