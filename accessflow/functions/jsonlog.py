@@ -48,10 +48,6 @@ JSON_OPTIONS = {
 }
 
 JSON_WHITESPACE = " \t\r\n"
-SECOND_VALUE_HINT = r"\}\s*\S"
-"""A closing brace before the end of the line.  A flat log object has only its final
-one; nested objects, braces inside strings and second values all show this."""
-
 FRACTION_USER_ID = r'("user_id"\s*:\s*)(-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])'
 
 BARE = "\ufdd0"
@@ -84,10 +80,11 @@ def is_single_object(value: Column, corrupt: Column) -> Column:
     trimmed text is enclosed in braces, and, read as the only element of an array, it
     makes an array of length one (the parser alone stops after a first object, so
     ``{..} {..}`` and ``{..}x`` would pass)."""
-    trimmed = F.trim(value, F.lit(JSON_WHITESPACE))
+    enclosed = value.startswith("{") & value.endswith("}")
+    trimmed = F.when(enclosed, value).otherwise(F.trim(value, F.lit(JSON_WHITESPACE)))
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     # Only lines with a closing brace before their end can hold a second value.
-    suspect = value.rlike(SECOND_VALUE_HINT)
+    suspect = F.instr(trimmed, "}") < F.length(trimmed)
     return (
         value.isNotNull()
         & corrupt.isNull()
@@ -111,12 +108,15 @@ def number_is_bad(text: Column, converted: Column) -> Column:
 
 
 def bare_marked(value: Column) -> Column:
-    """The line with every bare value (number, ``true``, ``false``) as a marked string, null if one is
-    not written as JSON allows.
+    """The line with every bare value (number, ``true``, ``false``) as a marked string.
 
     Parsed as text, a bare value then keeps its spelling and can be told from a string."""
-    marked = F.regexp_replace(value, _BARE_VALUE, f'$1"{BARE}$2"')
-    return F.when(~marked.rlike(_NOT_A_VALUE), marked)
+    return F.regexp_replace(value, _BARE_VALUE, f'$1"{BARE}$2"')
+
+
+def well_marked(marked: Column) -> Column:
+    """Whether every marked value is written, and placed, as JSON allows."""
+    return ~marked.rlike(_NOT_A_VALUE)
 
 
 def is_bare(parsed: Column) -> Column:

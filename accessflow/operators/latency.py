@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +185,40 @@ def percentiles_from_histograms(hist: DataFrame, keys: Sequence[str]) -> DataFra
     """Exact percentiles of coarser groups (days, months) by adding hourly histograms."""
     merged = hist.groupBy(*keys, "latency").agg(F.sum("c").alias("c"))
     return lower_percentiles_from_counts(merged, keys)
+
+
+SHIFTS = "year int, month int, day int, hour int, requests long, baseline_requests long, slower double, faster double"
+
+
+def _shifts(rows: pa.Table) -> pa.Table:
+    """Compare the hours of one weekday hour, in order of date, each with all before it."""
+    rows = rows.sort_by("date")
+    latencies, slots = np.unique(rows["latency"].to_numpy(), return_inverse=True)
+    counts, days = rows["requests"].to_numpy(), rows["date"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, days[1:] != days[:-1]])
+    earlier, found = np.zeros(len(latencies), np.int64), []
+    for a, b in zip(starts, [*starts[1:], len(days)]):
+        hour = np.bincount(slots[a:b], counts[a:b], len(latencies)).astype(np.int64)
+        if earlier.any():
+            n, m = int(hour.sum()), int(earlier.sum())
+            ahead = np.cumsum(earlier) / m - np.cumsum(hour) / n
+            found.append((a, n, m, max(0.0, float(ahead.max())), max(0.0, float(-ahead.min()))))
+        earlier += hour
+    at = [f[0] for f in found]
+    columns = [rows[c].take(pa.array(at, pa.int64())) for c in BUCKET]
+    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    return pa.table([*columns, *(pa.array([f[i + 1] for f in found], t) for i, t in enumerate(types))],
+                    names=[*BUCKET, "requests", "baseline_requests", "slower", "faster"])
+
+
+def hourly_shifts(log: DataFrame) -> DataFrame:
+    """How far each hour's latencies depart from those of the same weekday and hour in earlier weeks.
+
+    ``slower`` and ``faster`` are the largest gaps between the two cumulative shares, from 0 (equal) to 1
+    (apart).  Requests are counted per hour and latency first; what is compared in one place is
+    the counts of one weekday hour, which do not grow with traffic.  Hours without a real date
+    or without an earlier week give no row."""
+    counts = log.groupBy(*BUCKET, "latency").agg(F.count("*").alias("requests"))
+    date = F.format_string("%04d-%02d-%02d", "year", "month", "day").try_cast("date")
+    dated = counts.withColumn("date", date).where("date is not null and latency is not null")
+    return dated.groupBy(F.dayofweek("date"), "hour").applyInArrow(_shifts, SHIFTS)

@@ -91,13 +91,34 @@ def top_paths_per_hour(log: DataFrame, k: int = 10) -> DataFrame:
     return top_paths(log, BUCKET, k)
 
 
+TRACKED_PATHS = 10_000
+"""Paths that a summary of frequent items keeps.  Counts are then off by less than 0.1 percent of
+the rows; a path seen once or twice is dropped before anything is shuffled."""
+
+
 def approx_top_paths_per_day(log: DataFrame, k: int = 10) -> DataFrame:
-    """Daily top paths.
+    """Daily top paths from mergeable summaries of frequent items.
+
+    Each task sends one summary a day, whatever number of different paths it has read."""
+    top = log.where("path is not null").groupBy(*DAY).agg(F.expr(f"approx_top_k(path, {int(k)}, {TRACKED_PATHS})").alias("top"))
+    order = F.array_sort("top", lambda a, b: F.when(a["count"] != b["count"], F.sign(b["count"] - a["count"]).cast("int")).when(a["item"] < b["item"], -1).when(a["item"] > b["item"], 1).otherwise(0))
+    ranked = top.select(*DAY, F.posexplode(order).alias("at", "entry"))
+    return ranked.select(*DAY, (F.col("at") + 1).alias("rank"), F.col("entry.item").alias("path"), F.col("entry.count").alias("requests"))
+
 
-    Counting (day, path) pairs with partial aggregation is already bounded by the
-    number of distinct pairs, and gives exact counts, which satisfy any count-error
-    bound; the hot path is collapsed map-side before it is shuffled."""
-    return top_paths(log, DAY, k)
+def subtotals(log: DataFrame) -> DataFrame:
+    """Requests and distinct known users by hour, method and status, with every subtotal.
+
+    ``by_hour``, ``by_method`` and ``by_status`` tell which columns a row is grouped by, so a null method can be
+    told from a total over methods.  The log is read once and summed up per user before it is
+    repeated for the eight groupings."""
+    users = log.groupBy(F.struct(*BUCKET).alias("bucket"), "method", "status", "user_id").agg(F.count("*").alias("requests"))
+    grouped = lambda c: (F.grouping(c) == 0).alias(f"by_{'hour' if c == 'bucket' else c}")
+    known = F.when(F.col("user_id") != 0, F.col("user_id"))
+    totals = users.cube("bucket", "method", "status").agg(
+        *map(grouped, ("bucket", "method", "status")), F.sum("requests").alias("requests"), F.count_distinct(known).alias("users")
+    )
+    return totals.select("by_hour", "by_method", "by_status", "bucket.*", "method", "status", "requests", "users")
 
 
 def approx_distinct_users_per_hour(log: DataFrame, lg_k: int = 14) -> DataFrame:

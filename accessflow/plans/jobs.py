@@ -213,6 +213,11 @@ def approx_distinct_users_per_hour(spark: SparkSession, folder: str) -> DataFram
     return traffic.approx_distinct_users_per_hour(_access_log(spark, folder))
 
 
+def traffic_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and users by hour, method and status, with all subtotals in one report."""
+    return traffic.subtotals(_access_log(spark, folder))
+
+
 def access_log_hour_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One hour of the access log, read in place: the filter reaches the scan, which skips
     other partitions or row groups."""
@@ -266,6 +271,11 @@ def custom_level_latency_percentiles(spark: SparkSession, folder: str) -> DataFr
     return latency.custom_level_percentiles(_access_log(spark, folder), CUSTOM_LEVELS)
 
 
+def hourly_latency_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Find unusually slow hours: each hour's latencies against the same hour of earlier weeks."""
+    return latency.hourly_shifts(_access_log(spark, folder))
+
+
 HISTOGRAM_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType()) for c in BUCKET]
     + [T.StructField("latency", T.IntegerType()), T.StructField("c", T.LongType())]

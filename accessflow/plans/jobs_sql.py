@@ -453,3 +453,36 @@ FULL JOIN (SELECT year, month, day, hour, method, [{", ".join(name for name, _ i
   USING (year, month, day, hour, method)
 LEFT JOIN counts USING (year, month, day, hour, method)
 """
+
+TRAFFIC_SUBTOTALS = """
+SELECT grouping(hour) = 0 AS by_hour, grouping(method) = 0 AS by_method, grouping(status) = 0 AS by_status,
+       year, month, day, hour, method, status, count(*)::bigint AS requests,
+       count(DISTINCT user_id) FILTER (WHERE user_id <> 0)::bigint AS users
+FROM access_log
+GROUP BY GROUPING SETS (
+  (year, month, day, hour, method, status), (year, month, day, hour, method), (year, month, day, hour, status),
+  (year, month, day, hour), (method, status), (method), (status), ())
+"""
+
+HOURLY_LATENCY_SHIFT = """
+WITH counts AS (
+  SELECT year, month, day, hour, latency, count(*) AS n, try_cast(format('{:04d}-{:02d}-{:02d}', year, month, day) AS date) AS date
+  FROM access_log WHERE latency IS NOT NULL GROUP BY ALL),
+hours AS (SELECT year, month, day, hour, date, sum(n) AS requests FROM counts WHERE date IS NOT NULL GROUP BY ALL),
+earlier AS (
+  SELECT h.*, c.latency, sum(c.n) AS n FROM hours h
+  JOIN counts c ON c.hour = h.hour AND c.date < h.date AND (h.date - c.date) % 7 = 0 GROUP BY ALL),
+own AS (SELECT year, month, day, hour, latency, sum(n) AS n FROM counts WHERE date IS NOT NULL GROUP BY ALL),
+points AS (
+  SELECT year, month, day, hour, requests, latency, sum(b) AS b, sum(o) AS o FROM (
+    SELECT year, month, day, hour, requests, latency, n AS b, 0 AS o FROM earlier
+    UNION ALL
+    SELECT o.year, o.month, o.day, o.hour, h.requests, o.latency, 0, o.n FROM own o JOIN hours h USING (year, month, day, hour))
+  GROUP BY ALL),
+sums AS (
+  SELECT *, sum(b) OVER w AS bs, sum(o) OVER w AS os, sum(b) OVER (PARTITION BY year, month, day, hour) AS m
+  FROM points WINDOW w AS (PARTITION BY year, month, day, hour ORDER BY latency))
+SELECT year, month, day, hour, requests::bigint AS requests, m::bigint AS baseline_requests,
+       greatest(0, max(bs / m - os / requests)) AS slower, greatest(0, max(os / requests - bs / m)) AS faster
+FROM sums WHERE m > 0 GROUP BY ALL
+"""

@@ -88,6 +88,19 @@ def test_top_paths_per_day_bounds(spark, folder):
         assert all(p in names for p, c in paths.items() if c > kth + 0.002 * total)
 
 
+def test_top_paths_among_many_rare_ones(spark):
+    """A made-up day with 300,000 paths seen once and twelve that stand out."""
+    from accessflow.operators import traffic
+
+    rare = spark.range(300_000).select(F.concat(F.lit("/once/"), "id").alias("path"))
+    top = spark.range(12).select(F.explode(F.sequence(F.lit(1), F.col("id") * 1000 + 1000)).alias("n"), F.concat(F.lit("/top/"), "id").alias("path"))
+    log = rare.union(top.select("path")).select(F.lit(2026).alias("year"), F.lit(3).alias("month"), F.lit(1).alias("day"), "path")
+    rows = traffic.approx_top_paths_per_day(log.repartition(8)).orderBy("rank").collect()
+    total = 300_000 + 78_000
+    assert [r["path"] for r in rows] == [f"/top/{i}" for i in range(11, 1, -1)]
+    assert all(abs(r["requests"] - 1000 * (12 - r["rank"] + 1)) <= 0.001 * total for r in rows)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

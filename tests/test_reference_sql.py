@@ -20,7 +20,7 @@ BATCH = [
     "user_agent_month_newest_first", "user_agent_hourly_rollup", "user_agent_literal_upsert",
     "substring_line_counts", "file_substring_line_counts", "text_tokens", "text_word_counts", "top_words",
     "hourly_error_rates", "daily_percentiles_from_histograms", "user_sessions", "user_retention",
-    "percentile_rollup_audit",
+    "percentile_rollup_audit", "traffic_subtotals", "hourly_latency_shift",
 ]
 STREAMS = [
     "stream_topic_subscription", "stream_batch_word_counts", "stream_latest_word_counts",
