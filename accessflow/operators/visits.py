@@ -14,14 +14,14 @@ def known_requests(log: DataFrame) -> DataFrame:
     return log.where((F.col("user_id") != 0) & F.col("time").isNotNull())
 
 
-def sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per visit: requests of a user with less than the gap between them.
+def slots(log: DataFrame, gap_minutes: int) -> DataFrame:
+    """Each user's requests in slots of the gap's length, reduced to their ends.
 
-    Requests in one slot of the gap's length are always less than the gap apart, so
-    each slot is reduced to its ends first and only slots are put in order."""
+    Requests in one slot are always less than the gap apart, so they belong to one visit.  Slots
+    of different parts of a log can be merged later (``merged_slots``)."""
     gap = gap_minutes * 60 * 1_000_000
     micros = F.unix_micros("time")
-    slots = known_requests(log).groupBy("user_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot")).agg(
+    return known_requests(log).groupBy("user_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot")).agg(
         F.min(micros).alias("first"),
         F.max(micros).alias("last"),
         F.count(F.lit(1)).alias("requests"),
@@ -29,8 +29,18 @@ def sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min(F.struct(micros.alias("at"), F.col("path").isNull().alias("none"), "path")).alias("entry"),
         F.min(F.struct((-micros).alias("at"), F.col("path").isNull().alias("none"), "path")).alias("exit"),
     )
+
+
+def merged_slots(parts: DataFrame) -> DataFrame:
+    """One row per user and slot from the slots of several parts of a log."""
+    least = [F.min(c).alias(c) for c in ("first", "entry", "exit")]
+    return parts.groupBy("user_id", "slot").agg(*least, F.max("last").alias("last"), F.sum("requests").alias("requests"))
+
+
+def visits_of(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join neighbouring slots to visits: less than the gap from one request to the next."""
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap, F.lit(True))
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap_minutes * 60 * 1_000_000, F.lit(True))
     visits = slots.withColumn("starts", starts.cast("int")).withColumn("visit", F.sum("starts").over(in_order))
     return visits.groupBy("user_id", "visit").agg(
         F.timestamp_micros(F.min("first")).alias("session_start"),
@@ -41,6 +51,11 @@ def sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("visit")
 
 
+def sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit: requests of a user with less than the gap between them."""
+    return visits_of(slots(log, gap_minutes), gap_minutes)
+
+
 def retention(log: DataFrame) -> DataFrame:
     """Users by the day they were first seen and the days after it they were active."""
     days = known_requests(log).select("user_id", F.to_date("time").alias("day")).distinct()

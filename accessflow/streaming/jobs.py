@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accessflow.functions.agents import FAMILY_RULES
 from accessflow.functions.tokens import space_tokens
-from accessflow.operators import agents
+from accessflow.operators import agents, alerts, visits
 from accessflow.operators import ingest as ingest_ops
 from accessflow.operators import latency, resends
 from accessflow.plans import storage
@@ -471,7 +471,7 @@ def start_error_rate_alerts(
     are carried, so a batch's cost does not depend on how long the stream has run.  Each batch
     stores its alerts in a partition of its own: a replay writes the same again.  ``run_dir``
     belongs to this stream alone, and records must come in the order of appending."""
-    alerts, open_windows, clock = f"{run_dir}/alerts", Carried(f"{run_dir}/open", PATH_COUNTS), Carried(f"{run_dir}/clock", CLOCK)
+    told, open_windows, clock = f"{run_dir}/alerts", Carried(f"{run_dir}/open", PATH_COUNTS), Carried(f"{run_dir}/clock", CLOCK)
     length, delay = (m * 60_000_000 for m in (window_minutes, delay_minutes))
     due = F.unix_micros("window_start") + length + delay
 
@@ -493,13 +493,13 @@ def start_error_rate_alerts(
         try:
             share = F.col("errors") / F.col("requests")
             closed = counted.where(due <= now).withColumn("share", share).where(share > threshold)
-            counts_sink(alerts, ALERTS, lambda _: closed)(batch, number)
+            counts_sink(told, ALERTS, lambda _: closed)(batch, number)
             open_windows.write(counted.where(due > now), number)
             clock.write(spark.createDataFrame([(now,)], CLOCK), number)
         finally:
             counted.unpersist()
 
-    storage.create_if_absent(records.sparkSession, alerts, stored_by_batch(ALERTS), [BATCH_COLUMN])
+    storage.create_if_absent(records.sparkSession, told, stored_by_batch(ALERTS), [BATCH_COLUMN])
     return _start(records.where(F.col("topic") == topic), checkpoint, write, trigger)
 
 
@@ -537,3 +537,104 @@ def start_resend_dedup(
 
 def records_sent_once(spark: SparkSession, run_dir: str) -> DataFrame:
     return storage.read(spark, f"{run_dir}/records", MESSAGES)
+
+
+# ---- requests before an alert --------------------------------------------------------
+
+
+ALERT_TOPIC = "alerts"
+ALERT_CONTEXT = T.StructType(
+    [f for f in MESSAGES if f.name in alerts.ALERT]
+    + [T.StructField("requests", T.LongType()), T.StructField("errors", T.LongType()), T.StructField("worst_path", T.StringType())]
+)
+RECENT_REQUESTS = T.StructType(
+    [
+        T.StructField("time", T.TimestampType()),
+        T.StructField("appended", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("errors", T.LongType()),
+    ]
+)
+TOPIC_CLOCK = T.StructType([T.StructField("topic", T.StringType()), T.StructField("appended", T.LongType())])
+
+
+def start_alert_context(
+    records: DataFrame,
+    run_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    span_minutes: int = 5,
+    wait_minutes: int = 30,
+) -> StreamingQuery:
+    """Tell for each alert what the gateway did in the ``span_minutes`` before it.
+
+    An alert is answered once both topics have come ``wait_minutes`` past it.  Carried from batch to
+    batch are the alerts that still wait and the requests that they or later alerts can ask for.
+    ``run_dir`` belongs to this stream alone, and each topic's records must come in the order of appending."""
+    answers, waiting = f"{run_dir}/answers", Carried(f"{run_dir}/waiting", T.StructType([f for f in MESSAGES if f.name in alerts.ALERT]))
+    recent, clock = Carried(f"{run_dir}/recent", RECENT_REQUESTS), Carried(f"{run_dir}/clock", TOPIC_CLOCK)
+    span, wait = (m * 60_000_000 for m in (span_minutes, wait_minutes))
+    raised = F.unix_micros("timestamp")
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        seen = clock.read(spark, number).unionByName(batch.select("topic", raised.alias("appended")))
+        now = {r.topic: r.appended for r in seen.groupBy("topic").agg(F.max("appended").alias("appended")).collect()}
+        past = min(now.get(ACCESS_TOPIC, 0), now.get(ALERT_TOPIC, 0)) - wait
+        asked = batch.where((F.col("topic") == ALERT_TOPIC) & F.col("value").isNotNull()).select(*alerts.ALERT)
+        asked = asked.unionByName(waiting.read(spark, number)).persist(StorageLevel.MEMORY_AND_DISK)
+        loaded = decoded_records(batch, ACCESS_TOPIC, "timestamp").where("marked and reason is null and time is not null").select(
+            "time", F.col("timestamp").alias("appended"), "path", F.lit(1).cast("long").alias("requests"),
+            F.col("status").between(500, 599).cast("long").alias("errors"),
+        )
+        rows = loaded.unionByName(recent.read(spark, number)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            due = asked.where(raised <= past)
+            counts_sink(answers, ALERT_CONTEXT, lambda _: alerts.requests_before(due, rows, span_minutes, wait_minutes))(batch, number)
+            oldest = asked.where(raised > past).agg(F.min(raised)).first()[0]
+            needed = min(x for x in (oldest, now.get(ALERT_TOPIC, 0)) if x is not None) - span
+            recent.write(rows.where(F.unix_micros("time") >= needed), number)
+            waiting.write(asked.where(raised > past), number)
+            clock.write(spark.createDataFrame(list(now.items()), TOPIC_CLOCK), number)
+        finally:
+            asked.unpersist()
+            rows.unpersist()
+
+    storage.create_if_absent(records.sparkSession, answers, stored_by_batch(ALERT_CONTEXT), [BATCH_COLUMN])
+    return _start(records.where(F.col("topic").isin(ACCESS_TOPIC, ALERT_TOPIC)), checkpoint, write, trigger)
+
+
+def alert_context(spark: SparkSession, run_dir: str) -> DataFrame:
+    return storage.read(spark, f"{run_dir}/answers", ALERT_CONTEXT)
+
+
+# ---- visits --------------------------------------------------------------------------
+
+
+_PATH_AT = T.StructType(
+    [T.StructField("at", T.LongType()), T.StructField("none", T.BooleanType()), T.StructField("path", T.StringType())]
+)
+VISIT_SLOTS = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("user_id", "slot", "first", "last", "requests")]
+    + [T.StructField(c, _PATH_AT) for c in ("entry", "exit")]
+)
+"""Users' requests in short slots of time, stored by the micro-batch that brought them."""
+
+
+def start_user_visits(
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, gap_minutes: int = 30
+) -> StreamingQuery:
+    """Keep every known user's visits up to date.
+
+    Each batch stores the slots of its own requests; ``user_visits`` merges them.  So a request
+    that comes late, however late, lengthens a visit or joins two without rewriting anything,
+    and a replayed batch writes its own partition again.  ``fold_counts`` with ``merged_slots`` shortens the table."""
+    storage.create_if_absent(records.sparkSession, path, stored_by_batch(VISIT_SLOTS), [BATCH_COLUMN])
+    sink = counts_sink(path, VISIT_SLOTS, lambda batch: visits.slots(loaded_records(batch), gap_minutes))
+    return _start(records.where(F.col("topic") == ACCESS_TOPIC), checkpoint, sink, trigger)
+
+
+def user_visits(spark: SparkSession, path: str, gap_minutes: int = 30) -> DataFrame:
+    """All visits as of the last finished batch."""
+    return visits.visits_of(visits.merged_slots(storage.read(spark, path, VISIT_SLOTS)), gap_minutes)

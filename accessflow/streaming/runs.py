@@ -227,3 +227,17 @@ def stream_resend_dedup(spark: SparkSession, folder: str) -> DataFrame:
     run, ckpt = _dirs(spark, "stream_resend_dedup")
     _run(jobs.start_resend_dedup(_records(spark, folder), run, f"{ckpt}/resends", AVAILABLE_NOW))
     return jobs.records_sent_once(spark, run)
+
+
+def stream_alert_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, errors and the worst path of the five minutes before each alert."""
+    run, ckpt = _dirs(spark, "stream_alert_context")
+    _run(jobs.start_alert_context(_records(spark, folder), run, f"{ckpt}/context", AVAILABLE_NOW))
+    return jobs.alert_context(spark, run)
+
+
+def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known user's visits, kept while log lines arrive in any order."""
+    run, ckpt = _dirs(spark, "stream_user_sessions")
+    _run(jobs.start_user_visits(_records(spark, folder), f"{run}/visits", f"{ckpt}/visits", AVAILABLE_NOW))
+    return jobs.user_visits(spark, f"{run}/visits")

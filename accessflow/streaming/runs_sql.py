@@ -4,7 +4,7 @@ A stream's result after all records have arrived is a plain query over the store
 records table ``messages``; these constants state it independently of Spark.
 """
 
-from accessflow.plans.jobs_sql import ACCESS_LOG_COLUMNS, FAMILY_CASE, PICKS, decoded_lines, tokens_of
+from accessflow.plans.jobs_sql import ACCESS_LOG_COLUMNS, FAMILY_CASE, PICKS, USER_SESSIONS, decoded_lines, tokens_of
 
 BATCH_START = "to_timestamp(floor(epoch(timestamp) / 2) * 2)"
 
@@ -104,3 +104,27 @@ QUALIFY coalesce(timestamp - max(timestamp) OVER (
     PARTITION BY partition, key, value ORDER BY "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
 ) > INTERVAL 1 MINUTE, true)
 """
+
+STREAM_ALERT_CONTEXT = f"""
+WITH a AS (
+  SELECT DISTINCT partition, "offset", timestamp, value FROM messages
+  WHERE topic = 'alerts' AND value IS NOT NULL AND timestamp + INTERVAL 30 MINUTE <= (
+    SELECT min(newest) FROM (SELECT max(timestamp) AS newest FROM messages WHERE topic IN ('alerts', 'accesslog') GROUP BY topic))),
+r AS (
+  SELECT d.time, d.path, (d.status BETWEEN 500 AND 599)::int AS error, m.timestamp AS appended
+  FROM ({DECODED_ACCESS_RECORDS}) d
+  JOIN (SELECT DISTINCT * FROM messages) m ON m.topic = d.record_topic AND m.partition = d.partition AND m."offset" = d."offset"
+  WHERE d.reason IS NULL AND d.time IS NOT NULL),
+by_path AS (
+  SELECT a.partition, a."offset", r.path, count(*) AS requests, sum(r.error) AS errors
+  FROM a JOIN r ON r.time >= a.timestamp - INTERVAL 5 MINUTE AND r.time < a.timestamp AND r.appended < a.timestamp + INTERVAL 30 MINUTE
+  GROUP BY ALL),
+worst AS (
+  SELECT partition, "offset", path FROM by_path WHERE path IS NOT NULL AND errors > 0
+  QUALIFY row_number() OVER (PARTITION BY partition, "offset" ORDER BY errors DESC, path) = 1)
+SELECT a.partition, a."offset", a.timestamp, a.value, coalesce(sum(b.requests), 0)::bigint AS requests,
+       coalesce(sum(b.errors), 0)::bigint AS errors, any_value(w.path) AS worst_path
+FROM a LEFT JOIN by_path b USING (partition, "offset") LEFT JOIN worst w USING (partition, "offset") GROUP BY ALL
+"""
+
+STREAM_USER_SESSIONS = f"WITH access_log AS ({LOADED_ACCESS_RECORDS}) SELECT * FROM ({USER_SESSIONS})"

@@ -81,8 +81,12 @@ def summed_counts(spark: SparkSession, path: str, schema: T.StructType, key: Seq
     return _added_up(storage.read(spark, path, stored_by_batch(schema)), schema, key)
 
 
-def fold_counts(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]) -> None:
-    """Add the stored batches up into one partition, so that reads stay short.
+def fold_counts(
+    spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Add the stored batches up into one partition, so that reads stay short; ``merge`` does it for
+    rows that are more than sums.
 
     Run it while no stream writes to the table.  The newest batch of every checkpoint
     stays as it is: a restart may replay that one, and no other."""
@@ -93,6 +97,8 @@ def fold_counts(spark: SparkSession, path: str, schema: T.StructType, key: Seque
         if number != FOLDED:
             newest[number >> 32] = max(number, newest.get(number >> 32, number))
     kept = F.col(BATCH_COLUMN).isin(*newest.values())
-    folded = _added_up(stored.where(~kept), schema, key).withColumn(BATCH_COLUMN, F.lit(FOLDED).cast("bigint"))
+    older = stored.where(~kept)
+    added = merge(older).select(*schema.fieldNames()) if merge else _added_up(older, schema, key)
+    folded = added.withColumn(BATCH_COLUMN, F.lit(FOLDED).cast("bigint"))
     rows = folded.unionByName(stored.where(kept)).checkpoint(eager=True)
     storage.overwrite_under_prefix(spark, rows, path, layout, [BATCH_COLUMN], [])

@@ -28,6 +28,7 @@ STREAMS = [
     "stream_batch_substring_counts", "stream_access_log_ingest", "stream_log_rejects",
     "stream_hourly_request_counts", "stream_hourly_latency_percentiles", "stream_user_agent_hourly",
     "stream_access_log_compaction", "stream_error_rate_alerts", "stream_read_progress", "stream_resend_dedup",
+    "stream_alert_context", "stream_user_sessions",
 ]
 FOLDERS = ["sf0.001", "odd"]
 

@@ -6,9 +6,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from accessflow.operators.visits import merged_slots
 from accessflow.sources import messages
-from accessflow.streaming import jobs
+from accessflow.streaming import jobs, sinks
 
 AVAILABLE_NOW = {"availableNow": True}
 T0 = datetime.datetime(2026, 3, 1, 0, 0, 0)
@@ -221,8 +223,6 @@ def test_compaction_folds_batches_and_keeps_rows(spark, scratch):
 
 
 def test_folded_counts_survive_a_replay(spark, scratch):
-    from accessflow.streaming import sinks
-
     source, out, ckpt = f"{scratch}/records", f"{scratch}/words", f"{scratch}/ckpt"
     record_files(spark, source, BATCHES)
 
@@ -296,3 +296,60 @@ def test_streams_without_records_give_empty_results(spark, scratch):
     pq.write_table(ARROW_SCHEMA.empty_table(), f"{scratch}/none/messages.parquet")
     for job in (runs.stream_hourly_latency_percentiles, runs.stream_error_rate_alerts, runs.stream_resend_dedup):
         assert job(spark, f"{scratch}/none").count() == 0
+
+
+def access_line(when, path, status=200, user=0):
+    """A made-up request at a number of seconds after the start."""
+    stamp = (T0 + datetime.timedelta(seconds=when)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return f'{{"type":"webaccess","time":"{stamp}","latency":1,"path":"{path}","status":{status},"user_id":{user}}}'
+
+
+def topic_files(folder, batches):
+    """One record file for each batch of (topic, append second, value)."""
+    numbers = collections.Counter()
+    for n, batch in enumerate(batches):
+        rows = []
+        for topic, seconds, value in batch:
+            stamp = (T0 + datetime.timedelta(seconds=seconds)).replace(tzinfo=datetime.timezone.utc)
+            rows.append((topic, 0, numbers[topic], stamp, None, value))
+            numbers[topic] += 1
+        write_records(folder, f"part-{n:03d}", rows)
+
+
+@pytest.mark.parametrize("size", [1, 4, 20])
+def test_alerts_are_answered_once_with_what_came_before(spark, scratch, size):
+    appended = [
+        ("accesslog", 100, access_line(99, "/old", 500)), ("accesslog", 400, access_line(350, "/a", 500)),
+        ("alerts", 450, "disk full"), ("accesslog", 460, access_line(449, "/b", 200)), ("accesslog", 461, access_line(450, "/b", 500)),
+        ("accesslog", 2249, access_line(440, "/a", 503)), ("accesslog", 2250, access_line(440, "/a", 503)),
+        ("alerts", 2260, "late"), ("accesslog", 2300, access_line(2259, "/c", 200)), ("alerts", 2301, None),
+    ]
+    source, out, ckpt = (f"{scratch}/{n}" for n in ("records", "context", "ckpt"))
+    topic_files(source, [appended[i : i + size] for i in range(0, len(appended), size)])
+
+    def start():
+        records = messages.table_stream(spark, source, file_glob="*.parquet", max_files_per_trigger=1)
+        run(jobs.start_alert_context(records, out, ckpt, AVAILABLE_NOW))
+        return [(r["value"], r["requests"], r["errors"], r["worst_path"]) for r in jobs.alert_context(spark, out).collect()]
+
+    assert start() == [("disk full", 3, 2, "/a")]
+    forget_last_commit(ckpt)
+    assert start() == [("disk full", 3, 2, "/a")]
+
+
+def test_a_late_request_joins_two_visits(spark, scratch):
+    source, out, ckpt = (f"{scratch}/{n}" for n in ("records", "visits", "ckpt"))
+    minute = 60
+
+    def visits():
+        run(jobs.start_user_visits(stream_of(spark, source), out, ckpt, AVAILABLE_NOW))
+        rows = jobs.user_visits(spark, out).orderBy("session_start").collect()
+        return [(int((r["session_start"] - T0).total_seconds()) // minute, r["requests"], r["entry_path"], r["exit_path"]) for r in rows]
+
+    record_files(spark, source, [[(0, access_line(0, "/in", user=7)), (1, access_line(50 * minute, "/out", user=7))]])
+    assert visits() == [(0, 1, "/in", "/in"), (50, 1, "/out", "/out")]
+    record_files(spark, source, [[(9000, access_line(25 * minute, "/between", user=7))]], first_offset=2, prefix="rest")
+    assert visits() == [(0, 3, "/in", "/out")]
+    sinks.fold_counts(spark, out, jobs.VISIT_SLOTS, ["user_id", "slot"], merged_slots)
+    forget_last_commit(ckpt)
+    assert visits() == [(0, 3, "/in", "/out")]
