@@ -17,6 +17,16 @@ ESCAPE = 15
 _COUNTS = np.array([*(n for n, _ in PACKINGS), 0, 1])
 
 
+def _all_of_next(fits: np.ndarray, count: int) -> np.ndarray:
+    """Whether the ``count`` values from each place of a block on all fit."""
+    known = 1
+    while known < count:
+        step = min(known, count - known)
+        fits = fits[:, :-step] & fits[:, step:]
+        known += step
+    return fits[:, :BLOCK]
+
+
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words and the first word of every block for unsigned integers."""
     n_blocks = -(-len(values) // BLOCK)
@@ -27,9 +37,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     choice = np.full((n_blocks, BLOCK), ESCAPE, np.uint8)
     for selector in range(len(PACKINGS) - 1, -1, -1):
         count, bits = PACKINGS[selector]
-        wide = np.zeros((n_blocks, BLOCK + 61), np.int16)
-        np.cumsum(grid >> np.uint64(bits) != 0, axis=1, out=wide[:, 1:])
-        choice[wide[:, count : count + BLOCK] == wide[:, :BLOCK]] = selector
+        choice[_all_of_next(grid < np.uint64(1 << bits), count)] = selector
     at = np.zeros(n_blocks, np.int64)
     live = np.arange(n_blocks)
     steps: list[tuple[np.ndarray, np.ndarray]] = []

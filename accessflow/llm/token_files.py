@@ -27,8 +27,8 @@ from accessflow.llm.pieces import piece_ids
 MAGIC = b"TOK8"
 SEGMENT_TOKENS = 1 << 19
 """A segment is closed once it holds this many tokens, which bounds a reader's memory."""
-ROWS = 50
-"""Texts encoded at a time: few enough that their words stay in the processor's cache."""
+ROWS = 200
+"""Texts encoded at a time."""
 MISSING_ID = np.iinfo(np.int64).min
 """Stands for a null document id."""
 
