@@ -102,14 +102,15 @@ def test_upsert_keeps_rows_of_a_table_without_success_marker(spark, scratch):
 
 
 def test_merge_writes_only_the_hours_it_touches(spark, data_dir):
-    from accessflow.plans import jobs
-    from accessflow.sources import tables
+    from accessflow.plans import jobs, warehouse
+    from accessflow.schemas import BUCKET
 
     folder = f"{data_dir}/sf0.001"
+    hour_of = lambda file: tuple(int(part.partition("=")[2]) for part in file.split("/")[-5:-1])
     loaded = {tuple(r) for r in jobs._loaded(spark, folder).select("year", "month", "day", "hour").distinct().collect()}
     files = jobs.access_log_ingest_merge(spark, folder).inputFiles()
-    written = {
-        tuple(int(part.partition("=")[2]) for part in f.split("/")[-5:-1]) for f in files if "access_log_ingest_merge" in f
-    }
-    assert written == loaded
-    assert any(f.endswith(tables.table_path(folder, "access_log")) for f in files)
+    stored = warehouse.shared_import(spark, folder, "access_log", BUCKET)
+    assert {hour_of(f) for f in files if "access_log_ingest_merge" in f} == loaded
+    untouched = {hour_of(f) for f in files if stored in f}
+    assert untouched and not untouched & loaded
+    assert all("access_log_ingest_merge" in f or stored in f for f in files)
