@@ -101,9 +101,9 @@ def approx_top_paths_per_day(log: DataFrame, k: int = 10) -> DataFrame:
 
     Each task sends one summary a day, whatever number of different paths it has read."""
     top = log.where("path is not null").groupBy(*DAY).agg(F.expr(f"approx_top_k(path, {int(k)}, {TRACKED_PATHS})").alias("top"))
-    order = F.array_sort("top", lambda a, b: F.when(a["count"] != b["count"], F.sign(b["count"] - a["count"]).cast("int")).when(a["item"] < b["item"], -1).when(a["item"] > b["item"], 1).otherwise(0))
+    order = F.array_sort(F.transform("top", lambda e: F.struct((-e["count"]).alias("fewer"), e["item"].alias("path"))))
     ranked = top.select(*DAY, F.posexplode(order).alias("at", "entry"))
-    return ranked.select(*DAY, (F.col("at") + 1).alias("rank"), F.col("entry.item").alias("path"), F.col("entry.count").alias("requests"))
+    return ranked.select(*DAY, (F.col("at") + 1).alias("rank"), "entry.path", (-F.col("entry.fewer")).alias("requests"))
 
 
 def subtotals(log: DataFrame) -> DataFrame:

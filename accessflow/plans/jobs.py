@@ -18,7 +18,6 @@ from accessflow.plans import ingest as ingest_job
 from accessflow.plans import hourly_log, storage, warehouse
 from accessflow.schemas import (
     ACCESS_LOG,
-    ACCESS_LOG_KEY,
     BUCKET,
     MONTH,
     PERCENTILE_KEY,
