@@ -55,6 +55,8 @@ BARE = "\ufdd0"
 internal use; texts do not exchange it."""
 _BARE_VALUE = r'\G((?:[^"\-0-9tf]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+|true|false)'
 _NOT_A_VALUE = BARE + r'(?!(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)"[ \t\r\n]*[,}\]])'
+_STRING = "\ufdd1"
+_STRING_VALUE = r'\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+)"((?:[^"\\]++|\\.)*+)"'
 _NESTED_BARE = f'"{BARE}([^"]*)"'
 
 REASONS = ["malformed_json", "missing_time", "empty_time", "bad_number"]
@@ -128,3 +130,22 @@ def as_written(parsed: Column) -> Column:
     """A value parsed from a marked line as the line has it; nested values as compact JSON."""
     nested = F.when(parsed.rlike(r"^[{\[]"), F.regexp_replace(parsed, _NESTED_BARE, "$1")).otherwise(parsed)
     return F.when(is_bare(parsed), F.substring(parsed, len(BARE) + 1, 1 << 30)).otherwise(nested)
+
+
+def string_marked(marked: Column) -> Column:
+    """A line from ``bare_marked`` with a mark on string values too, which tells them from nested ones."""
+    return F.regexp_replace(marked, _STRING_VALUE, f'$1"{_STRING}$2"')
+
+
+def marked_type(parsed: Column) -> Column:
+    """The JSON type of a value parsed from a line that ``string_marked`` made."""
+    starts = lambda text: parsed.startswith(text)
+    bare = _STRING + BARE
+    return (
+        F.when(parsed.isNull(), "null")
+        .when(starts(bare + "t") | starts(bare + "f"), "boolean")
+        .when(starts(bare), F.when(parsed.rlike("[.eE]"), "fraction").otherwise("integer"))
+        .when(starts(_STRING), "string")
+        .when(starts("{"), "object")
+        .otherwise("array")
+    )

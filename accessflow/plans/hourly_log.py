@@ -13,13 +13,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessflow.functions.keys import trace_base
+from accessflow.operators import idfilters, traffic
 from accessflow.operators import ingest as ingest_ops
-from accessflow.operators import traffic
 from accessflow.plans import ingest, storage
 from accessflow.schemas import ACCESS_LOG, ACCESS_LOG_KEY, BUCKET
 
 Hour = tuple[int, int, int, int]
 
+FILTERED_IDS = 100_000
+"""Beyond this many ids in one search nearly every hour holds one or passes for it, so the log is read whole."""
+
 
 def _spec(hour: Hour) -> str:
     return ", ".join(f"{c} = {int(v)}" for c, v in zip(BUCKET, hour))
@@ -51,13 +55,17 @@ def hours_of(spark: SparkSession, name: str) -> set[Hour]:
 
 
 def replace_hours(spark: SparkSession, name: str, path: str, emptied: Iterable[Hour] = ()) -> None:
-    """Take the hours written in ``path`` from there, and drop the ``emptied`` ones that it lacks."""
+    """Take the hours written in ``path`` from there, and drop the ``emptied`` ones that it lacks.
+
+    If the table has id filters, those of the new hours are stored first.  Filters of replaced rows stay:
+    they can only cause an hour to be read for nothing."""
+    if spark.catalog.tableExists(_filters(name)):
+        idfilters.build(storage.read(spark, path, ACCESS_LOG)).write.mode("append").saveAsTable(_filters(name))
     new, known = written_hours(spark, path), hours_of(spark, name)
     for hour in sorted(new.keys() & known):
         spark.sql(f"ALTER TABLE {name} PARTITION ({_spec(hour)}) SET LOCATION '{new[hour]}'")
     _add(spark, name, {h: folder for h, folder in new.items() if h not in known})
-    if gone := sorted(set(emptied) & known - new.keys()):
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(f'PARTITION ({_spec(h)})' for h in gone)}")
+    remove_hours(spark, name, set(emptied) - new.keys())
     spark.catalog.refreshTable(name)
 
 
@@ -76,14 +84,55 @@ def in_hours(hours: Iterable[Hour]) -> F.Column:
     return found
 
 
-def merge_lines(spark: SparkSession, name: str, lines: DataFrame, run_dir: str) -> None:
+def _filters(name: str) -> str:
+    return f"{name}_id_filters"
+
+
+def add_id_filters(spark: SparkSession, name: str, path: str) -> None:
+    """Store filters of the source ids of every hour, as a table in ``path``, for ``with_ids``.
+
+    The jobs of this module keep them complete from then on."""
+    idfilters.build(spark.table(name)).write.option("path", path).saveAsTable(_filters(name))
+
+
+def hours_with_ids(spark: SparkSession, name: str, ids: DataFrame) -> set[Hour]:
+    """The hours that may hold one of ``ids`` (column ``id``); hours without a filter are among them."""
+    filters = spark.table(_filters(name))
+    unknown = hours_of(spark, name) - set(storage.touched_partitions(filters, BUCKET))
+    return unknown | set(storage.touched_partitions(idfilters.may_hold(filters, ids), BUCKET))
+
+
+def with_ids(spark: SparkSession, name: str, ids: DataFrame) -> DataFrame:
+    """All stored requests whose source id is among ``ids`` (column ``id``), whichever hour holds them.
+
+    Only hours that may hold one of them are read."""
+    log, wanted = spark.table(name), ids.where("id is not null").select("id").distinct()
+    if wanted.limit(FILTERED_IDS + 1).count() <= FILTERED_IDS:
+        log = log.where(in_hours(hours_with_ids(spark, name, wanted)))
+    found = log.join(wanted, trace_base(F.col("trace_id")) == F.col("id"), "left_semi")
+    return found.select(*ACCESS_LOG.fieldNames())
+
+
+def remove_hours(spark: SparkSession, name: str, hours: Iterable[Hour]) -> None:
+    """Take hours out of the table.  Their files stay until someone removes them."""
+    if gone := sorted(set(hours) & hours_of(spark, name)):
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(f'PARTITION ({_spec(h)})' for h in gone)}")
+        spark.catalog.refreshTable(name)
+
+
+def merge_lines(spark: SparkSession, name: str, lines: DataFrame, run_dir: str) -> dict[Hour, int]:
     """Load raw lines into the log by its key; loaded rows win.  Only hours that receive rows are
-    written, and lines that cannot be loaded go to ``<run_dir>/rejects``."""
+    written, and lines that cannot be loaded go to ``<run_dir>/rejects``.
+
+    Returns how many rows each of those hours got from the lines."""
     table = f"{run_dir}/hours-{uuid.uuid4().hex[:12]}"
     ingest.load_lines(spark, lines, table, f"{run_dir}/rejects")
-    older = spark.table(name).where(in_hours(written_hours(spark, table)))
+    counts = traffic.hourly_request_counts(storage.read(spark, table, ACCESS_LOG)).collect()
+    loaded = {tuple(r[c] for c in BUCKET): r["requests"] for r in counts}
+    older = spark.table(name).where(in_hours(loaded))
     storage.add_missing(spark, older, table, ACCESS_LOG, ACCESS_LOG_KEY, BUCKET)
     replace_hours(spark, name, table)
+    return loaded
 
 
 def reload_hours(spark: SparkSession, name: str, lines: DataFrame, hours: Iterable[Hour], run_dir: str) -> None:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accessflow import session
-from accessflow.operators import agents, ingest, jsoncols, latency, text, traffic, visits
+from accessflow.functions.keys import trace_base
+from accessflow.operators import agents, concurrency, ingest, jsoncols, latency, parameters, text, traffic, visits
 from accessflow.plans import ingest as ingest_job
-from accessflow.plans import hourly_log, storage, warehouse
+from accessflow.plans import hourly_log, rollups, storage, warehouse
 from accessflow.schemas import (
     ACCESS_LOG,
     BUCKET,
@@ -39,6 +40,10 @@ SESSION_GAP_MINUTES = 30
 TOP_WORDS = 20
 BACKFILL_HOURS = [(2026, 3, d, h) for d in (1, 2) for h in range(24)]
 """The hours the backfill reloads: all of 1 and 2 March 2026."""
+SEARCHED_TIME = ("2026-03-01 10:00:00", "2026-03-01 16:00:00")
+"""The id search looks for all requests with the source ids of this time span."""
+EXPIRY_DATE = (2026, 2, 16)
+"""Hours of earlier days leave the log."""
 LITERAL_MAPS = [
     (2026, 2, 10, 3, {"All": 900, "Chrome": 500, "Safari": 120}),
     (2026, 2, 10, 4, {"All": 0}),
@@ -110,6 +115,12 @@ def log_line_key_values(spark: SparkSession, folder: str) -> DataFrame:
     return jsoncols.key_values(_gateway_log(spark, folder))
 
 
+def log_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key of the raw log lines with the JSON types of its values, so that ignored or
+    retyped fields come to light."""
+    return jsoncols.schema_profile(_gateway_log(spark, folder))
+
+
 def raw_log_hourly_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly latency percentiles straight from raw lines: decode and roll up every hour,
     all methods pooled under the label, without storing the log first."""
@@ -154,6 +165,36 @@ def access_log_hour_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select(*ACCESS_LOG.fieldNames())
 
 
+def _working_rollups(spark: SparkSession, folder: str, run: str) -> tuple[str, str]:
+    """Copies of the stored percentile and browser tables for one job to change."""
+    names = (tables.RESPONSE_TIME_PERCENTILE, tables.USER_AGENT_HOURLY)
+    return tuple(warehouse.working_copy(spark, folder, name, MONTH, run) for name in names)
+
+
+def log_load_with_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly run: merge raw lines into the access log, then renew the percentile and browser
+    rollups of the hours that got rows."""
+    name, run = _stored_log(spark, folder, "log_load_with_rollups")
+    return rollups.load(spark, name, _gateway_log(spark, folder), *_working_rollups(spark, folder, run), run)
+
+
+def access_log_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Take hours before the expiry date out of the access log after storing their rollups."""
+    name, run = _stored_log(spark, folder, "access_log_expiry")
+    return rollups.expire(spark, name, EXPIRY_DATE, *_working_rollups(spark, folder, run), run)
+
+
+def trace_id_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored request with one of the searched source ids, whichever hours hold them.
+    Filters rule out hours before any request is read."""
+    name, run = _stored_log(spark, folder, "trace_id_lookup")
+    hourly_log.add_id_filters(spark, name, f"{run}/id_filters")
+    searched = _access_log(spark, folder).where(F.col("time") >= F.lit(SEARCHED_TIME[0]).cast("timestamp"))
+    searched = searched.where(F.col("time") < F.lit(SEARCHED_TIME[1]).cast("timestamp"))
+    ids = searched.select(trace_base(F.col("trace_id")).alias("id")).where("id != 'null'")
+    return hourly_log.with_ids(spark, name, ids)
+
+
 # ---- stored access log ----------------------------------------------------------------
 
 
@@ -217,6 +258,17 @@ def traffic_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.subtotals(_access_log(spark, folder))
 
 
+def peak_concurrent_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The greatest number of requests in progress at once, per gateway host and hour.
+    Reloaded copies count once."""
+    return concurrency.hourly_peaks(traffic.reload_copies_removed(_access_log(spark, folder)))
+
+
+def uri_parameter_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which query parameters clients send to each path, how often and with how many values."""
+    return parameters.usage(_access_log(spark, folder))
+
+
 def access_log_hour_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One hour of the access log, read in place: the filter reaches the scan, which skips
     other partitions or row groups."""

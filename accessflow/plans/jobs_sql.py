@@ -486,3 +486,81 @@ SELECT year, month, day, hour, requests::bigint AS requests, m::bigint AS baseli
        greatest(0, max(bs / m - os / requests)) AS slower, greatest(0, max(os / requests - bs / m)) AS faster
 FROM sums WHERE m > 0 GROUP BY ALL
 """
+
+TRACE_ID_LOOKUP = r"""
+WITH sourced AS (SELECT *, regexp_replace(trace_id, '_[^_]*$', '') AS source_id FROM access_log)
+SELECT * EXCLUDE (source_id) FROM sourced WHERE source_id IN (
+  SELECT source_id FROM sourced
+  WHERE source_id <> 'null' AND time >= TIMESTAMPTZ '2026-03-01 10:00:00+00' AND time < TIMESTAMPTZ '2026-03-01 16:00:00+00')
+"""
+
+PEAK_CONCURRENT_REQUESTS = f"""
+WITH spans AS (
+  SELECT host, epoch_us(time) AS b, epoch_us(time) + latency::bigint * 1000 AS e
+  FROM ({ACCESS_LOG_RELOAD_DEDUP}) WHERE time IS NOT NULL AND latency > 0),
+parts AS (
+  SELECT host, h, greatest(b, h * 3600000000) AS b, e
+  FROM (SELECT *, unnest(range(b // 3600000000, (e - 1) // 3600000000 + 1)) AS h FROM spans)),
+met AS (
+  SELECT x.host, x.h, x.b, count(*) AS n
+  FROM (SELECT DISTINCT host, h, b FROM parts) x JOIN parts y
+    ON x.host IS NOT DISTINCT FROM y.host AND x.h = y.h AND y.b <= x.b AND x.b < y.e
+  GROUP BY ALL)
+SELECT host, make_timestamptz(h * 3600000000) AS hour_start, max(n)::bigint AS peak,
+       make_timestamptz(arg_max(b, n * 10000000000000000::hugeint - b)) AS peak_at
+FROM met GROUP BY host, h
+"""
+
+
+def _url_decoded(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(regexp_replace({text}, '%[0-9A-Fa-f]{{2}}', '', 'g'), '%') THEN {text} "
+        f"ELSE coalesce(try(url_decode(replace({text}, '+', ' '))), {text}) END"
+    )
+
+
+URI_PARAMETER_USAGE = f"""
+WITH pieces AS (
+  SELECT id, path, unnest(string_split(substr(uri, instr(uri, '?') + 1), '&')) AS piece
+  FROM (SELECT row_number() OVER () AS id, path, uri FROM access_log) WHERE instr(uri, '?') > 0),
+cut AS (
+  SELECT id, path, CASE WHEN instr(piece, '=') > 0 THEN substr(piece, 1, instr(piece, '=') - 1) ELSE piece END AS n,
+         CASE WHEN instr(piece, '=') > 0 THEN substr(piece, instr(piece, '=') + 1) ELSE '' END AS v
+  FROM pieces WHERE piece <> ''),
+named AS (SELECT id, path, {_url_decoded("n")} AS name, {_url_decoded("v")} AS value FROM cut)
+SELECT path, name, count(DISTINCT id)::bigint AS requests,
+       count(DISTINCT id) / (SELECT count(*) FROM access_log a WHERE a.path IS NOT DISTINCT FROM named.path) AS share,
+       count(DISTINCT value)::bigint AS distinct_values
+FROM named GROUP BY path, name
+"""
+
+LOG_SCHEMA_PROFILE = """
+WITH objects AS (
+  SELECT row_number() OVER () AS id, file_name, value
+  FROM gateway_log WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END),
+members AS (
+  SELECT o.id, o.file_name, j.key, arg_max(j.type, j.rowid) AS type
+  FROM objects o, json_each(o.value) j GROUP BY ALL)
+SELECT key, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+                      WHEN 'DOUBLE' THEN 'fraction' ELSE lower(type) END AS type,
+       count(*)::bigint AS lines, count(DISTINCT file_name)::bigint AS files,
+       key IN ('app_type', 'bytes_in', 'bytes_out', 'host', 'latency', 'method', 'path', 'referer', 'remote_ip',
+               'response_code', 'status', 'time', 'topic', 'type', 'uri', 'user_agent', 'user_id', 'trace_id') AS loaded
+FROM members GROUP BY ALL
+"""
+
+LOG_LOAD_WITH_ROLLUPS = f"""
+WITH fresh AS (SELECT year, month, day, hour, count(*)::bigint AS loaded FROM ({LOADED_GATEWAY_ROWS}) GROUP BY ALL),
+merged AS (
+  SELECT year, month, day, hour, count(*)::bigint AS requests, list_sort(list(latency) FILTER (WHERE latency IS NOT NULL)) AS l,
+         count(*) FILTER (WHERE {FAMILY_CASE} = 'Chrome')::bigint AS chrome,
+         count(*) FILTER (WHERE {FAMILY_CASE} = 'Safari')::bigint AS safari
+  FROM ({ACCESS_LOG_INGEST_MERGE}) GROUP BY ALL)
+SELECT year, month, day, hour, loaded, requests, {_pick(99.0, "perc99")}, {_pick(50.0, "perc50")}, chrome, safari
+FROM fresh JOIN merged USING (year, month, day, hour)
+"""
+
+ACCESS_LOG_EXPIRY = """
+SELECT year, month, day, hour, count(*)::bigint AS requests FROM access_log
+WHERE (year, month, day) < (2026, 2, 16) AND (year, month, day, hour) <> (0, 0, 0, 0) GROUP BY ALL
+"""

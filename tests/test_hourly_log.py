@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from accessflow import session
-from accessflow.plans import hourly_log, ingest, storage
-from accessflow.schemas import ACCESS_LOG, BUCKET
+from accessflow.operators import idfilters
+from accessflow.plans import hourly_log, ingest, rollups, storage
+from accessflow.schemas import ACCESS_LOG, BUCKET, RESPONSE_TIME_PERCENTILE, USER_AGENT_HOURLY
 
 
 def lines(spark, rows):
@@ -74,3 +75,44 @@ def test_hour_filter_reaches_the_scan(spark, log):
     assert len(plan.inputFiles()) < len(spark.table(log).inputFiles())
     assert plan.count() == 2
     assert spark.table(log).where(hourly_log.in_hours([])).count() == 0
+
+
+def test_filters_know_their_ids_and_few_others(spark):
+    """Made-up ids: one hour of 20,000 and one of 10."""
+    day = {"year": F.lit(2026), "month": F.lit(3), "day": F.lit(1), "hour": (F.col("id") >= 20_000).cast("int")}
+    log = spark.range(20_010).withColumns(day | {"trace_id": F.concat(F.lit("t"), F.col("id"), F.lit("_7"))})
+    filters = idfilters.build(log).persist()
+    held = lambda ids: sorted(r["hour"] for r in idfilters.may_hold(filters, ids).collect())
+    one = lambda n: spark.createDataFrame([(f"t{n}",)], "id string")
+    assert all(0 in held(one(n)) for n in (0, 9_999, 19_999)) and held(one(20_005)) == [1]
+    assert held(spark.range(1_000).select(F.concat(F.lit("foreign"), "id").alias("id"))) == []
+    filters.unpersist()
+
+
+def test_ids_are_found_in_rewritten_and_new_hours(spark, log, scratch):
+    traced = lambda n, hour, trace: ("g", n, json.dumps(
+        {"type": "webaccess", "time": f"2026-03-01T{hour:02d}:00:00Z", "path": f"/{n}", "trace_id": trace}))
+    rows = lambda *r: spark.createDataFrame([traced(*x) for x in r], "file_name string, line_no long, value string")
+    hourly_log.add_id_filters(spark, log, f"{scratch}/filters")
+    hourly_log.merge_lines(spark, log, rows((1, 1, "x_1"), (2, 7, "x_1"), (3, 7, "X_1"), (4, 8, "y")), f"{scratch}/run")
+    ids = spark.createDataFrame([("x_1",), ("x_1",), ("unknown",), (None,)], "id string")
+    assert hourly_log.hours_with_ids(spark, log, ids.where("id is not null")) == {(2026, 3, 1, 1), (2026, 3, 1, 7)}
+    assert sorted(r["path"] for r in hourly_log.with_ids(spark, log, ids).collect()) == ["/1", "/2"]
+    spark.sql(f"DROP TABLE {log}_id_filters")
+
+
+def test_old_hours_leave_once_and_their_rollups_stay(spark, log, scratch):
+    stored = f"{scratch}/percentiles", f"{scratch}/browsers"
+    expire = lambda: rollups.expire(spark, log, (2026, 3, 2), *stored, session.new_run_dir(spark, "expiry")).collect()
+    hourly_log.merge_lines(spark, log, spark.createDataFrame(
+        [("h", 1, json.dumps({"type": "webaccess", "time": "2026-03-02T00:00:00Z", "method": "GET"})),
+         ("h", 2, json.dumps({"type": "webaccess", "time": "unreadable", "method": "GET"})),
+         ("h", 3, json.dumps({"type": "webaccess", "time": "2026-03-01T05:00:00Z", "method": "GET", "latency": 8}))],
+        "file_name string, line_no long, value string"), f"{scratch}/run")
+    assert sorted((r["hour"], r["requests"]) for r in expire()) == [(1, 2), (2, 1), (3, 1), (5, 1)]
+    assert hourly_log.hours_of(spark, log) == {(0, 0, 0, 0), (2026, 3, 2, 0)}
+    kept = lambda: (
+        [(r["hour"], r["perc50"]) for r in storage.read(spark, stored[0], RESPONSE_TIME_PERCENTILE).collect()],
+        sorted((r["hour"], r["userAgentRanks"]["All"]) for r in storage.read(spark, stored[1], USER_AGENT_HOURLY).collect()))
+    assert kept() == ([(5, 8)], [(1, 2), (2, 1), (3, 1), (5, 1)])
+    assert expire() == [] and kept() == ([(5, 8)], [(1, 2), (2, 1), (3, 1), (5, 1)])

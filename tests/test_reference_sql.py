@@ -21,6 +21,8 @@ BATCH = [
     "substring_line_counts", "file_substring_line_counts", "text_tokens", "text_word_counts", "top_words",
     "hourly_error_rates", "daily_percentiles_from_histograms", "user_sessions", "user_retention",
     "percentile_rollup_audit", "traffic_subtotals", "hourly_latency_shift",
+    "trace_id_lookup", "peak_concurrent_requests", "uri_parameter_usage", "log_schema_profile",
+    "log_load_with_rollups", "access_log_expiry",
 ]
 STREAMS = [
     "stream_topic_subscription", "stream_batch_word_counts", "stream_latest_word_counts",
