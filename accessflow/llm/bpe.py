@@ -147,15 +147,16 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", column
     ``columns`` are kept beside them (default: all but the text; input columns named ``ids`` or
     ``decoded`` give way to the new ones).  A null text is the empty text: no ids."""
     kept = [c for c in columns or docs.columns if c not in ("ids", "decoded") and (columns or c != text_col)]
-    rows = docs.select(*kept, F.col(text_col).alias("_text"))
-    schema = rows.drop("_text").withColumns({"ids": F.array(F.lit(0)), "decoded": F.lit("")}).schema
+    text = "_" * (1 + max(map(len, kept), default=0))  # longer than any column's name
+    rows = docs.select(*kept, F.col(text_col).alias(text))
+    schema = rows.drop(text).withColumns({"ids": F.array(F.lit(0)), "decoded": F.lit("")}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(tokenizer)
         for whole in batches:
             for at in range(0, len(whole), ROWS):
                 batch = whole.slice(at, ROWS)
-                coded = encoder.encode([t or "" for t in batch.column("_text").to_pylist()])
+                coded = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
                 ids = np.frombuffer(b"".join(coded), "<u4").astype(np.int32)
                 bounds = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
                 array = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))

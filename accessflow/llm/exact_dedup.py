@@ -88,17 +88,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without byte-identical copies; of equal texts the largest id stays.
 
-    Columns are unchanged.  Rows that repeat both id and text are one document."""
-    kept = find_copies(docs, id_col, text_col).where("kept").select(
-        F.col("id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")
-    )
-    sha = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    same = (F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))) & (F.col("_sha") == F.col("_kept_sha"))
-    found = docs.withColumn("_sha", sha).join(kept, same, "left_semi")
-    return one_per_row(found, [id_col, "_sha"]).drop("_sha")
-
-
-def one_per_row(rows: DataFrame, key: list[str]) -> DataFrame:
-    """One row for each key, where keys are nearly all distinct already."""
-    order = Window.partitionBy(*key).orderBy(F.lit(1))
-    return rows.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
+    Columns are unchanged, whatever their names.  Rows that repeat both id and text are one document."""
+    kept = find_copies(docs, id_col, text_col).where("kept").select("id", "text_sha256")
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    doc_id, text = (F.col(f"c{docs.columns.index(c)}") for c in (id_col, text_col))
+    rows = numbered.withColumns({"doc": doc_id.cast("long"), "sha": F.sha2(F.coalesce(text, F.lit("")), 256)})
+    same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("sha") == F.col("text_sha256"))
+    order = Window.partitionBy("doc", "sha").orderBy(F.lit(1))
+    first = rows.join(kept, same, "left_semi").withColumn("n", F.row_number().over(order)).where("n = 1")
+    return first.select(*numbered.columns).toDF(*docs.columns)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DICTIONARY_BYTES = 96 << 10
@@ -21,7 +21,8 @@ DICTIONARY_BYTES = 96 << 10
 SAMPLE_TEXTS = 400
 """About this many different labelled texts of each language are sampled for its dictionary."""
 SAMPLE_CHARS = 4000
-"""Most characters that one sampled text gives to a dictionary."""
+"""Most characters that one sampled text gives to a dictionary; a longer one gives ``PARTS`` parts from all over it."""
+PARTS = 8
 FRAGMENT_WORDS = 3
 """Sampled texts are cut into fragments of this many words and mixed, so that a passage
 quoted in texts of several languages gives only short matches."""
@@ -45,13 +46,20 @@ def dictionary(texts: list[str]) -> bytes:
     return "\n".join(mixed).encode()[:DICTIONARY_BYTES]
 
 
+def _parts(text: Column) -> Column:
+    """What a text gives to a dictionary."""
+    size = SAMPLE_CHARS // PARTS
+    spread = [F.substring(text, (F.length(text) * i / PARTS).cast("int") + 1, F.lit(size)) for i in range(PARTS)]
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.concat_ws(" ", *spread))
+
+
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Dictionaries from rows with a text and a language; other rows are skipped.
 
-    Texts are sampled by the hash of the part that a dictionary can use, at a rate that
+    Texts are sampled by the hash of the parts that a dictionary can use, at a rate that
     the number of different hashes in each language gives.  The sample is the same in every
     run and bounded however large the input is, and copies neither fill nor thin it."""
-    rows = labelled.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"))
+    rows = labelled.select(_parts(F.col(text_col)).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
     found = rows.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).collect()
     counts = {r.lang: r.rows for r in found}
