@@ -6,6 +6,8 @@ before the next stage reads it.  All stages but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,19 @@ from accessflow.llm import bpe, decontaminate, exact_dedup, language_id, ngram_j
 from accessflow.llm.queries import table, tokenizer_file
 
 
+def _chosen(docs: DataFrame, describe: Callable[[DataFrame, str], DataFrame], condition: str) -> DataFrame:
+    """The documents that meet a condition on what ``describe(docs, text_col)`` adds to them.
+
+    Their columns have numbers for names meanwhile, so none is taken for an added one."""
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    described = describe(numbered, f"c{docs.columns.index('text')}")
+    return described.where(condition).select(*numbered.columns).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    return found.where("lang_accepted").select(*docs.columns)
+    model = language_id.learn(docs)
+    return _chosen(docs, lambda rows, text: language_id.identify(rows, model, text), "lang_accepted")
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +43,9 @@ def one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    found = decontaminate.find_items(docs, table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("benchmark_items") == 0).select(*docs.columns)
+    items = table(spark, sf_dir, "benchmark")
+    find = lambda rows, text: decontaminate.find_items(rows, items, text_col=text)
+    return _chosen(docs, find, "size(benchmark_items) = 0")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
