@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessflow.plans import storage
 from accessflow.schemas import MESSAGES
 
 COLUMNS = MESSAGES.fieldNames()
@@ -51,11 +52,15 @@ def table_stream(
     file_glob: str = "messages.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet record files matching ``file_glob`` in ``folder``."""
-    reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", file_glob)
+    """Stream the Parquet record files matching ``file_glob`` in ``folder``, or every part
+    file of the table if ``file_glob`` names one that is a folder itself."""
+    reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder).select(*COLUMNS)
+    fs, table = storage.filesystem(spark, f"{folder.rstrip('/')}/{file_glob}")
+    if fs.exists(table) and fs.getFileStatus(table).isDirectory():
+        return reader.parquet(table.toString()).select(*COLUMNS)
+    return reader.option("pathGlobFilter", file_glob).parquet(folder).select(*COLUMNS)
 
 
 def subscribe(records: DataFrame, topics: str) -> DataFrame:

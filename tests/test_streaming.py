@@ -11,6 +11,7 @@ import pytest
 from accessflow.operators.visits import merged_slots
 from accessflow.sources import messages
 from accessflow.streaming import jobs, sinks
+from tests.conftest import rows_of
 
 AVAILABLE_NOW = {"availableNow": True}
 T0 = datetime.datetime(2026, 3, 1, 0, 0, 0)
@@ -298,6 +299,28 @@ def test_streams_without_records_give_empty_results(spark, scratch):
         assert job(spark, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize(
+    "name, count",
+    [
+        ("stream_batch_substring_counts", 3),
+    ],
+)
+def test_a_table_of_several_files_is_streamed_whole(spark, scratch, name, count):
+    from accessflow.streaming import runs
+
+    def record(topic, offset, seconds, value):
+        return (topic, 0, offset, (T0 + datetime.timedelta(seconds=seconds)).replace(tzinfo=datetime.timezone.utc), None, value)
+
+    first = [record("accesslog", 0, 0, access_line(0, "/a")), record("feedback", 0, 1, "good")]
+    rest = [record("accesslog", 1, 90, access_line(7200, "/b")), record("feedback", 1, 95, "bad good")]
+    write_records(f"{scratch}/one", "messages", first + rest)
+    write_records(f"{scratch}/several/messages.parquet", "part-0", first)
+    write_records(f"{scratch}/several/messages.parquet", "part-1", rest)
+    rows = rows_of(getattr(runs, name)(spark, f"{scratch}/several"))
+    assert rows.total() == count
+    assert rows == rows_of(getattr(runs, name)(spark, f"{scratch}/one"))
+
+
 def access_line(when, path, status=200, user=0):
     """A made-up request at a number of seconds after the start."""
     stamp = (T0 + datetime.timedelta(seconds=when)).strftime("%Y-%m-%dT%H:%M:%SZ")
