@@ -310,6 +310,7 @@ def test_streams_without_records_give_empty_results(spark, scratch):
         ("stream_topic_word_counts", 4),
         ("stream_total_word_counts", 2),
         ("stream_user_agent_hourly", 2),
+        ("stream_windowed_word_counts", 3),
     ],
 )
 def test_a_table_of_several_files_is_streamed_whole(spark, scratch, name, count):
