@@ -89,6 +89,13 @@ def test_filters_know_their_ids_and_few_others(spark):
     filters.unpersist()
 
 
+def test_filters_are_built_from_one_row_an_id(spark):
+    """More rows, or sorting them, would take memory that grows with the log."""
+    log = spark.range(10).selectExpr("2026 year", "3 month", "1 day", "0 hour", "concat('t', id, '_7') trace_id")
+    plan = idfilters.build(log)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Generate" not in plan and "SortAggregate" not in plan
+
+
 def test_ids_are_found_in_rewritten_and_new_hours(spark, log, scratch):
     traced = lambda n, hour, trace: ("g", n, json.dumps(
         {"type": "webaccess", "time": f"2026-03-01T{hour:02d}:00:00Z", "path": f"/{n}", "trace_id": trace}))
