@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,6 +203,18 @@ def test_scores_are_probabilities(docs, empty):
     assert ngram_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_counts_are_read_beside_the_texts_without_a_shuffle(docs):
+    rows = docs.select(F.col("doc_id").alias("id"), "text")
+    with exchange.Cells(rows, "texts") as cells:
+        replies = cells.table().select("cell", F.lit(0).alias("owner"), F.lit(b"").alias("answer")).distinct()
+        with ngram_model.answers_by_cell(replies, "replies") as answers:
+            sizes = ngram_model.counted_texts(cells, answers).applyInArrow(
+                lambda texts, found: pa.table({"texts": [len(texts)], "answers": [len(found)]}), "texts long, answers long"
+            )
+            assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+            assert sizes.agg(F.sum("texts")).first()[0] == docs.count() and sizes.where("answers <> 1").isEmpty()
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a.test/", "<p>é</p>"), (2, "http://b.test/\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""), (None, "u", "\r\n\r\n")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
