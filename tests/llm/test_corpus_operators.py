@@ -252,7 +252,23 @@ def test_marked_words_equal_the_tokenizer():
     tokens = [t.removesuffix("</w>") for t in words.tokenizer.get_vocab()]
     made_up = ["".join(rng.choices(x, k=rng.randint(1, n))) for x, n in ((letters, 12), (tokens, 3), ("'tsrelvmdTS1", 9)) for _ in range(20_000)]
     plain = [x for x in made_up if PLAIN.fullmatch(x)]
-    assert len(plain) > 40_000 and words.words.encode(plain) == words.direct(plain)
+    ids, sizes = words.words.encode("\n".join(plain))
+    assert len(plain) > 40_000 and [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == words.direct(plain)
+
+
+def test_texts_are_encoded_by_distinct_pieces(monkeypatch):
+    """Made-up texts of all kinds of white space, signs and marks have the tokenizer's ids,
+    though a piece that many texts share reaches the tokenizer once."""
+    words = piece_ids(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng, signs = random.Random(3), [*"ab'sTé|<>\n\t\r\x0b\x0c\x1c\x1f\x85\xa0\u2003\u0301İß中1²\x00\x02   ", "<|endoftext|>", "'re "]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 25))) for _ in range(5000)]
+    for some in (texts, [*texts, "a \x01 b"], [], ["", " "]):
+        ids, sizes = words.encode(pa.array(some, pa.string()))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1]) if len(some)] == words.direct(some)
+    seen, encode = [], words.words.encode
+    monkeypatch.setattr(words.words, "encode", lambda lines: seen.extend(lines.split("\n")) or encode(lines))
+    words.encode(pa.array(["the cat", "the hat", "the cat"] * 50))
+    assert sorted(seen) == ["cat", "hat", "the"]
 
 
 def test_languages_held_out(spark, data_dir):
